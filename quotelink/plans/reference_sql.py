@@ -372,3 +372,139 @@ SELECT list, line_no, word,
             WHEN EXISTS (SELECT 1 FROM word_lists e WHERE e.list <> w.list AND e.word = w.word) THEN 'both'
             ELSE 'ok' END AS status
 FROM word_lists w"""
+
+# Dump lines to posts: the boundary above each line decides its post.
+DUMP_POSTS = f"""tagged AS (
+    SELECT file, line_no, text, split_part(text, chr(9), 1) AS tag, nullif(split_part(text, chr(9), 2), '') AS value
+    FROM (SELECT file, line_no, {trim_ctl('line')} AS text FROM post_lines))
+, scanned AS (
+    SELECT *, max(CASE WHEN tag = 'P' THEN line_no * 2 + 1 WHEN text = '' THEN line_no * 2 END)
+              OVER (PARTITION BY file ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS code
+    FROM tagged)
+, owned AS (
+    SELECT file, line_no, tag, value, code // 2 AS post_line FROM scanned
+    WHERE code % 2 = 1 AND (tag = 'P' OR (tag IN ('T', 'Q', 'L') AND value IS NOT NULL)))
+, dump_posts AS (
+    SELECT file, post_line::BIGINT AS line_no,
+           max(value) FILTER (WHERE tag = 'P') AS url,
+           arg_max(value, (CASE WHEN {time_parses('value')} THEN 1 ELSE 0 END) * 10000000000 + line_no)
+               FILTER (WHERE tag = 'T') AS time,
+           coalesce(list(value ORDER BY line_no) FILTER (WHERE tag = 'Q'), []) AS quotes,
+           coalesce(list(value ORDER BY line_no) FILTER (WHERE tag = 'L'), []) AS links
+    FROM owned GROUP BY file, post_line)"""
+
+READ_POSTS_SQL = with_(DUMP_POSTS) + "SELECT file, line_no, url, time, quotes, links FROM dump_posts"
+
+DUMP_RESOLVED = f"""dposts AS (
+    SELECT file, line_no, url, time, quotes, links, {host('url')} AS host, {ts('time')} AS ts FROM dump_posts)
+, dlinks AS (
+    SELECT file, line_no, src, dst, ts FROM (
+        SELECT file, line_no, host AS src, {host('l')} AS dst, ts
+        FROM dposts, unnest(links) AS u(l) WHERE host IS NOT NULL)
+    WHERE dst IS NOT NULL)"""
+
+DUMP_FILE_SUMMARY_SQL = with_(DUMP_POSTS, DUMP_RESOLVED) + """
+SELECT l.file, l.lines, coalesce(p.posts, 0)::BIGINT AS posts, coalesce(p.clean_posts, 0)::BIGINT AS clean_posts,
+       p.min_ts, p.max_ts
+FROM (SELECT file, count(*)::BIGINT AS lines FROM post_lines GROUP BY file) l
+LEFT JOIN (SELECT file, count(*) AS posts,
+                  count(*) FILTER (WHERE host IS NOT NULL AND ts IS NOT NULL) AS clean_posts,
+                  min(ts) FILTER (WHERE host IS NOT NULL AND ts IS NOT NULL)::BIGINT AS min_ts,
+                  max(ts) FILTER (WHERE host IS NOT NULL AND ts IS NOT NULL)::BIGINT AS max_ts
+           FROM dposts GROUP BY file) p ON p.file = l.file"""
+
+
+def ingest_stats_sql(tags: str = "PTQL") -> str:
+    checked = "(" + ", ".join(f"'{t}'" for t in tags) + ")"
+    return with_(DUMP_POSTS) + f"""
+SELECT count(*) FILTER (WHERE text <> '')::BIGINT AS total_lines,
+       count(*) FILTER (WHERE tag IN {checked} AND tag IN ('P', 'L') AND value IS NOT NULL
+                        AND NOT {url_legal('value')})::BIGINT AS bad_url,
+       count(*) FILTER (WHERE tag IN {checked} AND (value IS NULL OR (tag IN ('P', 'L')
+                        AND {url_legal('value')} AND {raw_host('value')} IS NULL)))::BIGINT AS bad_misc,
+       count(*) FILTER (WHERE tag IN {checked} AND tag = 'T' AND value IS NOT NULL
+                        AND NOT {time_parses('value')})::BIGINT AS bad_time
+FROM tagged"""
+
+
+INGEST_STATS_SQL = ingest_stats_sql("PTQL")
+
+DUMP_DEGREES = """ddeg AS (
+    SELECT host, sum(o) AS o, sum(i) AS i FROM (
+        SELECT src AS host, 1 AS o, 0 AS i FROM dlinks UNION ALL SELECT dst, 0, 1 FROM dlinks)
+    GROUP BY host)"""
+
+NODE_DEGREE_JOB_SQL = with_(DUMP_POSTS, DUMP_RESOLVED, DUMP_DEGREES) + (
+    "SELECT host, (o + i)::BIGINT AS degree FROM ddeg WHERE o > 0 AND i > 0"
+)
+EDGE_TIMESTAMPS_JOB_SQL = with_(DUMP_POSTS, DUMP_RESOLVED, HOSTS) + """
+SELECT least(src, dst) AS host_a, greatest(src, dst) AS host_b, min(ts)::BIGINT AS first_ts
+FROM dlinks WHERE ts IS NOT NULL AND src IN (SELECT host FROM hosts) AND dst IN (SELECT host FROM hosts)
+GROUP BY 1, 2"""
+DUMP_QUOTES = """dquotes AS (
+    SELECT ts, host, array_to_string(q, ',') AS content FROM (
+        SELECT ts, host, list_filter(quotes, lambda x: x IS NOT NULL AND x <> '') AS q FROM dposts
+        WHERE host IS NOT NULL AND ts IS NOT NULL)
+    WHERE len(q) > 0)"""
+URL_QUOTES_JOB_SQL = with_(DUMP_POSTS, DUMP_RESOLVED, HOSTS, DUMP_QUOTES) + """
+SELECT ts, host, string_agg(content, ',' ORDER BY content) AS content
+FROM dquotes WHERE host IN (SELECT host FROM hosts) GROUP BY ts, host"""
+HOST_SENTIMENT_JOB_SQL = with_(DUMP_POSTS, DUMP_RESOLVED, HOSTS, LEXICON) + f"""
+, dq AS (SELECT ts, host, unnest(quotes) AS q FROM dposts
+         WHERE host IS NOT NULL AND ts IS NOT NULL AND host IN (SELECT host FROM hosts))
+, listed AS (SELECT * FROM dq WHERE q IS NOT NULL AND q <> '')
+SELECT ts, host, pos_hits, neg_hits, {SENTIMENT} AS sentiment FROM {scored('listed', 'ts, host', 'q')}"""
+CHAINED_CORPUS_RUN_SQL = with_(DUMP_POSTS, DUMP_RESOLVED, DUMP_DEGREES) + """
+, top AS (SELECT host FROM ddeg WHERE o > 0 AND i > 0 ORDER BY o + i DESC, host ASC LIMIT 500)
+SELECT least(src, dst) AS host_a, greatest(src, dst) AS host_b, min(ts)::BIGINT AS first_ts
+FROM dlinks WHERE ts IS NOT NULL AND src IN (SELECT host FROM top) AND dst IN (SELECT host FROM top)
+GROUP BY 1, 2"""
+POSTS_INGEST_JOB_SQL = with_(DUMP_POSTS, DUMP_RESOLVED) + """
+SELECT file, line_no, host, ts, list_filter(quotes, lambda x: x IS NOT NULL AND x <> '') AS quotes, links
+FROM dposts WHERE host IS NOT NULL AND ts IS NOT NULL"""
+POST_SENTIMENT_JOB_SQL = with_(POSTS, LEXICON, QUOTE_ROWS) + f"""
+, lex AS {scored('quote_rows', 'post_id', 'q')}
+, sent AS ({LONGEST_SENTENCE_SENTIMENT_SQL})
+SELECT l.post_id, l.pos_hits, l.neg_hits,
+       {SENTIMENT.replace('pos_hits', 'l.pos_hits').replace('neg_hits', 'l.neg_hits')} AS lexicon,
+       s.sentiment AS sentence
+FROM lex l LEFT JOIN sent s ON s.post_id = l.post_id"""
+ALLOW_LIST_JOB_SQL = TOP_HOSTS_SQL
+WRITE_RESULTS_SQL = with_(POSTS, LINKS, DEGREES) + (
+    "SELECT host || chr(9) || degree::VARCHAR AS line FROM degrees WHERE out_degree > 0 AND in_degree > 0"
+)
+
+# Final results of the streaming jobs: the same rows a batch over the whole table gives.
+STREAMING_TWO_WAY_DEGREE_SQL = TWO_WAY_DEGREE_SQL
+STREAMING_EDGE_FIRST_SEEN_SQL = EDGE_FIRST_SEEN_SQL
+HOURLY_HOST_POSTS_SQL = with_(POSTS) + """
+SELECT host, to_timestamp(floor(ts / 3600) * 3600) AS window_start, count(*)::BIGINT AS posts
+FROM posts WHERE host IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2"""
+SLIDING_LINK_COUNTS_SQL = with_(POSTS, LINKS) + """
+SELECT dst AS host, to_timestamp(start) AS window_start, count(*)::BIGINT AS links FROM (
+    SELECT dst, floor(ts / 21600) * 21600 - 21600 * unnest([0, 1, 2, 3]) AS start FROM links WHERE ts IS NOT NULL)
+GROUP BY 1, 2"""
+ARRIVAL_LATENESS_SQL = with_(POSTS) + f"""
+, a AS (SELECT floor(epoch_us(crawl_ts) / 1000000)::BIGINT AS crawl_s, ts FROM posts)
+SELECT {day('crawl_s')} AS day, count(*)::BIGINT AS arrived, count(ts)::BIGINT AS timed,
+       count(*) FILTER (WHERE crawl_s - ts > 86400)::BIGINT AS late, max(crawl_s - ts)::BIGINT AS max_lag
+FROM a GROUP BY 1"""
+STREAMING_QUOTE_COUNTS_SQL = with_(POSTS, KEYS) + f"""
+SELECT quote, {day('ts')} AS day, count(*)::BIGINT AS posts FROM keys WHERE ts IS NOT NULL GROUP BY 1, 2"""
+HOST_POSTING_SESSIONS_SQL = with_(POSTS) + """
+, ordered AS (SELECT host, ts, CASE WHEN ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) <= 1800 THEN 0 ELSE 1 END AS new_session
+              FROM posts WHERE host IS NOT NULL AND ts IS NOT NULL)
+, numbered AS (SELECT host, ts, sum(new_session) OVER (PARTITION BY host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS s FROM ordered)
+SELECT host, min(ts)::BIGINT AS start_ts, max(ts)::BIGINT AS end_ts, count(*)::BIGINT AS posts FROM numbered GROUP BY host, s"""
+TRENDING_HOSTS_SQL = with_(POSTS) + """
+, hourly AS (SELECT host, floor(ts / 3600)::BIGINT * 3600 AS start, count(*)::BIGINT AS posts
+             FROM posts WHERE host IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)
+, based AS (SELECT host, start, posts, coalesce(sum(posts) OVER (PARTITION BY host ORDER BY start
+                RANGE BETWEEN 86400 PRECEDING AND 3600 PRECEDING), 0) / 24.0 AS baseline FROM hourly)
+SELECT host, to_timestamp(start) AS window_start, posts, baseline FROM based WHERE posts >= 10 AND posts >= 3 * baseline"""
+POSTS_UPSERT_BY_URL_SQL = f"""
+WITH p AS (SELECT {trim_ctl('url')} AS url, post_id, crawl_ts, quotes FROM (SELECT DISTINCT ON (post_id) * FROM web_posts))
+SELECT url, arg_max(post_id, (crawl_ts, post_id)) AS post_id, max(crawl_ts) AS crawl_ts,
+       arg_max(quotes, (crawl_ts, post_id)) AS quotes, count(*)::BIGINT AS versions
+FROM p WHERE url IS NOT NULL AND url <> '' GROUP BY url"""
+WEB_POSTS_STREAM_INGEST_SQL = with_(POSTS) + "SELECT post_id, url, host, ts, crawl_ts FROM posts"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quotelink.plans import graph, network, quality, quotes, sentiment
+from quotelink.plans import graph, jobs, network, quality, quotes, sentiment
 from quotelink.plans import reference_sql as ref
 from tests.compare import assert_same, duckdb_result
 
@@ -74,3 +74,34 @@ def test_matches_reference_on_odd_rows(spark, name):
     plan, sql = CASES[name]
     folder = f"{data_root()}/odd"
     assert_same(plan(spark, folder), duckdb_result(folder, sql))
+
+
+DUMP_CASES = {
+    "read_posts": (quality.read_posts, ref.READ_POSTS_SQL),
+    "dump_file_summary": (quality.dump_file_summary, ref.DUMP_FILE_SUMMARY_SQL),
+    "ingest_stats": (quality.ingest_stats, ref.INGEST_STATS_SQL),
+    "node_degree_job": (jobs.run_node_degree_job, ref.NODE_DEGREE_JOB_SQL),
+    "edge_timestamps_job": (jobs.run_edge_timestamps_job, ref.EDGE_TIMESTAMPS_JOB_SQL),
+    "url_quotes_job": (jobs.run_url_quotes_job, ref.URL_QUOTES_JOB_SQL),
+    "host_sentiment_job": (jobs.run_host_sentiment_job, ref.HOST_SENTIMENT_JOB_SQL),
+    "chained_corpus_run": (jobs.run_chained_corpus_run, ref.CHAINED_CORPUS_RUN_SQL),
+    "posts_ingest_job": (jobs.run_posts_ingest_job, ref.POSTS_INGEST_JOB_SQL),
+    "post_sentiment_job": (jobs.run_post_sentiment_job, ref.POST_SENTIMENT_JOB_SQL),
+    "allow_list_job": (jobs.run_allow_list_job, ref.ALLOW_LIST_JOB_SQL),
+    "write_results": (jobs.run_write_results, ref.WRITE_RESULTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(DUMP_CASES))
+def test_job_matches_reference(spark, sf001, name):
+    plan, sql = DUMP_CASES[name]
+    assert_same(plan(spark, sf001), duckdb_result(sf001, sql))
+
+
+@pytest.mark.parametrize("name", ["read_posts", "ingest_stats", "dump_file_summary", "url_quotes_job"])
+def test_job_matches_reference_on_odd_rows(spark, name):
+    from tests.conftest import data_root
+
+    plan, sql = DUMP_CASES[name]
+    folder = f"{data_root()}/odd"
+    assert_same(plan(spark, folder), duckdb_result(folder, sql))
