@@ -9,7 +9,7 @@ and only scalar convergence statistics reach the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quotelink.session import ensure_checkpoint_dir
@@ -37,20 +37,21 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 class Rounds:
-    """Checkpoint each round's state, then read its convergence statistics.
+    """Checkpoint each round's state and observe its statistics in the same job.
 
     Every round is cut: a round's plan reuses the previous state several times, so
     an uncut chain of rounds would grow its plan geometrically. The statistics are
-    a small aggregate over the checkpointed rows.
+    observed metrics of the checkpoint job, so a round costs one Spark job.
     """
 
-    def keep(self, df: DataFrame, stats) -> tuple[DataFrame, object]:
-        kept = _cut(df)
-        return kept, stats(kept)
+    def keep(self, df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+        observation = Observation()
+        kept = _cut(df.observe(observation, *metrics))
+        return kept, observation.get
 
 
-def _changed_rows(df: DataFrame) -> int:
-    return df.agg(F.count_if("changed")).first()[0]
+def _changed_rows() -> Column:
+    return F.count_if("changed").alias("changed")
 
 
 def pagerank(
@@ -93,13 +94,6 @@ def pagerank(
     )
     dangling_mass = state.agg(F.sum(F.when(F.col("dangling"), F.col("r")))).first()[0] or 0.0
     rounds = Rounds()
-
-    def stats(df: DataFrame):
-        return df.agg(
-            F.sum(F.abs(F.col("r") - F.col("prev"))).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("r"))).alias("dm"),
-        ).first()
-
     for _ in range(max_iter):
         inflow = (
             weighted.join(state.select(F.col("host").alias("src"), "r"), "src")
@@ -116,7 +110,11 @@ def pagerank(
             ).alias("r"),
             F.col("r").alias("prev"),
         )
-        new, result = rounds.keep(new, stats)
+        new, result = rounds.keep(
+            new,
+            F.sum(F.abs(F.col("r") - F.col("prev"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0)).alias("dm"),
+        )
         state = new.drop("prev")
         dangling_mass = result["dm"] or 0.0
         if result["delta"] < tol:
@@ -133,7 +131,11 @@ def hits(links: DataFrame, tol: float = 1e-12, max_iter: int = 1000) -> DataFram
     """
     edges = _cut(simple_edges(links))
     nodes = graph_nodes(links)
-    state = _cut(nodes.select("host", F.lit(1.0).alias("hub"), F.lit(0.0).alias("auth")))
+    state = _cut(
+        nodes.select(
+            "host", F.lit(1.0).alias("hub"), F.lit(0.0).alias("auth"), F.lit(float("inf")).alias("change")
+        )
+    )
     rounds = Rounds()
     for _ in range(max_iter):
         auth = edges.join(state.select(F.col("host").alias("src"), "hub"), "src").groupBy(
@@ -146,24 +148,28 @@ def hits(links: DataFrame, tol: float = 1e-12, max_iter: int = 1000) -> DataFram
             "host",
             F.coalesce("h", F.lit(0.0)).alias("h"),
             F.coalesce("a", F.lit(0.0)).alias("a"),
-            F.col("hub").alias("prev_hub"),
-            F.col("auth").alias("prev_auth"),
+            F.col("hub").alias("old_hub"),
+            F.col("auth").alias("old_auth"),
+            F.col("change").alias("old_change"),
+        )
+        # Totals scale this round; the previous round's change is observed on the way.
+        raw, seen = rounds.keep(
+            raw,
+            F.sum("h").alias("total_h"),
+            F.sum("a").alias("total_a"),
+            F.max("old_change").alias("previous_change"),
         )
-        raw, totals = rounds.keep(raw, lambda df: df.agg(F.sum("h"), F.sum("a")).first())
-        total_h = totals[0] or 1.0
-        total_a = totals[1] or 1.0
-        new = raw.select(
+        total_h = seen["total_h"] or 1.0
+        total_a = seen["total_a"] or 1.0
+        hub_n = F.col("h") / F.lit(total_h)
+        auth_n = F.col("a") / F.lit(total_a)
+        state = raw.select(
             "host",
-            (F.col("h") / F.lit(total_h)).alias("hub"),
-            (F.col("a") / F.lit(total_a)).alias("auth"),
-            "prev_hub",
-            "prev_auth",
+            hub_n.alias("hub"),
+            auth_n.alias("auth"),
+            F.greatest(F.abs(hub_n - F.col("old_hub")), F.abs(auth_n - F.col("old_auth"))).alias("change"),
         )
-        change = new.agg(
-            F.max(F.greatest(F.abs(F.col("hub") - F.col("prev_hub")), F.abs(F.col("auth") - F.col("prev_auth"))))
-        ).first()[0]
-        state = new.select("host", "hub", "auth")
-        if change is not None and change <= tol:
+        if seen["previous_change"] is not None and seen["previous_change"] <= tol:
             break
     return state.select("host", "hub", F.col("auth").alias("authority"))
 
@@ -186,7 +192,8 @@ def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
             F.least("component", F.coalesce("nb", F.col("component"))).alias("component"),
             (F.col("nb") < F.col("component")).alias("changed"),
         )
-        new, changed = rounds.keep(new, _changed_rows)
+        new, seen_changes = rounds.keep(new, _changed_rows())
+        changed = seen_changes["changed"]
         labels = new.select("host", "component")
         if changed == 0:
             break
@@ -209,8 +216,8 @@ def bfs_hops(links: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame
             .join(reached, "host", "left_anti")
             .select("host", F.lit(step).alias("hops"))
         )
-        nxt, found = rounds.keep(nxt, lambda df: df.count())
-        if found == 0:
+        nxt, found = rounds.keep(nxt, F.count(F.lit(1)).alias("n"))
+        if found["n"] == 0:
             break
         reached = _cut(reached.unionByName(nxt))
         frontier = nxt
@@ -245,7 +252,8 @@ def core_numbers(links: DataFrame, max_iter: int = 10_000) -> DataFrame:
             F.least("core", "h").alias("core"),
             (F.col("h") < F.col("core")).alias("changed"),
         )
-        new, changed = rounds.keep(new, _changed_rows)
+        new, seen_changes = rounds.keep(new, _changed_rows())
+        changed = seen_changes["changed"]
         est = new.select("host", "core")
         if changed == 0:
             break
@@ -276,7 +284,8 @@ def label_propagation(links: DataFrame, max_iter: int = 20) -> DataFrame:
             F.coalesce("best", "community").alias("community"),
             (F.coalesce("best", "community") != F.col("community")).alias("changed"),
         )
-        new, changed = rounds.keep(new, _changed_rows)
+        new, seen_changes = rounds.keep(new, _changed_rows())
+        changed = seen_changes["changed"]
         labels = new.select("host", "community")
         if changed == 0:
             break

@@ -195,34 +195,30 @@ def near_duplicate_quotes(keys: DataFrame, threshold: float = 0.8, min_words: in
         .select("quote", word_tokens("quote").alias("words"))
         .where(F.size("words") >= min_words)
     )
-    word_freq = sets.select(F.explode("words").alias("word")).groupBy("word").agg(
-        F.count("*").alias("df")
-    )
-    exploded = sets.select("quote", F.size("words").alias("n"), F.explode("words").alias("word"))
+    exploded = sets.select("quote", "words", F.explode("words").alias("word"))
+    word_freq = exploded.groupBy("word").agg(F.count("*").alias("df"))
     ranked_w = Window.partitionBy("quote").orderBy("df", "word")
     ranked = exploded.join(word_freq, "word").withColumn("r", F.row_number().over(ranked_w))
+    n = F.size("words")
     # A tiny slack keeps floating point from shortening a prefix (t * n exact).
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - 1e-9) + 1
-    prefixes = ranked.where(F.col("r") <= prefix_len).select("quote", "n", "word")
-    a = prefixes.select(F.col("quote").alias("quote_a"), F.col("n").alias("na"), "word")
-    b = prefixes.select(F.col("quote").alias("quote_b"), F.col("n").alias("nb"), "word")
+    prefix_len = n - F.ceil(n * F.lit(threshold) - 1e-9) + 1
+    prefixes = ranked.where(F.col("r") <= prefix_len).select("quote", "words", "word")
+    a = prefixes.select(F.col("quote").alias("quote_a"), F.col("words").alias("wa"), "word")
+    b = prefixes.select(F.col("quote").alias("quote_b"), F.col("words").alias("wb"), "word")
+    na, nb = F.size("wa"), F.size("wb")
     candidates = (
         a.join(b, "word")
         .where(
             (F.col("quote_a") < F.col("quote_b"))
-            & (F.col("nb") >= F.col("na") * threshold - 1e-9)
-            & (F.col("na") >= F.col("nb") * threshold - 1e-9)
+            & (nb >= na * threshold - 1e-9)
+            & (na >= nb * threshold - 1e-9)
         )
-        .select("quote_a", "quote_b")
-        .distinct()
+        .groupBy("quote_a", "quote_b")
+        .agg(F.first("wa").alias("wa"), F.first("wb").alias("wb"))
     )
-    wa = sets.select(F.col("quote").alias("quote_a"), F.col("words").alias("wa"))
-    wb = sets.select(F.col("quote").alias("quote_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size("wa") + F.size("wb") - inter
-    scored = candidates.join(wa, "quote_a").join(wb, "quote_b").select(
-        "quote_a", "quote_b", (inter / union).alias("similarity")
-    )
+    scored = candidates.select("quote_a", "quote_b", (inter / union).alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
 
