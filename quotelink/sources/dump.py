@@ -54,10 +54,12 @@ def parse_post_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     # A boundary is coded as 2 * line_no, plus 1 when it opens a post, so the
     # largest code at or above a line is the boundary that governs it.
     code = F.when(is_open, F.col("line_no") * 2 + 1).when(is_blank, F.col("line_no") * 2)
-    kept = tagged.where(is_open | is_blank | is_content).select(
+    # A line without a file or number cannot be placed in a post.
+    placed = F.col("file").isNotNull() & F.col("line_no").isNotNull()
+    kept = tagged.where(placed & (is_open | is_blank | is_content)).select(
         "file",
         "line_no",
-        F.floor((F.col("line_no") - 1) / block_lines).alias("block"),
+        ((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("block"),
         "tag",
         "value",
         code.alias("code"),
@@ -71,6 +73,8 @@ def parse_post_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     before_block = Window.partitionBy("file").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    # The carry branch reads the lines a second time (column pruning makes its scan
+    # narrower than the main one), but shuffles only one partial maximum per block.
     carry = (
         kept.groupBy("file", "block")
         .agg(F.max("code").alias("block_code"))
