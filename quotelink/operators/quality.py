@@ -10,33 +10,40 @@ from quotelink.functions import trim_ctl, url_host
 from quotelink.functions.hosts import url_is_illegal
 from quotelink.functions.times import time_parses
 from quotelink.operators.joins import bounded_broadcast
-from quotelink.sources.dump import tagged_lines
 
 
-def ingest_stats(lines: DataFrame, tags: str = "PTQL") -> DataFrame:
-    """One row: non-blank lines and rejected lines by cause, over ``(file, line_no, line)``.
+def stat_columns(tags: str = "PTQL", line_col: str = "line") -> list:
+    """Aggregate columns of the bad-line report over a raw ``line`` column.
 
     ``bad_url``: P or L values that are not legal URI syntax. ``bad_misc``: legal
     P or L values without a host (a host that is empty after ``www.`` removal is no
     error), and P, T, Q or L lines without a value. ``bad_time``: T values that do
     not parse (a pre-1970 time is no error). Only tags in ``tags`` are checked; each
-    line counts in at most one cause. One pass, one global aggregate.
+    line counts in at most one cause. ``total_lines`` counts every non-blank line.
     """
-    t = tagged_lines(lines)
-    tag, value = F.col("tag"), F.col("value")
+    text = trim_ctl(line_col)
+    fields = F.split(text, "\t")
+    tag = F.get(fields, 0)
+    value = F.nullif(F.get(fields, 1), F.lit(""))
     checked = tag.isin(list(tags))
     is_url = tag.isin("P", "L")
+    illegal = url_is_illegal(value)
     raw_host = F.try_parse_url(trim_ctl(value), F.lit("HOST"))
     missing = checked & value.isNull()
-    bad_url = checked & is_url & value.isNotNull() & url_is_illegal(value)
-    bad_host = checked & is_url & value.isNotNull() & ~url_is_illegal(value) & raw_host.isNull()
+    bad_url = checked & is_url & value.isNotNull() & illegal
+    bad_host = checked & is_url & value.isNotNull() & ~illegal & raw_host.isNull()
     bad_time = checked & (tag == "T") & value.isNotNull() & ~time_parses(value)
-    return t.agg(
-        F.count_if(F.col("text") != "").alias("total_lines"),
+    return [
+        F.count_if(text != "").alias("total_lines"),
         F.count_if(bad_url).alias("bad_url"),
         F.count_if(missing | bad_host).alias("bad_misc"),
         F.count_if(bad_time).alias("bad_time"),
-    )
+    ]
+
+
+def ingest_stats(lines: DataFrame, tags: str = "PTQL") -> DataFrame:
+    """One row of bad-line counts over ``(file, line_no, line)`` (see ``stat_columns``)."""
+    return lines.agg(*stat_columns(tags))
 
 
 def invalid_posts(raw: DataFrame, resolved: DataFrame) -> DataFrame:

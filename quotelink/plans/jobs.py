@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelink import sinks
@@ -32,6 +32,7 @@ from quotelink.sources import (
 )
 
 POST_KEY = ("file", "line_no")
+STAT_NAMES = ["total_lines", "bad_url", "bad_misc", "bad_time"]
 
 
 @dataclass
@@ -57,9 +58,23 @@ def dump_links(resolved: DataFrame) -> DataFrame:
     return g.extract_links(resolved, id_cols=POST_KEY)
 
 
-def write_stats(lines: DataFrame, output: str, tags: str) -> None:
-    """Bad-line counts of the job's tags, as one JSON row in ``{output}/_stats``."""
-    qa.ingest_stats(lines, tags).coalesce(1).write.mode("errorifexists").json(f"{output}/_stats")
+def observed_lines(lines: DataFrame, tags: str) -> tuple[DataFrame, Observation]:
+    """The lines, with the job's bad-line counts observed while the job reads them.
+
+    The counts come from the same pass that parses the posts, so the dump files
+    are not read again just to count their bad lines.
+    """
+    observation = Observation()
+    return lines.observe(observation, *qa.stat_columns(tags)), observation
+
+
+def write_stats(spark: SparkSession, observation: Observation, output: str) -> None:
+    """The observed bad-line counts, as one JSON row in ``{output}/_stats``."""
+    counts = observation.get
+    row = spark.createDataFrame(
+        [tuple(int(counts[c]) for c in STAT_NAMES)], ", ".join(f"{c} bigint" for c in STAT_NAMES)
+    )
+    row.coalesce(1).write.mode("errorifexists").json(f"{output}/_stats")
 
 
 def lines_of(spark: SparkSession, dump: str | list[str] | DataFrame) -> DataFrame:
@@ -79,44 +94,44 @@ def hosts_of(spark: SparkSession, host_list: str | DataFrame) -> DataFrame:
 
 def node_degree_job(spark: SparkSession, dump, output: str) -> JobResult:
     """Degree of every host that both links out and is linked to, as ``host<TAB>degree``."""
-    lines = lines_of(spark, dump)
+    lines, observation = observed_lines(lines_of(spark, dump), "PL")
     links = dump_links(resolve_dump_posts(parse_post_lines(lines)))
     degrees = g.two_way_degree(g.host_degree(links))
     sinks.write_results(degrees, output, "degree")
-    write_stats(lines, output, "PL")
+    write_stats(spark, observation, output)
     return JobResult(output, sinks.parse_degree_lines(sinks.read_lines(spark, output)))
 
 
 def edge_timestamps_job(spark: SparkSession, dump, host_list, output: str) -> JobResult:
     """First time each pair of listed hosts was linked, as ``a,b<TAB>seconds``."""
-    lines = lines_of(spark, dump)
+    lines, observation = observed_lines(lines_of(spark, dump), "PTL")
     links = dump_links(resolve_dump_posts(parse_post_lines(lines)))
     edges = g.edge_first_seen(links, hosts_of(spark, host_list))
     sinks.write_results(edges, output, "edge")
-    write_stats(lines, output, "PTL")
+    write_stats(spark, observation, output)
     return JobResult(output, sinks.parse_edge_lines(sinks.read_lines(spark, output)))
 
 
 def url_quotes_job(spark: SparkSession, dump, host_list, output: str) -> JobResult:
     """Quotes each listed host published at each second, as ``ts,host<TAB>content``."""
-    lines = lines_of(spark, dump)
+    lines, observation = observed_lines(lines_of(spark, dump), "PTQ")
     posts = resolve_dump_posts(parse_post_lines(lines))
     grouped = q.quotes_by_host_time(q.post_quotes(posts, id_cols=POST_KEY), hosts_of(spark, host_list))
     sinks.write_results(grouped, output, "quotes")
-    write_stats(lines, output, "PTQ")
+    write_stats(spark, observation, output)
     return JobResult(output, sinks.parse_keyed_lines(sinks.read_lines(spark, output), "content"))
 
 
 def host_sentiment_job(spark: SparkSession, dump, host_list, word_lists: DataFrame, output: str) -> JobResult:
     """Word-list sentiment per listed host and second, as ``ts,host<TAB>sentiment``."""
-    lines = lines_of(spark, dump)
+    lines, observation = observed_lines(lines_of(spark, dump), "PTQ")
     posts = resolve_dump_posts(parse_post_lines(lines)).where(
         F.col("host").isNotNull() & F.col("ts").isNotNull() & (F.size(q.non_empty_quotes()) > 0)
     )
     listed = g.restrict_posts(posts, hosts_of(spark, host_list))
     scored = s.pooled_quote_sentiment(listed, ["ts", "host"], read_lexicon(word_lists))
     sinks.write_results(scored, output, "sentiment")
-    write_stats(lines, output, "PTQ")
+    write_stats(spark, observation, output)
     written = sinks.parse_keyed_lines(sinks.read_lines(spark, output), "sentiment", "double")
     return JobResult(output, written.join(scored.drop("sentiment"), ["ts", "host"]).select(
         "ts", "host", "pos_hits", "neg_hits", "sentiment"
@@ -136,7 +151,7 @@ def chained_corpus_run(spark: SparkSession, dump, output_root: str, k: int = 500
     Parsed posts are written once as a Parquet table below ``output_root`` (a lineage
     cut that survives executor loss) and every output reads that table.
     """
-    lines = lines_of(spark, dump)
+    lines, observation = observed_lines(lines_of(spark, dump), "PTQL")
     posts_path = f"{output_root}/posts"
     resolve_dump_posts(parse_post_lines(lines)).write.mode("errorifexists").parquet(posts_path)
     posts = spark.read.parquet(posts_path)
@@ -153,7 +168,7 @@ def chained_corpus_run(spark: SparkSession, dump, output_root: str, k: int = 500
     sinks.write_results(edges, f"{output_root}/edges", "edge")
     grouped = q.quotes_by_host_time(q.post_quotes(posts, id_cols=POST_KEY), hosts)
     sinks.write_results(grouped, f"{output_root}/quotes", "quotes")
-    write_stats(lines, output_root, "PTQL")
+    write_stats(spark, observation, output_root)
     return JobResult(output_root, sinks.parse_edge_lines(sinks.read_lines(spark, f"{output_root}/edges")))
 
 
