@@ -1,4 +1,4 @@
-"""DuckDB reference SQL: an independent statement of what each query returns.
+"""DuckDB DuckDB SQL: an independent statement of what each query returns.
 
 Every constant is one self-contained SELECT over views named after the corpus
 tables (``web_posts``, ``post_lines``, ``quote_sentences``, ``allow_hosts``,

@@ -50,6 +50,6 @@ def assert_same(spark_df, expected: pd.DataFrame) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     a, b = rows(got, list(got.columns)), rows(expected, list(got.columns))
-    assert len(a) == len(b), f"{len(a)} rows, reference has {len(b)}"
+    assert len(a) == len(b), f"{len(a)} rows, DuckDB has {len(b)}"
     diff = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

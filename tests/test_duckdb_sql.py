@@ -1,11 +1,11 @@
-"""Every query with a reference statement returns exactly that statement's rows."""
+"""Every query with a DuckDB statement returns exactly that statement's rows."""
 
 from __future__ import annotations
 
 import pytest
 
 from quotelink.plans import graph, jobs, network, quality, quotes, sentiment
-from quotelink.plans import reference_sql as ref
+from quotelink.plans import duckdb_sql as ref
 from tests.compare import assert_same, duckdb_result
 
 CASES = {

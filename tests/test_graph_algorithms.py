@@ -25,7 +25,7 @@ def nodes_of(pairs):
     return sorted({h for p in pairs for h in p})
 
 
-def pagerank_reference(pairs, personal=None, d=0.85):
+def pagerank_direct(pairs, personal=None, d=0.85):
     nodes = nodes_of(pairs)
     ix = {h: i for i, h in enumerate(nodes)}
     n = len(nodes)
@@ -57,7 +57,7 @@ def pagerank_reference(pairs, personal=None, d=0.85):
 def test_pagerank(spark, corpus_links):
     links, pairs = corpus_links
     got = {r.host: r.score for r in ga.pagerank(links).collect()}
-    want = pagerank_reference(pairs)
+    want = pagerank_direct(pairs)
     assert set(got) == set(want)
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-6)
     for h, v in want.items():
@@ -69,7 +69,7 @@ def test_personalised_pagerank(spark, corpus_links):
     listed = sorted(nodes_of(pairs))[::3]
     personal = spark.createDataFrame([(h,) for h in listed], "host string")
     got = {r.host: r.score for r in ga.pagerank(links, personal=personal).collect()}
-    want = {h: v for h, v in pagerank_reference(pairs, set(listed)).items() if v > 0}
+    want = {h: v for h, v in pagerank_direct(pairs, set(listed)).items() if v > 0}
     assert set(got) == set(want)
     for h, v in want.items():
         assert got[h] == pytest.approx(v, rel=1e-3, abs=1e-9)
