@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelink.functions import lexicon_tokens
+from quotelink.operators.graph import restrict_posts
 from quotelink.operators.joins import bounded_broadcast
+from quotelink.operators.quotes import non_empty_quotes
 
 
 def score(pos_hits: Column | str, neg_hits: Column | str) -> Column:
@@ -61,6 +63,21 @@ def pooled_quote_sentiment(posts: DataFrame, keys: list[str], lexicon: DataFrame
     return lexicon_sentiment(quote_rows(posts, keys), keys, "quote", lexicon)
 
 
+def host_time_sentiment(posts: DataFrame, hosts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Pooled word-list sentiment per listed host and second.
+
+    The groups are those of the quote timeline: posts with a host, a time and a
+    non-empty quote whose host is listed. Each quote is scored on its own.
+    """
+    kept = posts.where(
+        F.col("host").isNotNull() & F.col("ts").isNotNull() & (F.size(non_empty_quotes()) > 0)
+    )
+    listed = restrict_posts(kept, hosts)
+    return pooled_quote_sentiment(listed, ["ts", "host"], lexicon).select(
+        "ts", "host", "pos_hits", "neg_hits", "sentiment"
+    )
+
+
 def daily_quote_sentiment(posts: DataFrame, keys: list[str], lexicon: DataFrame) -> DataFrame:
     """Per ``keys`` group: quotes, summed hits, pooled sentiment, share of positive quotes.
 

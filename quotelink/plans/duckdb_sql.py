@@ -508,3 +508,29 @@ SELECT url, arg_max(post_id, (crawl_ts, post_id)) AS post_id, max(crawl_ts) AS c
        arg_max(quotes, (crawl_ts, post_id)) AS quotes, count(*)::BIGINT AS versions
 FROM p WHERE url IS NOT NULL AND url <> '' GROUP BY url"""
 WEB_POSTS_STREAM_INGEST_SQL = with_(POSTS) + "SELECT post_id, url, host, ts, crawl_ts FROM posts"
+
+# Graph statements by recursion over the simple host graph (specifications for small
+# corpora; the Spark plans iterate with checkpoints instead).
+SIMPLE_EDGES = """e AS (SELECT DISTINCT src, dst FROM links WHERE src <> dst)
+, nodes AS (SELECT src AS host FROM links UNION SELECT dst FROM links)"""
+
+HOPS_FROM_HUB_SQL = with_(POSTS, LINKS, SIMPLE_EDGES) + """
+, bfs AS (
+    WITH RECURSIVE reach(host, hops) USING KEY (host) AS (
+        SELECT host, 0 FROM nodes WHERE host = 'newswire-hub.example'
+        UNION
+        SELECT e.dst, min(r.hops + 1) FROM reach r JOIN e ON e.src = r.host
+        WHERE e.dst NOT IN (SELECT host FROM recurring.reach)
+        GROUP BY e.dst)
+    SELECT * FROM reach)
+SELECT host, hops::INTEGER AS hops FROM bfs"""
+
+HOST_COMPONENTS_SQL = with_(POSTS, LINKS, SIMPLE_EDGES) + """
+, und AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e)
+, labelled AS (
+    WITH RECURSIVE cc(host, label) AS (
+        SELECT host, host FROM nodes
+        UNION
+        SELECT u.dst, cc.label FROM cc JOIN und u ON u.src = cc.host)
+    SELECT host, min(label) AS component FROM cc GROUP BY host)
+SELECT host, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FROM labelled"""

@@ -125,11 +125,8 @@ def url_quotes_job(spark: SparkSession, dump, host_list, output: str) -> JobResu
 def host_sentiment_job(spark: SparkSession, dump, host_list, word_lists: DataFrame, output: str) -> JobResult:
     """Word-list sentiment per listed host and second, as ``ts,host<TAB>sentiment``."""
     lines, observation = observed_lines(lines_of(spark, dump), "PTQ")
-    posts = resolve_dump_posts(parse_post_lines(lines)).where(
-        F.col("host").isNotNull() & F.col("ts").isNotNull() & (F.size(q.non_empty_quotes()) > 0)
-    )
-    listed = g.restrict_posts(posts, hosts_of(spark, host_list))
-    scored = s.pooled_quote_sentiment(listed, ["ts", "host"], read_lexicon(word_lists))
+    posts = resolve_dump_posts(parse_post_lines(lines))
+    scored = s.host_time_sentiment(posts, hosts_of(spark, host_list), read_lexicon(word_lists))
     sinks.write_results(scored, output, "sentiment")
     write_stats(spark, observation, output)
     written = sinks.parse_keyed_lines(sinks.read_lines(spark, output), "sentiment", "double")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quotelink.operators import quotes as q
+from quotelink.operators.export import order_results as order_results_op
 from quotelink.plans import inputs
 
 
@@ -18,38 +18,12 @@ def quotes_by_host_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote timeline numbered in export order: ts as a number, then host.
-
-    ``row_number`` over a global order is computed after a range-partitioned sort,
-    so numbering needs no single task to hold the rows.
-    """
-    return number_rows(quotes_by_host_time(spark, data_dir), ["ts", "host"]).select(
+    """The quote timeline numbered in export order: ts as a number, then host."""
+    return order_results_op(quotes_by_host_time(spark, data_dir), ["ts", "host"]).select(
         "rank", "ts", "host", "content"
     )
 
 
-def number_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``rank``, the 1-based position of each row in the order of ``keys``.
-
-    A global ``row_number`` window would pull every row into one task. Instead rows
-    are range-partitioned and sorted on the keys, each partition is numbered
-    locally, and partition offsets come from a table of one count per partition.
-    """
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    local = ordered.withColumn("part", F.spark_partition_id()).withColumn(
-        "row_id", F.monotonically_increasing_id()
-    )
-    sizes = local.groupBy("part").agg(F.count("*").alias("n"), F.min("row_id").alias("first"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "part", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
-    )
-    return local.join(F.broadcast(offsets), "part").select(
-        (F.col("offset") + F.col("row_id") - F.col("first") + 1).cast("bigint").alias("rank"),
-        *df.columns,
-    )
-
-
 def quote_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.quote_frequency(inputs.quote_keys(spark, data_dir))
 

@@ -24,12 +24,8 @@ def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_time_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled sentiment per listed host and second, over the groups of the quote timeline."""
-    posts = inputs.posts(spark, data_dir).where(
-        F.col("host").isNotNull() & F.col("ts").isNotNull() & (F.size(q.non_empty_quotes()) > 0)
-    )
-    listed = restrict_posts(posts, inputs.allow_list(spark, data_dir))
-    return s.pooled_quote_sentiment(listed, ["ts", "host"], inputs.lexicon(spark, data_dir)).select(
-        "ts", "host", "pos_hits", "neg_hits", "sentiment"
+    return s.host_time_sentiment(
+        inputs.posts(spark, data_dir), inputs.allow_list(spark, data_dir), inputs.lexicon(spark, data_dir)
     )
 
 

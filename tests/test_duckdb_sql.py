@@ -29,6 +29,8 @@ CASES = {
     "top_link_targets": (graph.top_link_targets, ref.TOP_LINK_TARGETS_SQL),
     "two_hop_reach": (network.two_hop_reach, ref.TWO_HOP_REACH_SQL),
     "host_triangles": (network.host_triangles, ref.HOST_TRIANGLES_SQL),
+    "hops_from_hub": (network.hops_from_hub, ref.HOPS_FROM_HUB_SQL),
+    "host_components": (network.host_components, ref.HOST_COMPONENTS_SQL),
     "post_quotes": (quotes.post_quotes, ref.POST_QUOTES_SQL),
     "quotes_by_host_time": (quotes.quotes_by_host_time, ref.QUOTES_BY_HOST_TIME_SQL),
     "order_results": (quotes.order_results, ref.ORDER_RESULTS_SQL),
@@ -60,7 +62,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, sf001, name):
+def test_matches_duckdb(spark, sf001, name):
     plan, sql = CASES[name]
     assert_same(plan(spark, sf001), duckdb_result(sf001, sql))
 
@@ -68,7 +70,7 @@ def test_matches_reference(spark, sf001, name):
 @pytest.mark.parametrize("name", ["two_way_degree", "edge_first_seen", "quotes_by_host_time", "host_link_profile",
                                   "recrawl_changes", "host_list_audit", "lexicon_audit", "lexicon_sentiment",
                                   "invalid_posts", "quote_frequency"])
-def test_matches_reference_on_odd_rows(spark, name):
+def test_matches_duckdb_on_odd_rows(spark, name):
     from tests.conftest import data_root
 
     plan, sql = CASES[name]
@@ -93,13 +95,13 @@ DUMP_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(DUMP_CASES))
-def test_job_matches_reference(spark, sf001, name):
+def test_job_matches_duckdb(spark, sf001, name):
     plan, sql = DUMP_CASES[name]
     assert_same(plan(spark, sf001), duckdb_result(sf001, sql))
 
 
 @pytest.mark.parametrize("name", ["read_posts", "ingest_stats", "dump_file_summary", "url_quotes_job"])
-def test_job_matches_reference_on_odd_rows(spark, name):
+def test_job_matches_duckdb_on_odd_rows(spark, name):
     from tests.conftest import data_root
 
     plan, sql = DUMP_CASES[name]
