@@ -50,6 +50,13 @@ class Rounds:
         return kept, observation.get
 
 
+def host_pairs(links: DataFrame) -> DataFrame:
+    """Distinct ``(src, dst)`` pairs of the link occurrences, self-pairs included, cut
+    once so that edges, nodes and degrees all read one materialised table instead
+    of recomputing the link extraction per branch."""
+    return _cut(links.select("src", "dst").distinct())
+
+
 def _changed_rows() -> Column:
     return F.count_if("changed").alias("changed")
 
@@ -68,8 +75,9 @@ def pagerank(
     or over the listed hosts when personalised. Iterates until the L1 change is
     below ``tol``. Returns ``host`` and ``score``.
     """
-    edges = simple_edges(links)
-    nodes = graph_nodes(links)
+    pairs = host_pairs(links)
+    edges = simple_edges(pairs)
+    nodes = graph_nodes(pairs)
     outdeg = edges.groupBy("src").agg(F.count("*").alias("deg"))
     weighted = _cut(
         edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
@@ -129,8 +137,9 @@ def hits(links: DataFrame, tol: float = 1e-12, max_iter: int = 1000) -> DataFram
     Iterates until no value changes by more than ``tol``. Hosts with no outgoing
     (incoming) edge have hub (authority) 0.
     """
-    edges = _cut(simple_edges(links))
-    nodes = graph_nodes(links)
+    pairs = host_pairs(links)
+    edges = simple_edges(pairs)
+    nodes = graph_nodes(pairs)
     state = _cut(
         nodes.select(
             "host", F.lit(1.0).alias("hub"), F.lit(0.0).alias("auth"), F.lit(float("inf")).alias("change")
@@ -180,8 +189,9 @@ def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
     Min-label propagation: every round each host takes the smallest label among
     itself and its neighbours, until no label changes.
     """
-    edges = _cut(undirected_simple_edges(links))
-    labels = _cut(graph_nodes(links).select("host", F.col("host").alias("component")))
+    pairs = host_pairs(links)
+    edges = _cut(undirected_simple_edges(pairs))
+    labels = _cut(graph_nodes(pairs).select("host", F.col("host").alias("component")))
     rounds = Rounds()
     for _ in range(max_iter):
         seen = edges.join(labels.select(F.col("host").alias("src"), "component"), "src").groupBy(
@@ -203,8 +213,9 @@ def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
 
 def bfs_hops(links: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame:
     """Fewest directed edges from ``source`` to each reachable host (0 for the source)."""
-    edges = _cut(simple_edges(links))
-    nodes = graph_nodes(links)
+    pairs = host_pairs(links)
+    edges = simple_edges(pairs)
+    nodes = graph_nodes(pairs)
     reached = _cut(nodes.where(F.col("host") == source).select("host", F.lit(0).alias("hops")))
     frontier = reached
     rounds = Rounds()
@@ -232,7 +243,7 @@ def core_numbers(links: DataFrame, max_iter: int = 10_000) -> DataFrame:
     the values decrease to the core numbers. Neighbour values are counted per
     (host, value), so a hub's neighbourhood is aggregated, never listed.
     """
-    edges = _cut(undirected_simple_edges(links))
+    edges = _cut(undirected_simple_edges(host_pairs(links)))
     est = _cut(edges.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("core")))
     rounds = Rounds()
     by_value = Window.partitionBy("host").orderBy(F.desc("core")).rowsBetween(
@@ -267,8 +278,9 @@ def label_propagation(links: DataFrame, max_iter: int = 20) -> DataFrame:
     the smallest label), until no label changes or ``max_iter`` rounds. Returns
     ``host``, ``community`` (a member host's name) and ``size``.
     """
-    edges = _cut(undirected_simple_edges(links))
-    labels = _cut(graph_nodes(links).select("host", F.col("host").alias("community")))
+    pairs = host_pairs(links)
+    edges = _cut(undirected_simple_edges(pairs))
+    labels = _cut(graph_nodes(pairs).select("host", F.col("host").alias("community")))
     rounds = Rounds()
     for _ in range(max_iter):
         votes = (
@@ -301,7 +313,7 @@ def triangles(links: DataFrame) -> DataFrame:
     paths u -> v -> w closed by an edge u -> w, each found exactly once, and the
     work is O(m^1.5) however skewed the degrees.
     """
-    und = undirected_simple_edges(links)
+    und = _cut(undirected_simple_edges(host_pairs(links)))
     degree = und.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("neighbors"))
     ranked = und.join(degree.select(F.col("host").alias("src"), F.col("neighbors").alias("ds")), "src").join(
         degree.select(F.col("host").alias("dst"), F.col("neighbors").alias("dd")), "dst"
@@ -329,7 +341,7 @@ def two_hop_reach(links: DataFrame) -> DataFrame:
     The two-step pairs are deduplicated by a partial aggregate inside each task as
     they are produced, so only distinct (host, reached) pairs are shuffled.
     """
-    edges = _cut(simple_edges(links))
+    edges = simple_edges(host_pairs(links))
     one = edges.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("one_hop"))
     step2 = edges.select(F.col("src").alias("host"), F.col("dst").alias("mid")).join(
         edges.select(F.col("src").alias("mid"), F.col("dst").alias("reached")), "mid"

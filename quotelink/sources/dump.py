@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelink.functions.hosts import trim_ctl
-from quotelink.functions.times import TIME_PATTERN, epoch_seconds
+from quotelink.functions.times import time_parses
 
 # Lines per block of the two-level scan; a block is one window partition.
 DEFAULT_BLOCK_LINES = 1 << 15
@@ -102,7 +102,7 @@ def parse_post_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     time_rank = F.when(
         F.col("tag") == "T",
         F.struct(
-            epoch_seconds(F.col("value")).isNotNull().alias("parses"),
+            time_parses(F.col("value")).alias("parses"),
             F.col("line_no"),
         ),
     )
@@ -159,4 +159,4 @@ def read_posts(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return parse_post_lines(read_dump_lines(spark, paths))
 
 
-__all__ = ["parse_post_lines", "read_dump_lines", "read_posts", "tagged_lines", "TIME_PATTERN"]
+__all__ = ["parse_post_lines", "read_dump_lines", "read_posts", "tagged_lines"]

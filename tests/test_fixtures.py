@@ -163,6 +163,20 @@ def contents(spark, corpus):
     return {(r.ts, r.host): r.content for r in q.post_quotes(posts, id_cols=("file", "line_no")).collect()}
 
 
+def test_post_time_is_the_last_well_formed_t(spark, scratch):
+    text = (
+        "P\thttp://a.example/\nT\t2008-08-01 00:00:10\nT\tjunk\n\n"
+        "P\thttp://b.example/\nT\t2008-08-01 00:00:10\nT\t1969-12-31 23:59:59\nT\tjunk\n\n"
+        "P\thttp://c.example/\nT\tjunk\nT\tmore junk\n\n"
+    )
+    got = {r.url: r.time for r in read_posts(spark, write(scratch, "t.txt", text)).collect()}
+    assert got == {
+        "http://a.example/": "2008-08-01 00:00:10",
+        "http://b.example/": "1969-12-31 23:59:59",
+        "http://c.example/": "more junk",
+    }
+
+
 def test_value_is_second_field_and_unknown_tags_ignored(spark, scratch):
     got = contents(spark, write(scratch, "c.txt", "P\thttp://a.example/\nT\t1970-01-01 00:00:10\nQ\tx\ty\nZ\tz\n\n"))
     assert got == {(10, "a.example"): "x"}
