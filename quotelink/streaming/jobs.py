@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -251,41 +251,55 @@ def posting_sessions_table(spark: SparkSession, output: str) -> DataFrame:
     return current_groups(spark, output, ["host"])
 
 
-def trending_hours(hourly: DataFrame, min_posts: int = 10, factor: float = 3.0, hours: int = 24) -> DataFrame:
-    """Host-hours with at least ``min_posts`` posts and ``factor`` times the mean of the
-    ``hours`` hours before (hours without posts count 0)."""
-    before = Window.partitionBy("host").orderBy("start").rangeBetween(-hours * HOUR, -HOUR)
-    base = hourly.withColumn(
-        "baseline", F.coalesce(F.sum("posts").over(before), F.lit(0)).cast("double") / hours
-    )
-    return base.where((F.col("posts") >= min_posts) & (F.col("posts") >= factor * F.col("baseline")))
+TREND_MIN_POSTS = 10
+TREND_FACTOR = 3.0
+TREND_HOURS = 24
 
 
-def start_trending_hosts(feed: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Hourly counts as state; after each batch, re-derive alerts for the hosts it touched.
+def _trend_alerts(key, frames, state):
+    """Update a host's hourly counts and return all its trending hours.
 
-    Alerts of a touched host are rewritten whole (with a marker row when it has
-    none), so late posts that raise a baseline also withdraw stale alerts.
+    An hour trends with at least TREND_MIN_POSTS posts and TREND_FACTOR times the
+    mean of the TREND_HOURS hours before it (hours without posts count 0). A marker
+    row (no hour) stands for the host, so an alert that late posts withdraw is
+    replaced by nothing rather than left standing.
     """
-    hourly_path, alerts_path = f"{output}/hourly", f"{output}/alerts"
+    counts = {int(h): c for h, c in json.loads(state.get[0]).items()} if state.exists else {}
+    for frame in frames:
+        for ts in frame["ts"]:
+            hour = int(ts) // HOUR * HOUR
+            counts[hour] = counts.get(hour, 0) + 1
+    state.update((json.dumps(counts),))
+    starts, posts, baselines = [None], [None], [None]
+    for hour, count in counts.items():
+        if count < TREND_MIN_POSTS:
+            continue
+        baseline = sum(counts.get(hour - k * HOUR, 0) for k in range(1, TREND_HOURS + 1)) / TREND_HOURS
+        if count >= TREND_FACTOR * baseline:
+            starts.append(hour)
+            posts.append(count)
+            baselines.append(baseline)
+    yield pd.DataFrame(
+        {"host": [key[0]] * len(starts), "start": starts, "posts": posts, "baseline": baselines}
+    ).astype({"start": "Int64", "posts": "Int64", "baseline": "float64"})
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        write_changes(df, batch_id, hourly_path)
-        spark = df.sparkSession
-        touched = df.select("host").distinct()
-        counts = current_rows(spark, hourly_path, ["host", "start"]).join(touched, "host", "left_semi")
-        alerts = trending_hours(counts).select("host", "start", "posts", "baseline")
-        markers = touched.select(
-            "host", F.lit(None).cast("bigint").alias("start"), F.lit(None).cast("bigint").alias("posts"),
-            F.lit(None).cast("double").alias("baseline"),
-        )
-        write_changes(alerts.unionByName(markers), batch_id, alerts_path)
 
-    return _start(_hourly(feed), checkpoint, "update", batch, available_now)
+def start_trending_hosts(feed: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Per host, its hourly counts as state; each batch rewrites the alerts of the hosts
+    it touched (state per host is one count per active hour)."""
+    posts = resolved_post_stream(feed).where(F.col("host").isNotNull() & F.col("ts").isNotNull())
+    alerts = posts.select("host", "ts").groupBy("host").applyInPandasWithState(
+        _trend_alerts,
+        "host string, start long, posts long, baseline double",
+        "hours string",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return _start(alerts, checkpoint, "update", _changelog(output), available_now)
 
 
 def trending_hosts_table(spark: SparkSession, output: str) -> DataFrame:
-    rows = current_groups(spark, f"{output}/alerts", ["host"]).where(F.col("start").isNotNull())
+    rows = current_groups(spark, output, ["host"]).where(F.col("start").isNotNull())
     return rows.select("host", F.timestamp_seconds("start").alias("window_start"), "posts", "baseline")
 
 

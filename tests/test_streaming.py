@@ -97,3 +97,16 @@ def test_ingest_keeps_one_row_per_post(spark, scratch):
     got = replay(spark, scratch, jobs.start_post_ingest, jobs.ingested_posts)
     assert sorted(r.post_id for r in got.collect()) == [1, 2, 3, 4, 5]
     assert got.where(F.col("host").isNull()).count() == 0
+
+
+def test_trending_alert_is_withdrawn_when_late_posts_raise_the_baseline(spark, scratch):
+    burst = [(100 + i, "a", 50 * 3600 + i, [], 50 * 3600 + 60) for i in range(10)]
+    late = [(200 + i, "a", 49 * 3600 + i * 30, [], 60 * 3600) for i in range(100)]  # the hour before, captured late
+    feed_dir, out, checkpoint = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/checkpoint"
+    seen = []
+    for batch in (burst, late):
+        spark.createDataFrame(rows(batch), POST_SCHEMA).coalesce(1).write.mode("append").parquet(feed_dir)
+        jobs.run(jobs.start_trending_hosts(post_feed(spark, feed_dir, files_per_batch=1), out, checkpoint))
+        seen.append(sorted((r.host, r.posts) for r in jobs.trending_hosts_table(spark, out).collect()))
+    assert seen[0] == [("a.example", 10)]
+    assert seen[1] == [("a.example", 100)]
