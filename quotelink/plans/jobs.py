@@ -198,10 +198,9 @@ def posts_ingest_job(spark: SparkSession, dump, output_root: str) -> JobResult:
         .otherwise("time")
         .alias("reason"),
     )
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     clean.select(*POST_KEY, "host", "ts", "quotes", "links", utc_day("ts").alias("day")).write.mode(
         "overwrite"
-    ).partitionBy("day").parquet(f"{output_root}/posts")
+    ).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{output_root}/posts")
     rejected.write.mode("overwrite").parquet(f"{output_root}/quarantine")
     qa.ingest_stats(lines).coalesce(1).write.mode("overwrite").json(f"{output_root}/stats")
     table = spark.read.parquet(f"{output_root}/posts")

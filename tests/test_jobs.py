@@ -22,3 +22,22 @@ def test_observed_counts_equal_a_separate_count(spark, scratch, folder, job, tag
     observed = spark.read.json(f"{output}/_stats").first().asDict()
     expected = ingest_stats(lines, tags).first().asDict()
     assert observed == expected
+
+
+def test_ingest_rerun_leaves_tables_unchanged(spark, scratch, sf001):
+    lines = inputs.dump_lines(spark, sf001)
+    root = f"{scratch}/ingest"
+    jobs.posts_ingest_job(spark, lines, root)
+    first = (
+        sorted(map(tuple, spark.read.parquet(f"{root}/posts").collect())),
+        sorted(map(tuple, spark.read.parquet(f"{root}/quarantine").collect())),
+    )
+    jobs.posts_ingest_job(spark, lines, root)
+    second = (
+        sorted(map(tuple, spark.read.parquet(f"{root}/posts").collect())),
+        sorted(map(tuple, spark.read.parquet(f"{root}/quarantine").collect())),
+    )
+    assert first == second
+    assert len(first[0]) > 0 and len(first[1]) > 0
+    reasons = {r.reason for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    assert reasons <= {"host", "time", "both"}
