@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelink.functions import url_host, utc_day
-from quotelink.operators.joins import semi_join
+from quotelink.operators.joins import key_set, semi_join, semi_join_set
 
 
 def extract_links(posts: DataFrame, id_cols: tuple[str, ...] = ("post_id",)) -> DataFrame:
@@ -53,7 +53,8 @@ def restrict_posts(posts: DataFrame, hosts: DataFrame) -> DataFrame:
 
 def restrict_links(links: DataFrame, hosts: DataFrame) -> DataFrame:
     """Link occurrences whose source and target are both listed."""
-    return semi_join(semi_join(links, hosts, "src"), hosts, "dst")
+    listed = key_set(hosts)
+    return semi_join_set(semi_join_set(links, listed, "src"), listed, "dst")
 
 
 def host_degree(links: DataFrame) -> DataFrame:

@@ -21,7 +21,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def key_set(keys: DataFrame, key_col: str = "host") -> DataFrame:
+    """Distinct values of ``keys[key_col]``, broadcast when checked to be small."""
+    return bounded_broadcast(keys.select(F.col(key_col).alias("_key")).distinct())
+
+
 def semi_join(df: DataFrame, keys: DataFrame, left_col: str, key_col: str = "host") -> DataFrame:
     """Rows of ``df`` whose ``left_col`` equals a value of ``keys[key_col]`` exactly."""
-    right = keys.select(F.col(key_col).alias(left_col)).distinct()
-    return df.join(bounded_broadcast(right), left_col, "left_semi").select(*df.columns)
+    return semi_join_set(df, key_set(keys, key_col), left_col)
+
+
+def semi_join_set(df: DataFrame, keys: DataFrame, left_col: str) -> DataFrame:
+    """Semi-join against a prepared ``key_set``."""
+    return df.join(keys, df[left_col] == keys["_key"], "left_semi")
