@@ -8,6 +8,7 @@ and shared with every task through a size-checked broadcast join.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +23,7 @@ from quotelink.operators import sentiment as s
 from quotelink.plans import inputs
 from quotelink.plans.graph import two_way_degree
 from quotelink.session import configure, fresh_dir
+from quotelink.streaming import tables
 from quotelink.sources import (
     host_list_from_lines,
     parse_post_lines,
@@ -172,8 +174,10 @@ def chained_corpus_run(spark: SparkSession, dump, output_root: str, k: int = 500
 def posts_ingest_job(spark: SparkSession, dump, output_root: str) -> JobResult:
     """Clean posts to a table partitioned by UTC day, the rest to a quarantine table.
 
-    Both tables are overwritten partition by partition from the same deterministic
-    parse, so rerunning on the same files leaves them unchanged.
+    Each run adds a new version of both tables (and of the bad-line counts) with a
+    version number that grows with time; readers take the latest version. A rerun on
+    the same files parses them the same way, so the tables read back unchanged, and
+    nothing already written is deleted.
     """
     lines = lines_of(spark, dump)
     parsed = parse_post_lines(lines)
@@ -198,12 +202,14 @@ def posts_ingest_job(spark: SparkSession, dump, output_root: str) -> JobResult:
         .otherwise("time")
         .alias("reason"),
     )
-    clean.select(*POST_KEY, "host", "ts", "quotes", "links", utc_day("ts").alias("day")).write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{output_root}/posts")
-    rejected.write.mode("overwrite").parquet(f"{output_root}/quarantine")
-    qa.ingest_stats(lines).coalesce(1).write.mode("overwrite").json(f"{output_root}/stats")
-    table = spark.read.parquet(f"{output_root}/posts")
+    version = time.time_ns()
+    tables.write_version(
+        clean.select(*POST_KEY, "host", "ts", "quotes", "links", utc_day("ts").alias("day")),
+        f"{output_root}/posts", version, partition_by=["day"],
+    )
+    tables.write_version(rejected, f"{output_root}/quarantine", version)
+    tables.write_version(qa.ingest_stats(lines).coalesce(1), f"{output_root}/stats", version)
+    table = tables.latest_version(spark, f"{output_root}/posts")
     return JobResult(output_root, table.select(*POST_KEY, "host", "ts", "quotes", "links"))
 
 

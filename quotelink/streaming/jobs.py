@@ -83,7 +83,7 @@ def record_batch_stats(spark: SparkSession, query: StreamingQuery, output: str)
 
 
 def ingested_posts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/posts").drop("batch_id")
+    return spark.read.parquet(f"{output}/posts").drop("batch_id", "attempt")
 
 
 # Degrees and first-seen pairs

@@ -1,31 +1,55 @@
-"""Output tables written by micro-batches.
+"""Output tables written by micro-batches, and versioned tables written by jobs.
 
-A changelog table keeps each micro-batch's changed rows in its own partition
-``batch_id=N``; a replayed batch overwrites its own partition, so writes are
-idempotent. The current table is, per key, the row of the latest batch.
+Nothing here deletes or overwrites. A changelog table keeps each micro-batch's
+changed rows under ``batch_id=N``, in an attempt folder of its own. Spark replays
+a micro-batch with the same input and restored state, so a replay whose batch
+already committed writes nothing, and an attempt that never committed is ignored
+by readers. The current table is, per key, the row of the latest batch.
 
-A merged table is rewritten copy-on-write: version N is version N-1 without the
-changed keys, plus the changed rows. Replaying batch N rebuilds version N from
-version N-1, so re-applying a batch changes nothing.
+A versioned table is rewritten whole as a new version ``v=N``: a merged table's
+version N is version N-1 without the changed keys plus the changed rows, so
+re-applying batch N yields the same table. Readers take the latest version.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when some attempt below ``folder`` finished writing (has ``_SUCCESS``)."""
+    try:
+        spark.read.text(f"{folder}/*/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def _attempt() -> str:
+    return f"attempt={time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
 def write_changes(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's changed rows as partition ``batch_id``."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    """Write one micro-batch's changed rows under ``batch_id``, once."""
+    folder = f"{path}/batch_id={batch_id}"
+    if committed(df.sparkSession, folder):
+        return
+    df.write.mode("errorifexists").parquet(f"{folder}/{_attempt()}")
+
+
+def _log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("attempt")
 
 
 def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Per key, the row written by the latest batch (an aggregate, not a window)."""
-    log = spark.read.parquet(path)
+    log = _log(spark, path)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -33,13 +57,13 @@ def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 
 def current_groups(spark: SparkSession, path: str, group: list[str]) -> DataFrame:
     """Rows of each group's latest batch, for outputs that replace a whole group."""
-    log = spark.read.parquet(path)
+    log = _log(spark, path)
     last = log.groupBy(*group).agg(F.max("batch_id").alias("batch_id"))
     return log.join(last, [*group, "batch_id"], "left_semi").drop("batch_id")
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of a merged table, from its file listing (no data is read)."""
+    """Committed versions of a versioned table, from its file listing (no data is read)."""
     try:
         files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
@@ -48,20 +72,38 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
+def _read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{path}/v={version}").drop("attempt")
+
+
+def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as version ``version`` of the table at ``path``, unless it exists."""
+    folder = f"{path}/v={version}"
+    if committed(df.sparkSession, folder):
+        return
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{folder}/{_attempt()}")
+
+
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[str], batch_id: int) -> None:
     """Upsert ``changes`` by ``keys`` into the merged table at ``path`` as version ``batch_id``."""
     earlier = [v for v in _versions(spark, path) if v < batch_id]
     if earlier:
-        previous = spark.read.parquet(f"{path}/v={earlier[-1]}")
+        previous = _read_version(spark, path, earlier[-1])
         merged = previous.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
     else:
         merged = changes
-    merged.write.mode("overwrite").parquet(f"{path}/v={batch_id}")
+    write_version(merged, path, batch_id)
 
 
-def merged_table(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete version of a merged table."""
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The latest committed version of a versioned table."""
     versions = _versions(spark, path)
     if not versions:
-        raise FileNotFoundError(f"no complete version under {path}")
-    return spark.read.parquet(f"{path}/v={versions[-1]}")
+        raise FileNotFoundError(f"no committed version under {path}")
+    return _read_version(spark, path, versions[-1])
+
+
+merged_table = latest_version

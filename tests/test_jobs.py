@@ -6,6 +6,7 @@ import pytest
 
 from quotelink.operators.quality import ingest_stats
 from quotelink.plans import inputs, jobs
+from quotelink.streaming.tables import latest_version
 from tests.conftest import data_root
 
 
@@ -28,16 +29,16 @@ def test_ingest_rerun_leaves_tables_unchanged(spark, scratch, sf001):
     lines = inputs.dump_lines(spark, sf001)
     root = f"{scratch}/ingest"
     jobs.posts_ingest_job(spark, lines, root)
-    first = (
-        sorted(map(tuple, spark.read.parquet(f"{root}/posts").collect())),
-        sorted(map(tuple, spark.read.parquet(f"{root}/quarantine").collect())),
-    )
+    def tables_now():
+        return (
+            sorted(map(tuple, latest_version(spark, f"{root}/posts").collect())),
+            sorted(map(tuple, latest_version(spark, f"{root}/quarantine").collect())),
+        )
+
+    first = tables_now()
     jobs.posts_ingest_job(spark, lines, root)
-    second = (
-        sorted(map(tuple, spark.read.parquet(f"{root}/posts").collect())),
-        sorted(map(tuple, spark.read.parquet(f"{root}/quarantine").collect())),
-    )
+    second = tables_now()
     assert first == second
     assert len(first[0]) > 0 and len(first[1]) > 0
-    reasons = {r.reason for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    reasons = {r.reason for r in latest_version(spark, f"{root}/quarantine").collect()}
     assert reasons <= {"host", "time", "both"}

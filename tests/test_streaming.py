@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelink.streaming import jobs
 from quotelink.streaming.feed import POST_SCHEMA, post_feed
-from quotelink.streaming.tables import merge_into, merged_table
+from quotelink.streaming.tables import merge_into, merged_table, write_changes
 
 UTC = dt.timezone.utc
 
@@ -82,6 +82,14 @@ def test_sessions_merge_when_a_late_post_bridges_them(spark, scratch):
     assert got == [("a.example", 0, 3000, 3)]
 
 
+def test_a_replayed_batch_writes_nothing_twice(spark, scratch):
+    path = f"{scratch}/log"
+    rows_ = spark.createDataFrame([("k", 1)], "key string, v int")
+    write_changes(rows_, 0, path)
+    write_changes(rows_, 0, path)
+    assert spark.read.parquet(path).count() == 1
+
+
 def test_reapplying_a_merge_batch_changes_nothing(spark, scratch):
     path = f"{scratch}/table"
     first = spark.createDataFrame([("u1", 1), ("u2", 2)], "url string, v int")
