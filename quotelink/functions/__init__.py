@@ -2,7 +2,7 @@
 
 from quotelink.functions.hosts import url_host, trim_ctl
 from quotelink.functions.times import epoch_seconds, utc_day
-from quotelink.functions.text import quote_key, lexicon_tokens, word_tokens
+from quotelink.functions.text import clean_token, lexicon_tokens, quote_key, raw_tokens, word_tokens
 
 __all__ = [
     "url_host",
@@ -11,5 +11,7 @@ __all__ = [
     "utc_day",
     "quote_key",
     "lexicon_tokens",
+    "raw_tokens",
+    "clean_token",
     "word_tokens",
 ]

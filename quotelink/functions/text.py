@@ -21,15 +21,25 @@ def quote_key(quote: Column | str) -> Column:
     return F.nullif(F.btrim(spaced, F.lit(" ")), F.lit(""))
 
 
-def lexicon_tokens(text: Column | str) -> Column:
-    """Tokens the word lists match: split on U+0020 only, each trimmed of U+0000..U+0020.
+def raw_tokens(text: Column | str) -> Column:
+    """Pieces of a text split on U+0020 only; NULL text gives one empty piece."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.split(F.coalesce(col, F.lit("")), " ")
+
+
+def clean_token(token: Column | str) -> Column:
+    """A piece trimmed of U+0000..U+0020 at both ends: the token the word lists match.
 
-    Tabs inside a token stay. Punctuation and case are kept, and empty tokens remain
-    (they match no word). NULL text gives an empty array.
+    Tabs inside a token stay; punctuation and case are kept. Applied after
+    ``explode(raw_tokens(...))`` it stays inside whole-stage code generation.
     """
-    col = F.col(text) if isinstance(text, str) else text
-    parts = F.split(F.coalesce(col, F.lit("")), " ")
-    return F.transform(parts, lambda t: F.regexp_replace(t, CTL_EDGES, ""))
+    col = F.col(token) if isinstance(token, str) else token
+    return F.regexp_replace(col, CTL_EDGES, "")
+
+
+def lexicon_tokens(text: Column | str) -> Column:
+    """All tokens of a text as an array (for per-row use; prefer explode + clean_token)."""
+    return F.transform(raw_tokens(text), clean_token)
 
 
 def word_tokens(text: Column | str) -> Column:

@@ -167,24 +167,35 @@ def reciprocal_host_pairs(links: DataFrame) -> DataFrame:
 
 
 def host_link_profile(posts: DataFrame) -> DataFrame:
-    """Per posting host: posts, links, usable links, self-links and external links."""
+    """Per posting host: posts, links, usable links, self-links and external links.
+
+    Links are exploded and resolved as columns (inside code generation), then
+    counted per host with partial aggregation; post counts come from their own
+    aggregate and the two per-host tables are joined.
+    """
     hosted = posts.where(F.col("host").isNotNull())
-    per_post = hosted.select(
-        "host",
-        F.transform(F.coalesce("links", F.array()), lambda u: url_host(u)).alias("targets"),
-        F.size(F.filter(F.coalesce("links", F.array()), lambda u: u.isNotNull())).alias("n_links"),
-    ).select(
+    post_counts = hosted.groupBy("host").agg(F.count("*").alias("posts"))
+    targets = (
+        hosted.select("host", F.explode("links").alias("link"))
+        .where(F.col("link").isNotNull())
+        .select("host", url_host("link").alias("target"))
+    )
+    link_counts = targets.groupBy("host").agg(
+        F.count("*").alias("links"),
+        F.count("target").alias("valid_links"),
+        F.count_if(F.col("target") == F.col("host")).alias("self_links"),
+    )
+    joined = post_counts.join(link_counts, "host", "left")
+    valid = F.coalesce("valid_links", F.lit(0))
+    selfs = F.coalesce("self_links", F.lit(0))
+    return joined.select(
         "host",
-        "n_links",
-        F.size(F.filter("targets", lambda h: h.isNotNull())).alias("n_valid"),
-        F.size(F.filter("targets", lambda h: h == F.col("host"))).alias("n_self"),
+        "posts",
+        F.coalesce("links", F.lit(0)).cast("bigint").alias("links"),
+        valid.cast("bigint").alias("valid_links"),
+        selfs.cast("bigint").alias("self_links"),
+        (valid - selfs).cast("bigint").alias("external_links"),
     )
-    return per_post.groupBy("host").agg(
-        F.count("*").alias("posts"),
-        F.sum("n_links").cast("bigint").alias("links"),
-        F.sum("n_valid").cast("bigint").alias("valid_links"),
-        F.sum("n_self").cast("bigint").alias("self_links"),
-    ).withColumn("external_links", F.col("valid_links") - F.col("self_links"))
 
 
 def daily_new_edges(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelink.functions import quote_key, url_host, utc_day, word_tokens
+from quotelink.functions import quote_key, utc_day, word_tokens
+from quotelink.operators.graph import extract_links
 from quotelink.operators.joins import semi_join
 
 
@@ -223,17 +224,21 @@ def near_duplicate_quotes(keys: DataFrame, threshold: float = 0.8, min_words: in
 
 
 def host_daily_activity(posts: DataFrame) -> DataFrame:
-    """Per host and UTC day: posts, non-empty quotes and usable links."""
-    kept = posts.where(F.col("host").isNotNull() & F.col("ts").isNotNull()).select(
-        "host",
-        utc_day("ts").alias("day"),
-        F.size(non_empty_quotes()).alias("nq"),
-        F.size(
-            F.filter(F.coalesce("links", F.array()), lambda u: url_host(u).isNotNull())
-        ).alias("nl"),
+    """Per host and UTC day: posts, non-empty quotes and usable links.
+
+    Usable links are counted from the posts' links (from ``extract_links``), which
+    are resolved as exploded columns rather than inside array lambdas.
+    """
+    kept = posts.where(F.col("host").isNotNull() & F.col("ts").isNotNull()).withColumn(
+        "day", utc_day("ts")
     )
-    return kept.groupBy("host", "day").agg(
+    per_post = kept.groupBy("host", "day").agg(
         F.count("*").alias("posts"),
-        F.sum("nq").cast("bigint").alias("quotes"),
-        F.sum("nl").cast("bigint").alias("links"),
+        F.sum(F.size(non_empty_quotes())).cast("bigint").alias("quotes"),
+    )
+    links = extract_links(kept).groupBy(F.col("src").alias("host"), utc_day("ts").alias("day")).agg(
+        F.count("*").alias("links")
+    )
+    return per_post.join(links, ["host", "day"], "left").select(
+        "host", "day", "posts", "quotes", F.coalesce("links", F.lit(0)).cast("bigint").alias("links")
     )

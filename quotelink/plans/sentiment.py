@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelink.functions import lexicon_tokens, utc_day
+from quotelink.functions import clean_token, raw_tokens, utc_day
 from quotelink.operators import quotes as q
 from quotelink.operators import sentiment as s
 from quotelink.operators.graph import restrict_posts
@@ -89,8 +89,8 @@ def word_polarity_from_labels(spark: SparkSession, data_dir: str, min_count: int
     )
     tokens = rows.select(
         (F.col("label") >= 3).alias("positive"),
-        F.explode(lexicon_tokens("text")).alias("token"),
-    ).select("positive", F.lower("token").alias("word")).where(F.col("word") != "")
+        F.explode(raw_tokens("text")).alias("piece"),
+    ).select("positive", F.lower(clean_token("piece")).alias("word")).where(F.col("word") != "")
     counts = tokens.groupBy("word").agg(
         F.count_if("positive").alias("pos_count"),
         F.count_if(~F.col("positive")).alias("neg_count"),
