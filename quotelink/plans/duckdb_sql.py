@@ -492,9 +492,11 @@ FROM a GROUP BY 1"""
 STREAMING_QUOTE_COUNTS_SQL = with_(POSTS, KEYS) + f"""
 SELECT quote, {day('ts')} AS day, count(*)::BIGINT AS posts FROM keys WHERE ts IS NOT NULL GROUP BY 1, 2"""
 HOST_POSTING_SESSIONS_SQL = with_(POSTS) + """
-, ordered AS (SELECT host, ts, CASE WHEN ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) <= 1800 THEN 0 ELSE 1 END AS new_session
+, ordered AS (SELECT host, ts, post_id,
+                     CASE WHEN ts - lag(ts) OVER (PARTITION BY host ORDER BY ts, post_id) <= 1800 THEN 0 ELSE 1 END AS new_session
               FROM posts WHERE host IS NOT NULL AND ts IS NOT NULL)
-, numbered AS (SELECT host, ts, sum(new_session) OVER (PARTITION BY host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS s FROM ordered)
+, numbered AS (SELECT host, ts, sum(new_session) OVER (PARTITION BY host ORDER BY ts, post_id ROWS UNBOUNDED PRECEDING) AS s
+               FROM ordered)
 SELECT host, min(ts)::BIGINT AS start_ts, max(ts)::BIGINT AS end_ts, count(*)::BIGINT AS posts FROM numbered GROUP BY host, s"""
 TRENDING_HOSTS_SQL = with_(POSTS) + """
 , hourly AS (SELECT host, floor(ts / 3600)::BIGINT * 3600 AS start, count(*)::BIGINT AS posts
