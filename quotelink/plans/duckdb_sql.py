@@ -506,8 +506,8 @@ TRENDING_HOSTS_SQL = with_(POSTS) + """
 SELECT host, to_timestamp(start) AS window_start, posts, baseline FROM based WHERE posts >= 10 AND posts >= 3 * baseline"""
 POSTS_UPSERT_BY_URL_SQL = f"""
 WITH p AS (SELECT {trim_ctl('url')} AS url, post_id, crawl_ts, quotes FROM (SELECT DISTINCT ON (post_id) * FROM web_posts))
-SELECT url, arg_max(post_id, (crawl_ts, post_id)) AS post_id, max(crawl_ts) AS crawl_ts,
-       arg_max(quotes, (crawl_ts, post_id)) AS quotes, count(*)::BIGINT AS versions
+SELECT url, arg_max_null(post_id, (crawl_ts, post_id)) AS post_id, max(crawl_ts) AS crawl_ts,
+       arg_max_null(quotes, (crawl_ts, post_id)) AS quotes, count(*)::BIGINT AS versions
 FROM p WHERE url IS NOT NULL AND url <> '' GROUP BY url"""
 WEB_POSTS_STREAM_INGEST_SQL = with_(POSTS) + "SELECT post_id, url, host, ts, crawl_ts FROM posts"
 
