@@ -28,12 +28,12 @@ def undirected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restrict_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = inputs.posts(spark, data_dir).select("post_id", "host")
-    return g.restrict_posts(posts, inputs.allow_list(spark, data_dir))
+    return inputs.listed_posts(spark, data_dir).select("post_id", "host")
 
 
 def restrict_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.restrict_links(inputs.links(spark, data_dir), inputs.allow_list(spark, data_dir))
+    listed = g.extract_links(inputs.listed_posts(spark, data_dir))
+    return g.restrict_links(listed, inputs.allow_list(spark, data_dir))
 
 
 def host_degree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,9 @@ def top_hosts(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
 
 
 def edge_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.edge_first_seen(inputs.links(spark, data_dir), inputs.allow_list(spark, data_dir))
+    """Links are extracted only from listed hosts' posts, then both ends are checked."""
+    listed = g.extract_links(inputs.listed_posts(spark, data_dir))
+    return g.edge_first_seen(listed, inputs.allow_list(spark, data_dir))
 
 
 def daily_new_edges(spark: SparkSession, data_dir: str) -> DataFrame:

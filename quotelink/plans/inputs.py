@@ -27,6 +27,11 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved_posts(raw_posts(spark, data_dir))
 
 
+def listed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct posts whose host is on the allow-list (filtered before deduplication)."""
+    return resolved_posts(raw_posts(spark, data_dir), hosts=allow_list(spark, data_dir))
+
+
 def links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link occurrences ``(post_id, pos, src, dst, ts)`` of the distinct posts."""
     return extract_links(posts(spark, data_dir))

@@ -107,8 +107,9 @@ def node_degree_job(spark: SparkSession, dump, output: str) -> JobResult:
 def edge_timestamps_job(spark: SparkSession, dump, host_list, output: str) -> JobResult:
     """First time each pair of listed hosts was linked, as ``a,b<TAB>seconds``."""
     lines, observation = observed_lines(lines_of(spark, dump), "PTL")
-    links = dump_links(resolve_dump_posts(parse_post_lines(lines)))
-    edges = g.edge_first_seen(links, hosts_of(spark, host_list))
+    hosts = hosts_of(spark, host_list)
+    posts = g.restrict_posts(resolve_dump_posts(parse_post_lines(lines)), hosts)
+    edges = g.edge_first_seen(dump_links(posts), hosts)
     sinks.write_results(edges, output, "edge")
     write_stats(spark, observation, output)
     return JobResult(output, sinks.parse_edge_lines(sinks.read_lines(spark, output)))

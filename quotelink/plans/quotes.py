@@ -14,7 +14,8 @@ def post_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quotes_by_host_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.quotes_by_host_time(post_quotes(spark, data_dir), inputs.allow_list(spark, data_dir))
+    listed = q.post_quotes(inputs.listed_posts(spark, data_dir))
+    return q.quotes_by_host_time(listed, inputs.allow_list(spark, data_dir))
 
 
 def order_results(spark: SparkSession, data_dir: str) -> DataFrame:

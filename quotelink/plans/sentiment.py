@@ -25,7 +25,7 @@ def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_time_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled sentiment per listed host and second, over the groups of the quote timeline."""
     return s.host_time_sentiment(
-        inputs.posts(spark, data_dir), inputs.allow_list(spark, data_dir), inputs.lexicon(spark, data_dir)
+        inputs.listed_posts(spark, data_dir), inputs.allow_list(spark, data_dir), inputs.lexicon(spark, data_dir)
     )
 
 
@@ -45,7 +45,7 @@ def quote_sentiment(spark: SparkSession, data_dir: str, min_posts: int = 3) -> D
 
 
 def host_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = inputs.posts(spark, data_dir).where(F.col("ts").isNotNull())
+    posts = inputs.listed_posts(spark, data_dir).where(F.col("ts").isNotNull())
     listed = restrict_posts(posts, inputs.allow_list(spark, data_dir)).withColumn(
         "day", utc_day("ts")
     )

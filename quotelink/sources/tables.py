@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelink.functions import epoch_seconds, url_host
+from quotelink.operators.joins import semi_join
 
 POST_COLUMNS = ["post_id", "url", "time", "quotes", "links", "crawl_ts"]
 
@@ -23,13 +24,23 @@ def unique_posts(web_posts: DataFrame) -> DataFrame:
     return web_posts.dropDuplicates(["post_id"])
 
 
-def resolved_posts(web_posts: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Distinct posts with ``host`` (from url) and ``ts`` (epoch seconds from time)."""
-    return unique_posts(web_posts).select(
-        "post_id",
-        url_host("url").alias("host"),
-        epoch_seconds("time", tz).alias("ts"),
-        "quotes",
-        "links",
-        "crawl_ts",
+def resolved_posts(web_posts: DataFrame, tz: str = "UTC", hosts: DataFrame | None = None) -> DataFrame:
+    """Distinct posts with ``host`` (from url) and ``ts`` (epoch seconds from time).
+
+    With ``hosts`` (an allow-list), only posts whose host is listed are kept, and
+    they are kept *before* deduplication: copies share their host, so the result is
+    the same, but only listed posts are shuffled and only their links parsed later.
+    """
+    if hosts is None:
+        return unique_posts(web_posts).select(
+            "post_id",
+            url_host("url").alias("host"),
+            epoch_seconds("time", tz).alias("ts"),
+            "quotes",
+            "links",
+            "crawl_ts",
+        )
+    listed = semi_join(web_posts.withColumn("host", url_host("url")), hosts, "host")
+    return unique_posts(listed).select(
+        "post_id", "host", epoch_seconds("time", tz).alias("ts"), "quotes", "links", "crawl_ts"
     )
