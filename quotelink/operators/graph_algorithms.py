@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from quotelink.operators.joins import BROADCAST_MAX_ROWS
 from quotelink.session import ensure_checkpoint_dir
 
 
@@ -57,6 +58,14 @@ def host_pairs(links: DataFrame) -> DataFrame:
     return _cut(links.select("src", "dst").distinct())
 
 
+def state_side(nodes: DataFrame):
+    """How to join per-host state in every round: broadcast when the host count,
+    checked once, is within the broadcast bound; otherwise a shuffle join. The
+    state has one row per host, so it stays small while the edges grow."""
+    small = nodes.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    return F.broadcast if small else (lambda df: df)
+
+
 def _changed_rows() -> Column:
     return F.count_if("changed").alias("changed")
 
@@ -101,10 +110,11 @@ def pagerank(
         .withColumn("r", F.col("t"))
     )
     dangling_mass = state.agg(F.sum(F.when(F.col("dangling"), F.col("r")))).first()[0] or 0.0
+    side = state_side(nodes)
     rounds = Rounds()
     for _ in range(max_iter):
         inflow = (
-            weighted.join(state.select(F.col("host").alias("src"), "r"), "src")
+            weighted.join(side(state.select(F.col("host").alias("src"), "r")), "src")
             .groupBy(F.col("dst").alias("host"))
             .agg(F.sum(F.col("r") * F.col("w")).alias("inflow"))
         )
@@ -145,12 +155,13 @@ def hits(links: DataFrame, tol: float = 1e-12, max_iter: int = 1000) -> DataFram
             "host", F.lit(1.0).alias("hub"), F.lit(0.0).alias("auth"), F.lit(float("inf")).alias("change")
         )
     )
+    side = state_side(nodes)
     rounds = Rounds()
     for _ in range(max_iter):
-        auth = edges.join(state.select(F.col("host").alias("src"), "hub"), "src").groupBy(
+        auth = edges.join(side(state.select(F.col("host").alias("src"), "hub")), "src").groupBy(
             F.col("dst").alias("host")
         ).agg(F.sum("hub").alias("a"))
-        hub = edges.join(auth.select(F.col("host").alias("dst"), "a"), "dst").groupBy(
+        hub = edges.join(side(auth.select(F.col("host").alias("dst"), "a")), "dst").groupBy(
             F.col("src").alias("host")
         ).agg(F.sum("a").alias("h"))
         raw = state.join(auth, "host", "left").join(hub, "host", "left").select(
@@ -192,9 +203,10 @@ def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
     pairs = host_pairs(links)
     edges = _cut(undirected_simple_edges(pairs))
     labels = _cut(graph_nodes(pairs).select("host", F.col("host").alias("component")))
+    side = state_side(labels)
     rounds = Rounds()
     for _ in range(max_iter):
-        seen = edges.join(labels.select(F.col("host").alias("src"), "component"), "src").groupBy(
+        seen = edges.join(side(labels.select(F.col("host").alias("src"), "component")), "src").groupBy(
             F.col("dst").alias("host")
         ).agg(F.min("component").alias("nb"))
         new = labels.join(seen, "host", "left").select(
@@ -245,13 +257,14 @@ def core_numbers(links: DataFrame, max_iter: int = 10_000) -> DataFrame:
     """
     edges = _cut(undirected_simple_edges(host_pairs(links)))
     est = _cut(edges.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("core")))
+    side = state_side(est)
     rounds = Rounds()
     by_value = Window.partitionBy("host").orderBy(F.desc("core")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     for _ in range(max_iter):
         counts = (
-            edges.join(est.select(F.col("host").alias("src"), "core"), "src")
+            edges.join(side(est.select(F.col("host").alias("src"), "core")), "src")
             .groupBy(F.col("dst").alias("host"), "core")
             .agg(F.count("*").alias("c"))
         )
@@ -281,10 +294,11 @@ def label_propagation(links: DataFrame, max_iter: int = 20) -> DataFrame:
     pairs = host_pairs(links)
     edges = _cut(undirected_simple_edges(pairs))
     labels = _cut(graph_nodes(pairs).select("host", F.col("host").alias("community")))
+    side = state_side(labels)
     rounds = Rounds()
     for _ in range(max_iter):
         votes = (
-            edges.join(labels.select(F.col("host").alias("src"), "community"), "src")
+            edges.join(side(labels.select(F.col("host").alias("src"), "community")), "src")
             .groupBy(F.col("dst").alias("host"), "community")
             .agg(F.count("*").alias("c"))
         )
