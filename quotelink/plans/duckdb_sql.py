@@ -536,3 +536,24 @@ HOST_COMPONENTS_SQL = with_(POSTS, LINKS, SIMPLE_EDGES) + """
         SELECT u.dst, cc.label FROM cc JOIN und u ON u.src = cc.host)
     SELECT host, min(label) AS component FROM cc GROUP BY host)
 SELECT host, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FROM labelled"""
+
+# k-core numbers: start from degrees; a host whose neighbours' h-index falls below
+# its value takes the h-index, and only neighbours of changed hosts are revisited.
+HOST_CORE_NUMBER_SQL = with_(POSTS, LINKS) + """
+, u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM links WHERE src <> dst)
+, adj AS (SELECT a AS x, b AS y FROM u UNION ALL SELECT b, a FROM u)
+, cores AS (
+    WITH RECURSIVE core(host, k) USING KEY (host) AS (
+        SELECT x, count(*) FROM adj GROUP BY x
+        UNION
+        SELECT hv.v, hv.h FROM (
+            SELECT v, max(least(k, rn)) AS h FROM (
+                SELECT a.x AS v, c.k, row_number() OVER (PARTITION BY a.x ORDER BY c.k DESC) AS rn
+                FROM (SELECT DISTINCT a2.x FROM core ch JOIN adj a2 ON a2.y = ch.host) aff
+                JOIN adj a ON a.x = aff.x
+                JOIN recurring.core c ON c.host = a.y)
+            GROUP BY v) hv
+        JOIN recurring.core cur ON cur.host = hv.v
+        WHERE hv.h < cur.k)
+    SELECT * FROM core)
+SELECT host, k::BIGINT AS core FROM cores"""

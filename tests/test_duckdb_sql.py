@@ -31,6 +31,7 @@ CASES = {
     "host_triangles": (network.host_triangles, ref.HOST_TRIANGLES_SQL),
     "hops_from_hub": (network.hops_from_hub, ref.HOPS_FROM_HUB_SQL),
     "host_components": (network.host_components, ref.HOST_COMPONENTS_SQL),
+    "host_core_number": (network.host_core_number, ref.HOST_CORE_NUMBER_SQL),
     "post_quotes": (quotes.post_quotes, ref.POST_QUOTES_SQL),
     "quotes_by_host_time": (quotes.quotes_by_host_time, ref.QUOTES_BY_HOST_TIME_SQL),
     "order_results": (quotes.order_results, ref.ORDER_RESULTS_SQL),
@@ -67,7 +68,7 @@ def test_matches_duckdb(spark, sf001, name):
     assert_same(plan(spark, sf001), duckdb_result(sf001, sql))
 
 
-@pytest.mark.parametrize("name", ["two_way_degree", "edge_first_seen", "quotes_by_host_time", "host_link_profile",
+@pytest.mark.parametrize("name", ["host_core_number", "two_way_degree", "edge_first_seen", "quotes_by_host_time", "host_link_profile",
                                   "recrawl_changes", "host_list_audit", "lexicon_audit", "lexicon_sentiment",
                                   "invalid_posts", "quote_frequency"])
 def test_matches_duckdb_on_odd_rows(spark, name):
