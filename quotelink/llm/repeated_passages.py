@@ -39,7 +39,7 @@ PIECE = 16
 ANCHOR_BITS = 48
 # Documents that share an anchor, from which on its strings are dealt out one by one.
 COMMON = 2000
-BLOCKS_PER_PART = 16
+BLOCKS_PER_PART = 6
 SUFFIXES_AT_ONCE = 1_500_000
 BYTE_HASH = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -188,7 +188,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
                 bucket = np.zeros(len(number), np.uint32)
                 bucket[which] = (spread[rows] >> np.uint64(40)).astype(np.uint32)
                 lengths = np.array([len(c) for c in number])
-                body = pack(np.frombuffer(b"".join(number), np.uint8), lengths, bucket, which.astype(np.uint32), start[rows].astype(np.uint32), doc[rows])
+                body = pack(np.frombuffer(b"".join(number), np.uint8), lengths, bucket, which.astype(np.uint32), np.diff(start[rows], prepend=0).astype(np.int32), np.diff(doc[rows], prepend=0))
                 yield pa.RecordBatch.from_pylist([{"part": p, "block": row["block"], "body": body}], pa.schema([("part", pa.int32()), ("block", pa.int64()), ("body", pa.binary())]))
 
     def later_copies(group: pa.Table) -> pa.Table:
@@ -204,8 +204,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
                 if at == len(buckets):
                     buckets.append(int(bucket[i]))
             which.append(names[own])
-            docs_.append(doc)
-            starts.append(start)
+            docs_.append(np.cumsum(doc))
+            starts.append(np.cumsum(start.astype(np.int64)))
             sender.append(np.full(len(own), k))
         which, docs_, starts, sender = (np.concatenate(x) for x in (which, docs_, starts, sender))
         contents, bucket = list(number), np.array(buckets)
@@ -224,7 +224,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
         for rows in np.split(np.arange(len(which)), np.flatnonzero(np.diff(upto // 2_000_000)) + 1):
             n = strings[which[rows]]
             late = keeper[ranges(place[which[rows]], n)] < np.repeat(docs_[rows], n)
-            at, of = ranges(starts[rows].astype(np.int64), n)[late], np.repeat(sender[rows], n)[late]
+            at, of = ranges(starts[rows], n)[late], np.repeat(sender[rows], n)[late]
             cut = np.flatnonzero(np.append(True, (at[1:] != at[:-1] + 1) | (of[1:] != of[:-1]))[: len(at)])
             runs = np.column_stack([at[cut], np.diff(np.append(cut, len(at)))]).astype(np.uint32)
             for k in np.unique(of[cut]).tolist():
