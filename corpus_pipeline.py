@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelink.llm import quality_grades, sentencepiece_bpe, source_mixing
+from quotelink.llm import near_duplicates, quality_grades, repeated_passages, sentencepiece_bpe, source_mixing
 from quotelink.llm.store import saved
 from quotelink.sources.tables import load_table
 
@@ -23,6 +23,19 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return quality_grades.grade_texts(docs, model).where("acceptable >= 0.5").select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near-duplicates."""
+    groups = near_duplicates.group_near_duplicates(docs).where("doc_id = component_id")
+    return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages that an earlier document has; every document stays, if need be with an empty text."""
+    kept = repeated_passages.remove_repeats(docs, as_text=True).select("doc_id", F.col("kept").alias("_kept"))
+    new = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast(docs.schema["n_chars"].dataType)}
+    return docs.drop("text").join(kept, "doc_id").select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+
+
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents by source weight; one that the mix takes twice has two rows."""
     mixed = source_mixing.mix_sources(docs, source_mixing.MIX_WEIGHTS).where("copies > 0")
@@ -37,6 +50,8 @@ def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 STAGES = [
     ("quality classifier", drop_poor_text),
+    ("MinHash near-dedup", drop_near_duplicates),
+    ("suffix-array dedup", cut_repeated_passages),
     ("mixing sources to target weights", mix_by_source),
     ("SentencePiece encoding and decoding", encode_text),
 ]
