@@ -11,13 +11,19 @@ from quotelink.functions.hosts import CTL_EDGES
 QUOTE_SPACE = r"[\x00-\x20\p{Z}]+"
 
 
+def simple_lower(text: Column) -> Column:
+    """Lower case character by character: ``lower`` alone gives a final sigma its own
+    form and turns a dotted capital I into two characters."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
+
 def quote_key(quote: Column | str) -> Column:
     """Normal form of a quote: lower case, runs of white space as one space, trimmed.
 
     Case and spacing do not matter; punctuation and accents do. Empty keys are NULL.
     """
     col = F.col(quote) if isinstance(quote, str) else quote
-    spaced = F.regexp_replace(F.lower(col), QUOTE_SPACE, " ")
+    spaced = F.regexp_replace(simple_lower(col), QUOTE_SPACE, " ")
     return F.nullif(F.btrim(spaced, F.lit(" ")), F.lit(""))
 
 

@@ -1,7 +1,7 @@
 """Sentence sentiment classifier learned from the labelled sentences.
 
-A Spark ML pipeline: lower-cased word tokens, binary word-presence vectors (words
-in at least two training sentences), and a multinomial logistic regression over
+A Spark ML pipeline: lower-cased word tokens, binary word-presence vectors (hashed,
+so that no vocabulary is gathered or cut short), and a multinomial logistic regression over
 the five classes 0..4. Training and scoring are distributed; the fitted pipeline
 is saved so later runs score without retraining.
 """
@@ -10,19 +10,21 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Word separators for the classifier's tokens (white space and sentence punctuation).
 TOKEN_SEPARATORS = r"[\s,.;:!?]+"
 
+HASHED_WORDS = 1 << 18
+
 
 def sentence_pipeline(reg_param: float = 0.1) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_SEPARATORS, toLowercase=True),
-            CountVectorizer(inputCol="words", outputCol="features", minDF=2, binary=True),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
             LogisticRegression(
                 featuresCol="features", labelCol="label_d", maxIter=200, regParam=reg_param, family="multinomial"
             ),

@@ -9,6 +9,8 @@ and only scalar convergence statistics reach the Spark driver.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,10 @@ def state_side(nodes: DataFrame):
     return F.broadcast if small else (lambda df: df)
 
 
+class NotSettled(RuntimeError):
+    """An iteration reached its limit of rounds; no unfinished result is returned."""
+
+
 def _changed_rows() -> Column:
     return F.count_if("changed").alias("changed")
 
@@ -75,14 +81,15 @@ def pagerank(
     damping: float = 0.85,
     personal: DataFrame | None = None,
     tol: float = 1e-9,
-    max_iter: int = 300,
+    max_iter: int = 1000,
 ) -> DataFrame:
     """PageRank over the host graph; ``personal`` (column ``host``) makes it personalised.
 
     r(v) = (1 - d) t(v) + d (sum over u -> v of r(u) / outdeg(u) + t(v) D), where D is
     the rank held by hosts without outgoing edges and t is uniform over all hosts,
     or over the listed hosts when personalised. Iterates until the L1 change is
-    below ``tol``. Returns ``host`` and ``score``.
+    below ``tol`` and below a ten-thousandth of an even share, so that small scores
+    are as sure in a large graph. Returns ``host`` and ``score``.
     """
     pairs = host_pairs(links)
     edges = simple_edges(pairs)
@@ -95,12 +102,14 @@ def pagerank(
         n = nodes.count()
         if n == 0:
             return nodes.select("host", F.lit(0.0).alias("score"))
+        tol = min(tol, 1e-4 / n)
         teleport = nodes.select("host", F.lit(1.0 / n).alias("t"))
     else:
         members = nodes.join(personal.select("host").distinct(), "host", "left_semi")
         m = members.count()
         if m == 0:
             return nodes.select("host", F.lit(0.0).alias("score")).where(F.lit(False))
+        tol = min(tol, 1e-4 / m)
         teleport = nodes.join(members.withColumn("t", F.lit(1.0 / m)), "host", "left").select(
             "host", F.coalesce("t", F.lit(0.0)).alias("t")
         )
@@ -137,11 +146,13 @@ def pagerank(
         dangling_mass = result["dm"] or 0.0
         if result["delta"] < tol:
             break
+    else:
+        raise NotSettled(f"PageRank still changed after {max_iter} rounds")
     scores = state.select("host", F.col("r").alias("score"))
     return scores if personal is None else scores.where(F.col("score") > 0)
 
 
-def hits(links: DataFrame, tol: float = 1e-12, max_iter: int = 1000) -> DataFrame:
+def hits(links: DataFrame, tol: float = 1e-12, max_iter: int = 10_000) -> DataFrame:
     """Hub and authority scores, each scaled to sum 1, from hub = 1 everywhere.
 
     Iterates until no value changes by more than ``tol``. Hosts with no outgoing
@@ -191,28 +202,32 @@ def hits(links: DataFrame, tol: float = 1e-12, max_iter: int = 1000) -> DataFram
         )
         if seen["previous_change"] is not None and seen["previous_change"] <= tol:
             break
+    else:
+        raise NotSettled(f"hub and authority scores still changed after {max_iter} rounds")
     return state.select("host", "hub", F.col("auth").alias("authority"))
 
 
-def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Per host: the smallest host of its undirected component, and the component size.
 
-    Min-label propagation: every round each host takes the smallest label among
-    itself and its neighbours, until no label changes.
+    Every round each host first takes its label's own label, then the smallest one
+    among itself and its neighbours, until no label changes. The first step doubles
+    the distance a label travels, so long chains need few rounds.
     """
     pairs = host_pairs(links)
     edges = _cut(undirected_simple_edges(pairs))
     labels = _cut(graph_nodes(pairs).select("host", F.col("host").alias("component")))
     side = state_side(labels)
     rounds = Rounds()
-    for _ in range(max_iter):
-        seen = edges.join(side(labels.select(F.col("host").alias("src"), "component")), "src").groupBy(
+    while True:
+        parents = labels.select(F.col("host").alias("component"), F.col("component").alias("parent"))
+        ahead = labels.join(side(parents), "component").select("host", "component", "parent")
+        seen = edges.join(side(ahead.select(F.col("host").alias("src"), F.col("parent").alias("component"))), "src").groupBy(
             F.col("dst").alias("host")
         ).agg(F.min("component").alias("nb"))
-        new = labels.join(seen, "host", "left").select(
-            "host",
-            F.least("component", F.coalesce("nb", F.col("component"))).alias("component"),
-            (F.col("nb") < F.col("component")).alias("changed"),
+        least = F.least("parent", "nb")
+        new = ahead.join(seen, "host", "left").select(
+            "host", least.alias("component"), (least < F.col("component")).alias("changed")
         )
         new, seen_changes = rounds.keep(new, _changed_rows())
         changed = seen_changes["changed"]
@@ -223,7 +238,7 @@ def connected_components(links: DataFrame, max_iter: int = 1000) -> DataFrame:
     return labels.join(sizes, "component").select("host", "component", "size")
 
 
-def bfs_hops(links: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame:
+def bfs_hops(links: DataFrame, source: str) -> DataFrame:
     """Fewest directed edges from ``source`` to each reachable host (0 for the source)."""
     pairs = host_pairs(links)
     edges = simple_edges(pairs)
@@ -231,7 +246,7 @@ def bfs_hops(links: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame
     reached = _cut(nodes.where(F.col("host") == source).select("host", F.lit(0).alias("hops")))
     frontier = reached
     rounds = Rounds()
-    for step in range(1, max_iter + 1):
+    for step in itertools.count(1):
         nxt = (
             edges.join(frontier.select(F.col("host").alias("src")), "src")
             .select(F.col("dst").alias("host"))
@@ -247,7 +262,7 @@ def bfs_hops(links: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame
     return reached
 
 
-def core_numbers(links: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def core_numbers(links: DataFrame) -> DataFrame:
     """k-core number of every host with a neighbour, by iterated neighbour h-index.
 
     Starting from the degree, each round replaces a host's value with the h-index
@@ -262,7 +277,7 @@ def core_numbers(links: DataFrame, max_iter: int = 10_000) -> DataFrame:
     by_value = Window.partitionBy("host").orderBy(F.desc("core")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    for _ in range(max_iter):
+    while True:
         counts = (
             edges.join(side(est.select(F.col("host").alias("src"), "core")), "src")
             .groupBy(F.col("dst").alias("host"), "core")
@@ -284,19 +299,21 @@ def core_numbers(links: DataFrame, max_iter: int = 10_000) -> DataFrame:
     return est.select("host", F.col("core").cast("bigint").alias("core"))
 
 
-def label_propagation(links: DataFrame, max_iter: int = 20) -> DataFrame:
-    """Communities by synchronous label propagation on the undirected host graph.
+def label_propagation(links: DataFrame) -> DataFrame:
+    """Communities by label propagation on the undirected host graph.
 
-    Each round a host adopts the label most common among its neighbours (ties to
-    the smallest label), until no label changes or ``max_iter`` rounds. Returns
-    ``host``, ``community`` (a member host's name) and ``size``.
+    A host wants the label most common among its neighbours; of equally common ones
+    the smallest. Each round a different half of the hosts, chosen by hash, takes what
+    it wants: two neighbours that only ever swapped labels would never settle. Ends
+    when every host has the label it wants. Returns ``host``, ``community`` (a member
+    host's name) and ``size``.
     """
     pairs = host_pairs(links)
     edges = _cut(undirected_simple_edges(pairs))
     labels = _cut(graph_nodes(pairs).select("host", F.col("host").alias("community")))
     side = state_side(labels)
     rounds = Rounds()
-    for _ in range(max_iter):
+    for turn in itertools.count():
         votes = (
             edges.join(side(labels.select(F.col("host").alias("src"), "community")), "src")
             .groupBy(F.col("dst").alias("host"), "community")
@@ -305,9 +322,10 @@ def label_propagation(links: DataFrame, max_iter: int = 20) -> DataFrame:
         best = votes.groupBy("host").agg(
             F.min_by("community", F.struct(-F.col("c"), F.col("community"))).alias("best")
         )
+        its_turn = F.xxhash64("host", F.lit(turn)) % 2 == 0
         new = labels.join(best, "host", "left").select(
             "host",
-            F.coalesce("best", "community").alias("community"),
+            F.when(its_turn, F.coalesce("best", "community")).otherwise(F.col("community")).alias("community"),
             (F.coalesce("best", "community") != F.col("community")).alias("changed"),
         )
         new, seen_changes = rounds.keep(new, _changed_rows())

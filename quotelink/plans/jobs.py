@@ -31,9 +31,10 @@ from quotelink.sources import (
     resolved_posts,
     unique_posts,
 )
-from quotelink.streaming import tables
 
 POST_KEY = ("file", "line_no")
+# Files that a run writes for one day at most; a day's posts are spread over them.
+DAY_FILES = 8
 STAT_NAMES = ["total_lines", "bad_url", "bad_misc", "bad_time"]
 
 
@@ -173,45 +174,35 @@ def chained_corpus_run(spark: SparkSession, dump, output_root: str, k: int = 500
 
 
 def posts_ingest_job(spark: SparkSession, dump, output_root: str) -> JobResult:
-    """Clean posts to a table partitioned by UTC day, the rest to a quarantine table.
+    """Add dump files to a table of clean posts and a quarantine of the others.
 
-    Each run adds a new version of both tables (and of the bad-line counts) with a
-    version number that grows with time; readers take the latest version. A rerun on
-    the same files parses them the same way, so the tables read back unchanged, and
-    nothing already written is deleted.
+    A run parses its files once and writes all posts, by UTC day, with the reason for
+    quarantine. It then commits by listing its files. Readers take each file's posts
+    from the last run that lists it (see ``ingested``), so earlier files stay, a
+    repeated file replaces itself, and an unfinished run is not seen.
     """
     lines = lines_of(spark, dump)
-    parsed = parse_post_lines(lines)
-    resolved = parsed.select(
-        *POST_KEY,
-        "url",
-        "time",
-        url_host("url").alias("host"),
-        epoch_seconds("time").alias("ts"),
-        q.non_empty_quotes().alias("quotes"),
-        F.col("links"),
-    )
-    clean = resolved.where(F.col("host").isNotNull() & F.col("ts").isNotNull())
-    rejected = resolved.where(F.col("host").isNull() | F.col("ts").isNull()).select(
-        *POST_KEY,
-        "url",
-        "time",
-        "quotes",
-        "links",
-        F.when(F.col("host").isNull() & F.col("ts").isNull(), "both")
-        .when(F.col("host").isNull(), "host")
-        .otherwise("time")
-        .alias("reason"),
-    )
-    version = time.time_ns()
-    tables.write_version(
-        clean.select(*POST_KEY, "host", "ts", "quotes", "links", utc_day("ts").alias("day")),
-        f"{output_root}/posts", version, partition_by=["day"],
+    no_host, no_time = F.col("host").isNull(), F.col("ts").isNull()
+    posts = parse_post_lines(lines).select(
+        *POST_KEY, "url", "time", url_host("url").alias("host"), epoch_seconds("time").alias("ts"),
+        q.non_empty_quotes().alias("quotes"), "links",
     )
-    tables.write_version(rejected, f"{output_root}/quarantine", version)
-    tables.write_version(qa.ingest_stats(lines).coalesce(1), f"{output_root}/stats", version)
-    table = tables.latest_version(spark, f"{output_root}/posts")
-    return JobResult(output_root, table.select(*POST_KEY, "host", "ts", "quotes", "links"))
+    reason = F.when(no_host & no_time, "both").when(no_host, "host").when(no_time, "time")
+    run = time.time_ns()
+    posts.withColumns({"reason": reason, "day": utc_day("ts")}).repartition("day", F.pmod(F.hash(*POST_KEY), F.lit(DAY_FILES))).write.partitionBy("day").mode(
+        "errorifexists"
+    ).parquet(f"{output_root}/posts/run={run}")
+    qa.ingest_stats(lines).coalesce(1).write.mode("errorifexists").parquet(f"{output_root}/stats/run={run}")
+    lines.select("file").distinct().write.mode("errorifexists").parquet(f"{output_root}/files/run={run}")
+    return JobResult(output_root, ingested(spark, output_root)[0])
+
+
+def ingested(spark: SparkSession, output_root: str) -> tuple[DataFrame, DataFrame]:
+    """The clean posts and the quarantined ones of all committed dump files."""
+    last = spark.read.parquet(f"{output_root}/files").groupBy("file").agg(F.max("run").alias("run"))
+    posts = spark.read.parquet(f"{output_root}/posts").join(last, ["file", "run"], "left_semi")
+    clean = posts.where("reason IS NULL").select(*POST_KEY, "host", "ts", "quotes", "links")
+    return clean, posts.where("reason IS NOT NULL").select(*POST_KEY, "url", "time", "quotes", "links", "reason")
 
 
 def post_sentiment_job(

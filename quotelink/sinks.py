@@ -43,8 +43,8 @@ def write_results(df: DataFrame, path: str, kind: str, order: list[Column] | Non
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a written result folder, as column ``line``."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """Lines of a written result folder, as column ``line``; only a line feed ends one."""
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
 
 
 def parse_degree_lines(lines: DataFrame) -> DataFrame:
@@ -67,5 +67,5 @@ def parse_keyed_lines(lines: DataFrame, value: str, value_type: str = "string")
     return lines.select(
         F.substring_index(key, ",", 1).cast("bigint").alias("ts"),
         F.substring_index(key, ",", -1).alias("host"),
-        F.regexp_extract("line", r"^[^\t]*\t(.*)$", 1).cast(value_type).alias(value),
+        F.expr("substring(line, instr(line, '\t') + 1)").cast(value_type).alias(value),
     )

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelink.operators.quality import ingest_stats
 from quotelink.plans import inputs, jobs
-from quotelink.streaming.tables import latest_version
 from tests.conftest import data_root
 
 
@@ -25,20 +25,26 @@ def test_observed_counts_equal_a_separate_count(spark, scratch, folder, job, tag
     assert observed == expected
 
 
-def test_ingest_rerun_leaves_tables_unchanged(spark, scratch, sf001):
+def test_ingest_keeps_earlier_files_and_repeats_change_nothing(spark, scratch, sf001):
     lines = inputs.dump_lines(spark, sf001)
-    root = f"{scratch}/ingest"
-    jobs.posts_ingest_job(spark, lines, root)
-    def tables_now():
-        return (
-            sorted(map(tuple, latest_version(spark, f"{root}/posts").collect())),
-            sorted(map(tuple, latest_version(spark, f"{root}/quarantine").collect())),
-        )
-
-    first = tables_now()
-    jobs.posts_ingest_job(spark, lines, root)
-    second = tables_now()
-    assert first == second
-    assert len(first[0]) > 0 and len(first[1]) > 0
-    reasons = {r.reason for r in latest_version(spark, f"{root}/quarantine").collect()}
-    assert reasons <= {"host", "time", "both"}
+    first, second = (r.file for r in lines.select("file").distinct().orderBy("file").limit(2).collect())
+    both, root = f"{scratch}/both", f"{scratch}/ingest"
+
+    def tables_now(path):
+        return [sorted(map(str, df.collect())) for df in jobs.ingested(spark, path)]
+
+    jobs.posts_ingest_job(spark, lines.where(F.col("file").isin(first, second)), both)
+    for file in (first, second, first):
+        jobs.posts_ingest_job(spark, lines.where(F.col("file") == file), root)
+    assert tables_now(root) == tables_now(both)
+    assert len(tables_now(root)[0]) > 0
+
+
+def test_written_quotes_come_back_unchanged(spark, scratch):
+    """The dump lines are made up for the test; their quotes hold unusual line breaks."""
+    quote = "one\u2028two\u0085three\rfour"
+    rows = [("f", 1, "P\thttp://a.example/x"), ("f", 2, "T\t2008-09-01 00:00:00"), ("f", 3, f"Q\t{quote}"), ("f", 4, "")]
+    lines = spark.createDataFrame(rows, "file string, line_no long, line string")
+    hosts = spark.createDataFrame([(1, "a.example")], "line_no long, line string")
+    result = jobs.url_quotes_job(spark, lines, hosts, f"{scratch}/quotes").result
+    assert [r.content for r in result.collect()] == [quote]

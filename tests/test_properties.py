@@ -9,6 +9,9 @@ from quotelink.operators import graph as g
 from quotelink.operators import quotes as q
 from quotelink.plans import inputs
 from quotelink.sources import resolved_posts
+from quotelink.operators.export import order_results
+from quotelink.functions.text import quote_key
+from quotelink.operators.graph_algorithms import connected_components, label_propagation
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -58,3 +61,28 @@ def test_row_order_and_redelivered_copies_change_nothing(spark, corpus):
         )
 
     assert reports(raw) == reports(shuffled)
+
+
+def test_order_results_ranks_every_row_over_many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(200_000).select((F.col("id") * 7919 % 200_003).alias("key"), F.lit("x" * 20).alias("pad"))
+        ranked = order_results(rows, ["key"])
+        n, low, high = ranked.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+        assert (ranked.count(), n, low, high) == (200_000, 200_000, 1, 200_000)
+        last = ranked.agg(F.max_by("key", "rank"), F.max("key")).first()
+        assert last[0] == last[1]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_quote_keys_map_case_character_by_character(spark):
+    row = spark.createDataFrame([("ΟΔΟΣ  İ x",)], "q string").select(quote_key("q").alias("k")).first()
+    assert row.k == "οδοσ i x"
+
+
+def test_long_chain_is_one_component_and_a_linked_pair_one_community(spark):
+    chain = spark.createDataFrame([(f"h{i:03}", f"h{i + 1:03}") for i in range(100)], "src string, dst string")
+    assert {(r.component, r.size) for r in connected_components(chain).collect()} == {("h000", 101)}
+    pair = spark.createDataFrame([("a", "b")], "src string, dst string")
+    assert {r.community for r in label_propagation(pair).collect()} in ({"a"}, {"b"})
