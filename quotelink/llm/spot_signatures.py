@@ -27,17 +27,18 @@ ANCHORS = (
     "el los las y en por con es"
 ).split()
 CHAIN = 3
-MARKS = ".,;:!?\"'()[]{}|*#%$&\n\r\t"
+# Line ends and tabs part words; the marks after them are left out.
+MARKS = "\n\r\t.,;:!?\"'()[]{}|*#%$&"
 
 
 def signatures(text: Column) -> Column:
     """The fingerprint of a text as an ascending array of distinct hashes."""
-    words = F.regexp_replace(F.concat(F.lit(" "), F.translate(F.lower(text), MARKS, " " * len(MARKS)), F.lit(" ")), " +", " ")
+    words = F.concat(F.lit(" "), F.translate(F.lower(text), MARKS, "   "), F.lit(" "))
     spots = F.split(words, f" (?=(?:{'|'.join(ANCHORS)}) )")
     chains = F.transform(F.slice(spots, 2, F.greatest(F.size(spots), F.lit(1))), lambda s: F.substring_index(F.rtrim(s), " ", CHAIN + 1))
     chains = F.filter(chains, lambda s: F.contains(s, F.lit(" ")))
     chains = F.when(F.size(chains) > 0, chains).when(text != "", F.array(text)).otherwise(F.array().cast("array<string>"))
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda s: F.xxhash64(s).bitwiseAND(F.lit(0xFFFFFFFF)))))
+    return F.array_sort(F.array_distinct(F.transform(chains, lambda s: F.hash(s))))
 
 
 def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
@@ -53,7 +54,7 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
 
 def fingerprint_text(found: Column) -> Column:
     """A fingerprint as text: its hashes in hexadecimal, in ascending order."""
-    return F.array_join(F.transform(found, lambda h: F.lower(F.hex(h))), " ")
+    return F.array_join(F.transform(found, lambda h: F.lower(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))), " ")
 
 
 def next_ids(ids: DataFrame) -> DataFrame:
@@ -76,16 +77,17 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edited (text), found and edited_found (fingerprints), near_edited and near_next.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), signatures(F.col("text")).alias("found"))
-    order = saved(next_ids(docs), "next-ids")
-    # Each text sends its beginning to the document that it follows.
-    sent = texts.join(order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to")), "doc_id")
-    sizes = docs.select(F.col("doc_id").alias("to"), F.floor(F.length(F.coalesce("text", F.lit(""))) / 2).cast("int").alias("half"))
-    sent = sent.join(sizes, "to").select("to", F.expr("substring(text, 1, half)").alias("piece"), F.col("found").alias("next_found"))
-    both = texts.join(sent, F.col("doc_id") == F.col("to"))
-    kept = F.expr("substring(text, 1, cast(n_chars - floor(n_chars / 2) as int))")
-    both = both.select("doc_id", "n_chars", "found", "next_found", F.concat(kept, "piece").alias("edited"))
-    both = both.withColumn("edited_found", signatures(F.col("edited")))
+    prints = saved(texts.select("doc_id", F.length("text").cast("long").alias("n_chars"), signatures(F.col("text")).alias("found")), "fingerprints")
+    order = next_ids(prints).join(prints.select("doc_id", "n_chars"), "doc_id")
+    order = saved(order.select("doc_id", "next_id", F.floor(F.col("n_chars") / 2).cast("int").alias("half")), "next-ids")
+    # Each text sends its beginning to the document that it follows; texts themselves move once.
+    sent = texts.join(order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to"), "half"), "doc_id")
+    sent = sent.select("to", F.expr("substring(text, 1, half)").alias("piece"))
+    kept = F.expr("substring(text, 1, char_length(text) - cast(floor(char_length(text) / 2) as int))")
+    edited = texts.join(sent, F.col("doc_id") == F.col("to")).select("doc_id", F.concat(kept, "piece").alias("edited"))
+    edited = edited.withColumn("edited_found", signatures(F.col("edited")))
+    after = order.select("doc_id", "next_id").join(prints.select(F.col("doc_id").alias("next_id"), F.col("found").alias("next_found")), "next_id")
+    both = edited.join(prints, "doc_id").join(after, "doc_id")
     return both.select(
         "doc_id", "n_chars", "edited", "found", "edited_found",
         likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
