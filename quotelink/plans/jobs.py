@@ -46,12 +46,12 @@ class JobResult:
     result: DataFrame
 
 
-def resolve_dump_posts(posts: DataFrame) -> DataFrame:
-    """Dump posts with host and ts; links are kept only when the post has a host."""
+def resolve_dump_posts(posts: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Dump posts with host and ts (their times are in zone ``tz``)."""
     return posts.select(
         *POST_KEY,
         url_host("url").alias("host"),
-        epoch_seconds("time").alias("ts"),
+        epoch_seconds("time", tz).alias("ts"),
         "quotes",
         "links",
     )
@@ -105,21 +105,21 @@ def node_degree_job(spark: SparkSession, dump, output: str) -> JobResult:
     return JobResult(output, sinks.parse_degree_lines(sinks.read_lines(spark, output)))
 
 
-def edge_timestamps_job(spark: SparkSession, dump, host_list, output: str) -> JobResult:
+def edge_timestamps_job(spark: SparkSession, dump, host_list, output: str, tz: str = "UTC") -> JobResult:
     """First time each pair of listed hosts was linked, as ``a,b<TAB>seconds``."""
     lines, observation = observed_lines(lines_of(spark, dump), "PTL")
     hosts = hosts_of(spark, host_list)
-    posts = g.restrict_posts(resolve_dump_posts(parse_post_lines(lines)), hosts)
+    posts = g.restrict_posts(resolve_dump_posts(parse_post_lines(lines), tz), hosts)
     edges = g.edge_first_seen(dump_links(posts), hosts)
     sinks.write_results(edges, output, "edge")
     write_stats(spark, observation, output)
     return JobResult(output, sinks.parse_edge_lines(sinks.read_lines(spark, output)))
 
 
-def url_quotes_job(spark: SparkSession, dump, host_list, output: str) -> JobResult:
+def url_quotes_job(spark: SparkSession, dump, host_list, output: str, tz: str = "UTC") -> JobResult:
     """Quotes each listed host published at each second, as ``ts,host<TAB>content``."""
     lines, observation = observed_lines(lines_of(spark, dump), "PTQ")
-    posts = resolve_dump_posts(parse_post_lines(lines))
+    posts = resolve_dump_posts(parse_post_lines(lines), tz)
     grouped = q.quotes_by_host_time(q.post_quotes(posts, id_cols=POST_KEY), hosts_of(spark, host_list))
     sinks.write_results(grouped, output, "quotes")
     write_stats(spark, observation, output)
