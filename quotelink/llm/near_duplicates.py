@@ -3,9 +3,10 @@
 A document is the set of its distinct word shingles. Equal sets are merged first. The
 others get many minima of universal hashes, cut into bands; documents that agree on a
 band share a bucket. In a bucket each document is compared with one member of another
-group, never with all: first by signature, then on the full sets. Links join groups
-by large-star and small-star steps, and the search goes on with other members while
-it finds links and buckets hold more than one group.
+group: first by signature, then on the full sets. Links join groups by large-star and
+small-star steps, and the search goes on with other members while it finds links. By
+then copies are one group. Buckets that still hold several groups are searched whole,
+by signature and in chunks, so that no link between two groups is lost.
 
 With 28 bands of 6 minima, two documents at a similarity of 0.85 share no bucket with
 a probability of two in a million, more similar ones with less.
@@ -32,6 +33,7 @@ from quotelink.sources.tables import load_table
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 28, 6
+CHUNK_MEMBERS = 500
 ODD = np.uint64(0x9E3779B97F4A7C15)
 HASHES = np.random.default_rng(23).integers(0, 2**32, (BANDS * ROWS, 2)).astype(np.uint32) | np.array([1, 0], np.uint32)
 
@@ -105,15 +107,23 @@ def shingles_of(texts: pa.Array) -> pa.Array:
     return pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
 
 
-def agreement(similarity: float):
-    """Whether two signatures agree on as many minima as linked sets do, less 4.5 standard deviations."""
+def least_agreement(similarity: float) -> float:
+    """On how many minima the signatures of linked sets agree, less 4.5 standard deviations."""
     n = BANDS * ROWS
-    least = n * similarity - 4.5 * (n * similarity * (1 - similarity)) ** 0.5
+    return n * similarity - 4.5 * (n * similarity * (1 - similarity)) ** 0.5
+
+
+def signature_rows(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+
+
+def agreement(similarity: float):
+    """Whether two signatures agree on as many minima as those of linked sets."""
+    least = least_agreement(similarity)
 
     @F.arrow_udf("boolean")
     def agree(a: pa.Array, b: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(s.to_pylist()), np.uint8).reshape(-1, n) for s in (a, b))
-        return pa.array((x == y).sum(1) >= least)
+        return pa.array((signature_rows(a) == signature_rows(b)).sum(1) >= least)
 
     return agree
 
@@ -139,6 +149,37 @@ def bucket_pairs(members: DataFrame, turn: int) -> DataFrame:
     return pairs.where("a < b").distinct()
 
 
+def pairs_between_groups(members: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """All pairs from different groups that share a bucket and whose signatures agree.
+
+    A bucket is cut by hash into chunks of about ``CHUNK_MEMBERS``. A task compares two
+    chunks at a time and returns only the pairs that agree.
+    """
+    least = least_agreement(similarity)
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    cut = sizes.where("low < high").select("bucket", F.ceil(F.col("n") / CHUNK_MEMBERS).alias("chunks"))
+    placed = members.join(cut, "bucket").withColumn("chunk", F.pmod(F.xxhash64("doc"), "chunks")).join(signatures, "doc")
+    lists = [F.collect_list(F.struct("doc", "group", "signature")).alias("members")]
+    chunks = saved(placed.groupBy("bucket", "chunk").agg(*lists), "open-buckets")
+    names = chunks.select("bucket", "chunk")
+    pairs = names.withColumnRenamed("chunk", "chunk_a").join(names.withColumnRenamed("chunk", "chunk_b"), "bucket").where("chunk_a <= chunk_b")
+    for side in "ab":
+        pairs = pairs.join(chunks.select("bucket", F.col("chunk").alias(f"chunk_{side}"), F.col("members").alias(f"members_{side}")), ["bucket", f"chunk_{side}"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in zip(batch.column(0), batch.column(1)):
+                (ids_a, groups_a, rows_a), (ids_b, groups_b, rows_b) = (
+                    (m.field("doc").to_numpy(), m.field("group").to_numpy(), signature_rows(m.field("signature"))) for m in (a.values, b.values)
+                )
+                for k in range(len(ids_a)):
+                    hit = ids_b[((rows_b == rows_a[k]).sum(1) >= least) & (groups_b != groups_a[k])]
+                    if len(hit):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(hit, ids_a[k])), pa.array(np.maximum(hit, ids_a[k]))], ["a", "b"])
+
+    return pairs.select("members_a", "members_b").mapInArrow(compare, "a long, b long").distinct()
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Groups of documents (doc_id integer, text) linked by 100 * shared >= percent * united shingles.
 
@@ -159,6 +200,20 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = saved(sets.dropDuplicates(["doc"]), "shingle-sets")
     signatures = heads.select(F.col("doc_id").alias("doc"), "signature").dropDuplicates(["doc"])
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
+        for side in ("b", "a"):
+            pairs = pairs.join(sets.select(F.col("doc").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        both = F.size(F.array_intersect("set_a", "set_b"))
+        united = F.size("set_a") + F.size("set_b") - both
+        return saved(pairs.where(100 * both >= percent * united).select(F.col("a").alias("u"), F.col("b").alias("v")), "links")
+
+    def joined(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every linked document with the smallest of its group, and the members of buckets by group."""
+        groups = components(links)
+        grouped = members.join(groups, F.col("doc") == F.col("node"), "left").select("bucket", "doc", F.coalesce("component", "doc").alias("group"))
+        return groups.select(F.col("node").alias("u"), F.col("component").alias("v")).where("u > v"), grouped
+
     agree = agreement(percent / 100)
     grouped = members.withColumn("group", F.col("doc"))
     links, turn = None, 0
@@ -166,19 +221,14 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         pairs = bucket_pairs(grouped, turn)
         for side in ("a", "b"):
             pairs = pairs.join(signatures.select(F.col("doc").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-        pairs = pairs.where(agree("signature_a", "signature_b")).select("a", "b")
-        for side in ("b", "a"):
-            pairs = pairs.join(sets.select(F.col("doc").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        united = F.size("set_a") + F.size("set_b") - both
-        found = saved(pairs.where(100 * both >= percent * united).select(F.col("a").alias("u"), F.col("b").alias("v")), "links")
+        found = linked(pairs.where(agree("signature_a", "signature_b")).select("a", "b"))
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-        links = groups.select(F.col("node").alias("u"), F.col("component").alias("v")).where("u > v")
-        grouped = members.join(groups, F.col("doc") == F.col("node"), "left").select("bucket", "doc", F.coalesce("component", "doc").alias("group"))
+        links, grouped = joined(found if links is None else links.unionByName(found))
         turn += 1
+    found = linked(pairs_between_groups(grouped, signatures, percent / 100))
+    if not found.isEmpty():
+        links, _ = joined(found if links is None else links.unionByName(found))
     whole = sketches.select("doc_id", "n_shingles", "digest").join(same, "digest", "left")
     if links is not None:
         whole = whole.join(links, F.col("doc") == F.col("u"), "left").select("doc_id", "n_shingles", F.coalesce("v", "doc").alias("doc"))

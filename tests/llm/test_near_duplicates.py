@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from quotelink.llm import near_duplicates
 from quotelink.llm.components import components
 from quotelink.llm.near_duplicates import group_near_duplicates
 
@@ -56,3 +57,39 @@ def test_groups_equal_all_pairs(spark):
     expected = least_reachable(range(len(rows)), links)
     assert found == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
     assert group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_chain_whose_only_links_join_neighbours(spark):
+    words = [f"w{i}" for i in range(2000)]
+    rows = [" ".join(words)]
+    for step in range(11):
+        for k in range(32):
+            words[5 * (32 * step + k)] = f"x{step}-{k}"
+        rows.append(" ".join(words))
+    sets = [shingles(t) for t in rows]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 85 * len(a | b)]
+    assert links == [(i, i - 1) for i in range(1, 12)]
+    found = group_near_duplicates(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
+def test_open_buckets_are_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CHUNK_MEMBERS", 7)
+    pick = random.Random(4)
+    size = near_duplicates.BANDS * near_duplicates.ROWS
+    kinds = [pick.randbytes(size) for _ in range(3)]
+    signatures = {i: bytearray(pick.choice(kinds)) for i in range(60)}
+    for s in signatures.values():
+        for _ in range(12):
+            s[pick.randrange(size)] = pick.randrange(256)
+    group = {i: pick.choice([i, i % 5]) for i in signatures}
+    members = [(bucket, i, group[i]) for i in signatures for bucket in {0, i % 4 + 1}]
+    least = near_duplicates.least_agreement(0.85)
+    agree = lambda a, b: sum(x == y for x, y in zip(signatures[a], signatures[b])) >= least
+    expected = {(a, b) for b in signatures for a in range(b) if group[a] != group[b] and agree(a, b)}
+    found = near_duplicates.pairs_between_groups(
+        spark.createDataFrame(members, "bucket long, doc long, group long"),
+        spark.createDataFrame([(i, bytes(s)) for i, s in signatures.items()], "doc long, signature binary"),
+        0.85,
+    )
+    assert sorted((r.a, r.b) for r in found.collect()) == sorted(expected)
