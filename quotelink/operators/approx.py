@@ -1,38 +1,21 @@
-"""Estimates and samples: distinct counts, quantiles, heavy phrases, per-host samples.
-
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), merged
-map-side, so a hot key costs one small sketch per task. Keys whose estimate is
-small are then counted exactly from their own distinct pairs, which keeps small
-counts exact without ever collecting a big group.
-"""
+"""Estimates and samples: distinct counts, quantiles, heavy phrases, per-host samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Estimates at or below this are replaced by exact counts (far above the point where
-# a 1% sketch could be off by one).
-EXACT_BELOW = 1000
 
+def distinct_estimate(df: DataFrame, keys: list[str], value: str, name: str, lg_entries: int = 12) -> DataFrame:
+    """Per key: the number of distinct ``value``, NULL left out, from one theta sketch.
 
-def distinct_estimate(
-    df: DataFrame, keys: list[str], value: str, name: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Per key: the number of distinct ``value`` (exact when small, sketched when large)."""
-    rows = df.where(F.col(value).isNotNull())
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("est"))
-    small = est.where(F.col("est") <= exact_below).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .select(*keys, value)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count("*").alias("exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("exact", "est").cast("bigint").alias(name)
-    )
+    A sketch keeps up to 2^lg_entries hashes: it is small for a rare key, exact until it
+    fills, and then off by about 1.6% (one standard deviation). Sketches merge map-side,
+    so a hot key costs one for each task.
+    """
+    # Values are hashed first, as sketches skip empty strings.
+    sketch = F.theta_sketch_agg(F.xxhash64(value), lg_entries)
+    return df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias(name))
 
 
 def quantiles(df: DataFrame, value: str, probabilities: list[float], accuracy: int = 10_000) -> DataFrame:

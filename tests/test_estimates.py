@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quotelink.functions import utc_day
+from quotelink.operators.approx import distinct_estimate
 from quotelink.plans import approx, graph, inputs
 
 
@@ -20,6 +22,28 @@ def test_distinct_linkers_within_bounds(spark, sf001):
         assert abs(got[host] - n) <= 0.15 * n
 
 
+def test_distinct_estimate_is_exact_for_small_keys_and_close_for_large_ones(spark):
+    rows = spark.range(60_000).select(F.when(F.col("id") < 50_000, "large").otherwise("small").alias("k"), F.col("id").cast("string").alias("v"))
+    small = rows.withColumn("v", F.when(F.col("k") == "large", F.col("v")).otherwise((F.col("v") % 1500).cast("int").cast("string")))
+    odd = spark.createDataFrame([("odd", ""), ("odd", None), ("odd", ""), ("odd", "a"), (None, "b"), ("none", None)], "k string, v string")
+    got = dict(distinct_estimate(small.unionByName(odd), ["k"], "v", "n").collect())
+    assert abs(got.pop("large") - 50_000) <= 2_500
+    assert got == {"small": 1500, "odd": 2, None: 1}
+
+
+def test_daily_hosts_and_quotes_per_host_within_bounds(spark, sf001):
+    posts = inputs.posts(spark, sf001).where("ts IS NOT NULL AND host IS NOT NULL")
+    days = dict(posts.groupBy(utc_day("ts")).agg(F.count_distinct("host")).collect())
+    quotes = dict(inputs.quote_keys(spark, sf001).where("host IS NOT NULL").groupBy("host").agg(F.count_distinct("quote")).collect())
+    for exact, found in (
+        (days, approx.approx_daily_distinct_hosts(spark, sf001)),
+        (quotes, approx.approx_distinct_quotes_per_host(spark, sf001)),
+    ):
+        got = dict(found.collect())
+        assert set(got) == set(exact)
+        assert all(got[k] == n if n <= 1000 else abs(got[k] - n) <= 0.1 * n for k, n in exact.items())
+
+
 def test_quantiles_within_rank_error(spark, sf001):
     counts = sorted(r.n for r in graph.approx_links_per_post(spark, sf001).collect())
     total = len(counts)
