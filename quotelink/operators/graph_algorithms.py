@@ -367,17 +367,27 @@ def triangles(links: DataFrame) -> DataFrame:
     )
 
 
+HUB_PART = 1000
+
+
 def two_hop_reach(links: DataFrame) -> DataFrame:
     """Per host with an outgoing edge: hosts reached by one edge, and by one or two.
 
-    The two-step pairs are deduplicated by a partial aggregate inside each task as
-    they are produced, so only distinct (host, reached) pairs are shuffled.
+    A hub joins its in-links to its out-links in parts of about ``HUB_PART`` in-links, so
+    its product is spread over many tasks. The two-step pairs are deduplicated by a partial
+    aggregate inside each task as they are produced, so only distinct (host, reached) pairs
+    are shuffled.
     """
     edges = simple_edges(host_pairs(links))
     one = edges.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("one_hop"))
-    step2 = edges.select(F.col("src").alias("host"), F.col("dst").alias("mid")).join(
-        edges.select(F.col("src").alias("mid"), F.col("dst").alias("reached")), "mid"
-    ).select("host", "reached")
+    parts = edges.groupBy(F.col("dst").alias("mid")).agg(F.ceil(F.count("*") / HUB_PART).cast("int").alias("parts"))
+    into = edges.select(F.col("src").alias("host"), F.col("dst").alias("mid")).join(parts, "mid").select(
+        "mid", F.pmod(F.hash("host"), "parts").alias("part"), "host"
+    )
+    out_of = edges.select(F.col("src").alias("mid"), F.col("dst").alias("reached")).join(parts, "mid").select(
+        "mid", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "reached"
+    )
+    step2 = into.join(out_of, ["mid", "part"]).select("host", "reached")
     step1 = edges.select(F.col("src").alias("host"), F.col("dst").alias("reached"))
     within = (
         step1.unionByName(step2)

@@ -187,3 +187,15 @@ def test_label_propagation_groups_within_components(spark, corpus_links):
     for community, hosts in members.items():
         assert len({comps[h] for h in hosts}) == 1
         assert all(r.size == len(members[r.community]) for r in communities if r.community == community)
+
+
+def test_two_hop_reach_splits_hubs(spark, monkeypatch):
+    monkeypatch.setattr(ga, "HUB_PART", 3)
+    edges = {(f"in{i}", "hub") for i in range(20)} | {("hub", f"out{i}") for i in range(10)} | {("out1", "in1"), ("hub", "in2")}
+    out = {}
+    for a, b in edges:
+        out.setdefault(a, set()).add(b)
+    expected = {a: (len(near), len((near | {c for b in near for c in out.get(b, ())}) - {a})) for a, near in out.items()}
+    links = spark.createDataFrame(sorted(edges), "src string, dst string")
+    found = {r.host: (r.one_hop, r.within_two) for r in ga.two_hop_reach(links).collect()}
+    assert found == expected
