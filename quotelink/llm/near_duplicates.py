@@ -6,7 +6,7 @@ band share a bucket. In a bucket each document is compared with one member of an
 group: first by signature, then on the full sets. Links join groups by large-star and
 small-star steps, and the search goes on with other members while it finds links. By
 then copies are one group. Buckets that still hold several groups are searched whole,
-by signature and in chunks, so that no link between two groups is lost.
+by signature and then by set, so that no link between two groups is lost.
 
 With 28 bands of 6 minima, two documents at a similarity of 0.85 share no bucket with
 a probability of two in a million, more similar ones with less.
@@ -21,19 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from quotelink.llm.components import components
-from quotelink.llm.store import saved, text_slices
+from quotelink.llm.store import ranges, saved, text_slices
 from quotelink.llm.words import scrambled, word_hashes
 from quotelink.sources.tables import load_table
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 28, 6
-CHUNK_MEMBERS = 500
+# A chunk of a large bucket holds about so many shingles; each member counts for some more.
+CHUNK_SHINGLES, MEMBER_SHINGLES = 2_000_000, 1000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 HASHES = np.random.default_rng(23).integers(0, 2**32, (BANDS * ROWS, 2)).astype(np.uint32) | np.array([1, 0], np.uint32)
 
@@ -149,35 +151,51 @@ def bucket_pairs(members: DataFrame, turn: int) -> DataFrame:
     return pairs.where("a < b").distinct()
 
 
-def pairs_between_groups(members: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
-    """All pairs from different groups that share a bucket and whose signatures agree.
+def links_between_groups(members: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (u, v) between documents of different groups that share a bucket.
 
-    A bucket is cut by hash into chunks of about ``CHUNK_MEMBERS``. A task compares two
-    chunks at a time and returns only the pairs that agree.
+    All pairs whose signatures agree are compared on their full sets, inside the tasks.
+    Of the links between two groups a task returns one: enough to join them, and never
+    more rows than it has members. A bucket is cut by hash into chunks of about
+    ``CHUNK_SHINGLES``; a task holds one bucket, or two chunks of a larger one.
     """
-    least = least_agreement(similarity)
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-    cut = sizes.where("low < high").select("bucket", F.ceil(F.col("n") / CHUNK_MEMBERS).alias("chunks"))
-    placed = members.join(cut, "bucket").withColumn("chunk", F.pmod(F.xxhash64("doc"), "chunks")).join(signatures, "doc")
-    lists = [F.collect_list(F.struct("doc", "group", "signature")).alias("members")]
-    chunks = saved(placed.groupBy("bucket", "chunk").agg(*lists), "open-buckets")
-    names = chunks.select("bucket", "chunk")
-    pairs = names.withColumnRenamed("chunk", "chunk_a").join(names.withColumnRenamed("chunk", "chunk_b"), "bucket").where("chunk_a <= chunk_b")
-    for side in "ab":
-        pairs = pairs.join(chunks.select("bucket", F.col("chunk").alias(f"chunk_{side}"), F.col("members").alias(f"members_{side}")), ["bucket", f"chunk_{side}"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in zip(batch.column(0), batch.column(1)):
-                (ids_a, groups_a, rows_a), (ids_b, groups_b, rows_b) = (
-                    (m.field("doc").to_numpy(), m.field("group").to_numpy(), signature_rows(m.field("signature"))) for m in (a.values, b.values)
-                )
-                for k in range(len(ids_a)):
-                    hit = ids_b[((rows_b == rows_a[k]).sum(1) >= least) & (groups_b != groups_a[k])]
-                    if len(hit):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(hit, ids_a[k])), pa.array(np.maximum(hit, ids_a[k]))], ["a", "b"])
-
-    return pairs.select("members_a", "members_b").mapInArrow(compare, "a long, b long").distinct()
+    least = least_agreement(percent / 100)
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        docs, groups = bucket["doc"].to_numpy(), bucket["group"].to_numpy().copy()
+        rows, shingles = signature_rows(bucket["signature"]), bucket["shingles"].combine_chunks()
+        sizes = pc.list_value_length(shingles).to_numpy().astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        values = np.unique(shingles.flatten().to_numpy(), return_inverse=True)[1]
+        mark = np.zeros(len(values), bool)
+        found = []
+        for k in range(len(docs) - 1):
+            agree = (rows[k + 1 :] == rows[k]).sum(1) >= least
+            near = k + 1 + np.flatnonzero(agree & (groups[k + 1 :] != groups[k]))
+            if not len(near):
+                continue
+            own = values[starts[k] : starts[k] + sizes[k]]
+            mark[own] = True
+            hits = mark[values[ranges(starts[near], sizes[near])]]
+            mark[own] = False
+            both = np.add.reduceat(hits, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            for j in near[100 * both >= percent * (sizes[k] + sizes[near] - both)]:
+                if groups[j] != groups[k]:
+                    found.append((docs[k], docs[j]))
+                    groups[groups == groups[j]] = groups[k]
+        u, v = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"u": u, "v": v})
+
+    room = F.sum(F.col("n_shingles") + MEMBER_SHINGLES) / CHUNK_SHINGLES
+    cut = members.groupBy("bucket").agg(F.ceil(room).alias("chunks"), F.min("group").alias("low"), F.max("group").alias("high"))
+    placed = members.join(cut.where("low < high").select("bucket", "chunks"), "bucket")
+    placed = placed.withColumn("chunk", F.pmod(F.xxhash64("doc"), "chunks"))
+    # Each chunk meets every other one; the only chunk of a bucket meets itself.
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda c: (c != F.col("chunk")) | (F.col("chunks") == 1))
+    placed = placed.withColumn("other", F.explode(others))
+    placed = placed.select("bucket", F.least("chunk", "other").alias("one"), F.greatest("chunk", "other").alias("two"), "doc", "group")
+    whole = placed.join(signatures, "doc").join(sets, "doc")
+    return whole.groupBy("bucket", "one", "two").applyInArrow(compare, "u long, v long")
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -189,8 +207,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sketches = saved(docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"), "sketches")
     same = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc"))
     heads = sketches.join(same, F.col("doc_id") == F.col("doc"), "left_semi")
-    placed = heads.select(F.col("doc_id").alias("doc"), F.posexplode("bands").alias("band", "key"))
-    placed = placed.select("doc", F.xxhash64("band", "key").alias("bucket"))
+    placed = heads.select(F.col("doc_id").alias("doc"), "n_shingles", F.posexplode("bands").alias("band", "key"))
+    placed = placed.select("doc", "n_shingles", F.xxhash64("band", "key").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(placed.join(shared, "bucket", "left_semi"), "buckets")
 
@@ -211,7 +229,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     def joined(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every linked document with the smallest of its group, and the members of buckets by group."""
         groups = components(links)
-        grouped = members.join(groups, F.col("doc") == F.col("node"), "left").select("bucket", "doc", F.coalesce("component", "doc").alias("group"))
+        grouped = members.join(groups, F.col("doc") == F.col("node"), "left").select("bucket", "doc", "n_shingles", F.coalesce("component", "doc").alias("group"))
         return groups.select(F.col("node").alias("u"), F.col("component").alias("v")).where("u > v"), grouped
 
     agree = agreement(percent / 100)
@@ -226,7 +244,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             break
         links, grouped = joined(found if links is None else links.unionByName(found))
         turn += 1
-    found = linked(pairs_between_groups(grouped, signatures, percent / 100))
+    found = saved(links_between_groups(grouped, signatures, sets, percent), "links")
     if not found.isEmpty():
         links, _ = joined(found if links is None else links.unionByName(found))
     whole = sketches.select("doc_id", "n_shingles", "digest").join(same, "digest", "left")

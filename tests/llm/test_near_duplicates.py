@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from quotelink.llm import near_duplicates
 from quotelink.llm.components import components
 from quotelink.llm.near_duplicates import group_near_duplicates
@@ -73,23 +75,34 @@ def test_chain_whose_only_links_join_neighbours(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
-def test_open_buckets_are_searched_whole(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "CHUNK_MEMBERS", 7)
+@pytest.mark.parametrize("chunk", [2_000_000, 9_000])
+def test_open_buckets_are_searched_whole(spark, monkeypatch, chunk):
+    monkeypatch.setattr(near_duplicates, "CHUNK_SHINGLES", chunk)
     pick = random.Random(4)
-    size = near_duplicates.BANDS * near_duplicates.ROWS
-    kinds = [pick.randbytes(size) for _ in range(3)]
-    signatures = {i: bytearray(pick.choice(kinds)) for i in range(60)}
-    for s in signatures.values():
-        for _ in range(12):
-            s[pick.randrange(size)] = pick.randrange(256)
-    group = {i: pick.choice([i, i % 5]) for i in signatures}
-    members = [(bucket, i, group[i]) for i in signatures for bucket in {0, i % 4 + 1}]
-    least = near_duplicates.least_agreement(0.85)
-    agree = lambda a, b: sum(x == y for x, y in zip(signatures[a], signatures[b])) >= least
-    expected = {(a, b) for b in signatures for a in range(b) if group[a] != group[b] and agree(a, b)}
-    found = near_duplicates.pairs_between_groups(
-        spark.createDataFrame(members, "bucket long, doc long, group long"),
-        spark.createDataFrame([(i, bytes(s)) for i, s in signatures.items()], "doc long, signature binary"),
-        0.85,
+    bases = [[f"{kind}-{i}" for i in range(300)] for kind in "abc"]
+    texts = []
+    for _ in range(60):
+        words = list(pick.choice(bases))
+        for _ in range(pick.randint(1, 4)):
+            words[pick.randrange(300)] = f"x{pick.random()}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    sets = [shingles(t) for t in texts]
+    group = [pick.choice([i, i % 5]) for i in range(60)]
+    buckets = [{0, i % 4 + 1} for i in range(60)]
+    members = [(b, i, len(sets[i]), group[i]) for i in range(60) for b in buckets[i]]
+    similar = {(i, j) for j in range(60) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert len(similar) > 150
+    sketched = docs.mapInArrow(near_duplicates.sketch, "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary")
+    found = near_duplicates.links_between_groups(
+        spark.createDataFrame(members, "bucket long, doc long, n_shingles long, group long"),
+        sketched.selectExpr("doc_id doc", "signature"),
+        docs.select("doc", near_duplicates.shingles_of("text").alias("shingles")),
+        85,
     )
-    assert sorted((r.a, r.b) for r in found.collect()) == sorted(expected)
+    found = {tuple(sorted(r)) for r in found.collect()}
+    assert found <= {(i, j) for i, j in similar if group[i] != group[j]}
+    # One task for each bucket returns fewer links than the bucket has members.
+    assert chunk < 10_000 or len(found) < len(members)
+    grouped = list(enumerate(60 + g for g in group))
+    assert least_reachable(range(120), grouped + list(found)) == least_reachable(range(120), grouped + list(similar))
