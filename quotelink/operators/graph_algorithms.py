@@ -14,7 +14,6 @@ import itertools
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from quotelink.operators.joins import BROADCAST_MAX_ROWS
 from quotelink.session import ensure_checkpoint_dir
 
 
@@ -60,11 +59,15 @@ def host_pairs(links: DataFrame) -> DataFrame:
     return _cut(links.select("src", "dst").distinct())
 
 
+# Hosts up to which a round's join gets the state of every host by broadcast.
+STATE_BROADCAST_ROWS = 2_000_000
+
+
 def state_side(nodes: DataFrame):
     """How to join per-host state in every round: broadcast when the host count,
     checked once, is within the broadcast bound; otherwise a shuffle join. The
     state has one row per host, so it stays small while the edges grow."""
-    small = nodes.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    small = nodes.limit(STATE_BROADCAST_ROWS + 1).count() <= STATE_BROADCAST_ROWS
     return F.broadcast if small else (lambda df: df)
 
 

@@ -1,29 +1,14 @@
-"""Join helpers: broadcast a side only after its size has been checked."""
+"""Joins against lists of keys. Spark broadcasts a list if its size in bytes allows it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lists such as an allow-list or word lists are small by nature; beyond this many
-# rows the join is left to Spark's shuffle strategies instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count is one cheap job over a small input; a list that turns out large is
-    joined by shuffle, never shipped whole to every task.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def key_set(keys: DataFrame, key_col: str = "host") -> DataFrame:
-    """Distinct values of ``keys[key_col]``, broadcast when checked to be small."""
-    return bounded_broadcast(keys.select(F.col(key_col).alias("_key")).distinct())
+    """Distinct values of ``keys[key_col]``."""
+    return keys.select(F.col(key_col).alias("_key")).distinct()
 
 
 def semi_join(df: DataFrame, keys: DataFrame, left_col: str, key_col: str = "host") -> DataFrame:

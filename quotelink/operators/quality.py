@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from quotelink.functions import trim_ctl, url_host
 from quotelink.functions.hosts import url_is_illegal
 from quotelink.functions.times import time_parses
-from quotelink.operators.joins import bounded_broadcast
 
 
 def stat_columns(tags: str = "PTQL", line_col: str = "line") -> list:
@@ -110,7 +109,7 @@ def host_list_audit(allow_lines: DataFrame, posts: DataFrame) -> DataFrame:
             )
         ).alias("host")
     ).where(F.col("host").isNotNull())
-    seen = corpus_hosts.join(bounded_broadcast(names), "host", "left_semi").distinct().withColumn(
+    seen = corpus_hosts.join(names, "host", "left_semi").distinct().withColumn(
         "seen", F.lit(True)
     )
     first = Window.partitionBy("host").orderBy("line_no")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from quotelink.functions import clean_token, raw_tokens
 from quotelink.operators.graph import restrict_posts
-from quotelink.operators.joins import bounded_broadcast
 from quotelink.operators.quotes import non_empty_quotes
 
 
@@ -28,7 +27,7 @@ def token_hits(df: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame
     """Per row of ``keys``: tokens of ``text_col`` joined to the lexicon (one row per token)."""
     pieces = df.select(*keys, F.explode(raw_tokens(text_col)).alias("piece"))
     tokens = pieces.select(*keys, clean_token("piece").alias("token"))
-    words = bounded_broadcast(lexicon.select(F.col("word").alias("token"), "pos", "neg"))
+    words = lexicon.select(F.col("word").alias("token"), "pos", "neg")
     return tokens.join(words, "token", "left")
 
 

@@ -19,7 +19,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quotelink.functions import quote_key, trim_ctl, url_host, utc_day
 from quotelink.operators.graph import undirected_edges
-from quotelink.operators.joins import bounded_broadcast
 from quotelink.streaming.feed import resolved_post_stream, unique_post_stream
 from quotelink.streaming.tables import current_groups, current_rows, merge_into, merged_table, write_changes
 
@@ -115,7 +114,7 @@ def start_edge_first_seen(
     feed: DataFrame, hosts: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """First time per listed host pair; late posts with earlier times lower it."""
-    listed = bounded_broadcast(hosts.select("host").distinct())
+    listed = hosts.select("host").distinct()
     links = (
         _stream_links(feed)
         .where(F.col("ts").isNotNull())
