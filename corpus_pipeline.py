@@ -24,8 +24,8 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates.group_near_duplicates(docs).where("doc_id = component_id")
+    """Keep the document with the smallest id of each group linked by similarities of 0.8 or more."""
+    groups = near_duplicates.group_near_duplicates(docs, percent=80).where("doc_id = component_id")
     return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

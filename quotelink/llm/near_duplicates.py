@@ -8,8 +8,8 @@ small-star steps, and the search goes on with other members while it finds links
 then copies are one group. Buckets that still hold several groups are searched whole,
 by signature and then by set, so that no link between two groups is lost.
 
-With 28 bands of 6 minima, two documents at a similarity of 0.85 share no bucket with
-a probability of two in a million, more similar ones with less.
+The bands follow from the similarity asked for: two documents that just reach it share
+no bucket with a probability of two in a million at most, more similar ones with less.
 
 NULL texts and texts without words have an empty set and are linked with nothing.
 Rows with the same id must have the same text.
@@ -17,6 +17,7 @@ Rows with the same id must have the same text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,11 +34,26 @@ from quotelink.llm.words import scrambled, word_hashes
 from quotelink.sources.tables import load_table
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 28, 6
+MISSED, MOST_MINIMA = 2e-6, 170
 # A chunk of a large bucket holds about so many shingles; each member counts for some more.
 CHUNK_SHINGLES, MEMBER_SHINGLES = 2_000_000, 1000
 ODD = np.uint64(0x9E3779B97F4A7C15)
-HASHES = np.random.default_rng(23).integers(0, 2**32, (BANDS * ROWS, 2)).astype(np.uint32) | np.array([1, 0], np.uint32)
+
+
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and of minima in each, for links from ``percent`` on.
+
+    The longest bands (fewest chance meetings) of which ``MOST_MINIMA`` suffice to miss
+    no more than ``MISSED`` of the pairs at that similarity.
+    """
+    similarity = min(percent, 99) / 100
+    shapes = [(math.ceil(math.log(MISSED) / math.log1p(-(similarity**rows))), rows) for rows in range(1, 21)]
+    return max((s for s in shapes if s[0] * s[1] <= MOST_MINIMA), key=lambda s: s[1], default=shapes[0])
+
+
+def hash_functions(n: int) -> np.ndarray:
+    """Factor (odd) and summand of each of ``n`` universal hash functions."""
+    return np.random.default_rng(23).integers(0, 2**32, (n, 2)).astype(np.uint32) | np.array([1, 0], np.uint32)
 
 
 def shingle_sets(texts: list[str], width: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -61,22 +77,24 @@ def shingle_sets(texts: list[str], width: int = SHINGLE_WORDS) -> list[np.ndarra
     return out
 
 
-def minima(sets: list[np.ndarray]) -> np.ndarray:
+def minima(sets: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
     """The minimum of every hash function over every set (none may be empty)."""
     sizes = np.array([len(s) for s in sets])
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum(sizes) - sizes
-    out = np.empty((len(HASHES), len(sets)), np.uint32)
+    out = np.empty((len(hashes), len(sets)), np.uint32)
     hashed = np.empty_like(values)
-    for k, (a, b) in enumerate(HASHES):
+    for k, (a, b) in enumerate(hashes):
         np.multiply(values, a, out=hashed)
         hashed += b
         np.minimum.reduceat(hashed, starts, out=out[k])
     return out
 
 
-def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketch(batches: Iterator[pa.RecordBatch], percent: int = 85) -> Iterator[pa.RecordBatch]:
     """Set size, digest of the set, band keys and a signature of one byte for each minimum."""
+    n_bands, n_rows = band_shape(percent)
+    hashes = hash_functions(n_bands * n_rows)
     for batch in batches:
         at = 0
         for texts in text_slices([t or "" for t in batch.column(1).to_pylist()]):
@@ -87,10 +105,10 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands: list = [None] * len(sets)
             signatures: list = [None] * len(sets)
             if full:
-                least = minima([sets[i] for i in full])
-                keys = np.zeros((BANDS, len(full)), np.uint64)
-                for k in range(ROWS):
-                    keys = scrambled(keys * ODD + least[k::ROWS][:BANDS])
+                least = minima([sets[i] for i in full], hashes)
+                keys = np.zeros((n_bands, len(full)), np.uint64)
+                for k in range(n_rows):
+                    keys = scrambled(keys * ODD + least[k::n_rows])
                 for i, key, low in zip(full, keys.T.view(np.int64), least.T.astype(np.uint8)):
                     bands[i], signatures[i] = key, low.tobytes()
             yield pa.RecordBatch.from_arrays(
@@ -109,23 +127,23 @@ def shingles_of(texts: pa.Array) -> pa.Array:
     return pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
 
 
-def least_agreement(similarity: float) -> float:
+def least_agreement(percent: int) -> float:
     """On how many minima the signatures of linked sets agree, less 4.5 standard deviations."""
-    n = BANDS * ROWS
+    n, similarity = math.prod(band_shape(percent)), percent / 100
     return n * similarity - 4.5 * (n * similarity * (1 - similarity)) ** 0.5
 
 
-def signature_rows(signatures: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+def signature_rows(signatures: pa.Array, percent: int) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, math.prod(band_shape(percent)))
 
 
-def agreement(similarity: float):
+def agreement(percent: int):
     """Whether two signatures agree on as many minima as those of linked sets."""
-    least = least_agreement(similarity)
+    least = least_agreement(percent)
 
     @F.arrow_udf("boolean")
     def agree(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array((signature_rows(a) == signature_rows(b)).sum(1) >= least)
+        return pa.array((signature_rows(a, percent) == signature_rows(b, percent)).sum(1) >= least)
 
     return agree
 
@@ -159,11 +177,11 @@ def links_between_groups(members: DataFrame, signatures: DataFrame, sets: DataFr
     more rows than it has members. A bucket is cut by hash into chunks of about
     ``CHUNK_SHINGLES``; a task holds one bucket, or two chunks of a larger one.
     """
-    least = least_agreement(percent / 100)
+    least = least_agreement(percent)
 
     def compare(bucket: pa.Table) -> pa.Table:
         docs, groups = bucket["doc"].to_numpy(), bucket["group"].to_numpy().copy()
-        rows, shingles = signature_rows(bucket["signature"]), bucket["shingles"].combine_chunks()
+        rows, shingles = signature_rows(bucket["signature"], percent), bucket["shingles"].combine_chunks()
         sizes = pc.list_value_length(shingles).to_numpy().astype(np.int64)
         starts = np.cumsum(sizes) - sizes
         values = np.unique(shingles.flatten().to_numpy(), return_inverse=True)[1]
@@ -204,7 +222,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Returns doc_id, n_shingles and component_id, the smallest doc_id of the group.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = saved(docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"), "sketches")
+    sketches = saved(docs.mapInArrow(lambda batches: sketch(batches, percent), "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"), "sketches")
     same = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc"))
     heads = sketches.join(same, F.col("doc_id") == F.col("doc"), "left_semi")
     placed = heads.select(F.col("doc_id").alias("doc"), "n_shingles", F.posexplode("bands").alias("band", "key"))
@@ -232,7 +250,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         grouped = members.join(groups, F.col("doc") == F.col("node"), "left").select("bucket", "doc", "n_shingles", F.coalesce("component", "doc").alias("group"))
         return groups.select(F.col("node").alias("u"), F.col("component").alias("v")).where("u > v"), grouped
 
-    agree = agreement(percent / 100)
+    agree = agreement(percent)
     grouped = members.withColumn("group", F.col("doc"))
     links, turn = None, 0
     while True:

@@ -16,3 +16,10 @@ def test_all_stages(spark, tiny):
     assert docs.columns[len(columns) :] == ["token_ids"]
     assert 0.7 * counts[0] < counts[1] < counts[0] and 0.7 * counts[1] < counts[2] < counts[1] and counts[3] == counts[2]
     assert docs.where("size(token_ids) = 0 AND text != ''").count() == 0
+
+
+def test_copies_are_near_from_four_fifths_on(spark, tiny):
+    # Made-up texts of 100 shingles: 90 shared ones of 110 are 0.82, 88 of 112 are 0.79.
+    texts = [" ".join([f"{name}{i}" for i in range(104 - new)] + [f"{name}-{copy}-{i}" for i in range(new)]) for name, new in (("a", 10), ("b", 12)) for copy in "xy"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, tiny).collect()} == {0, 2, 3}

@@ -106,3 +106,9 @@ def test_open_buckets_are_searched_whole(spark, monkeypatch, chunk):
     assert chunk < 10_000 or len(found) < len(members)
     grouped = list(enumerate(60 + g for g in group))
     assert least_reachable(range(120), grouped + list(found)) == least_reachable(range(120), grouped + list(similar))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95, 100])
+def test_bands_miss_hardly_any_pair(percent):
+    bands, rows = near_duplicates.band_shape(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 2e-6
