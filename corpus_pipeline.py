@@ -24,23 +24,33 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by similarities of 0.8 or more."""
-    groups = near_duplicates.group_near_duplicates(docs, percent=80).where("doc_id = component_id")
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group linked by similarities of 0.8 or more.
+
+    Rows are told apart by a number of their own, as ids can repeat or be NULL. A document
+    without an id is kept if no other of its group has one. Texts without words are in no
+    group; of those, equal rows are kept once.
+    """
+    numbered = docs.withColumns({"_row": F.monotonically_increasing_id(), "_content": F.xxhash64(*docs.columns)})
+    numbered = saved(numbered, "numbered-documents")
+    groups = near_duplicates.group_near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), percent=80)
+    groups = groups.select(F.col("doc_id").alias("_row"), "n_shingles", "component_id")
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "_content"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = numbered.select("_row", "doc_id", "_content").join(groups, "_row").groupBy(group.alias("group"), wordless.alias("wordless")).agg(F.min(order).alias("first"))
+    return numbered.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; every document stays, if need be with an empty text."""
-    kept = repeated_passages.remove_repeats(docs, as_text=True).select("doc_id", F.col("kept").alias("_kept"))
-    new = {"text": F.col("_kept"), "n_chars": F.length("_kept").cast(docs.schema["n_chars"].dataType)}
-    return docs.drop("text").join(kept, "doc_id").select(*[new.get(c, F.col(c)).alias(c) for c in docs.columns])
+    kept = repeated_passages.remove_repeats(docs, as_text=True, carried=[c for c in docs.columns if c != "text"])
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*[new.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents by source weight; one that the mix takes twice has two rows."""
-    mixed = source_mixing.mix_sources(docs, source_mixing.MIX_WEIGHTS).where("copies > 0")
-    taken = mixed.select(F.col("doc_id").alias("_taken_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(taken, docs["doc_id"] == taken["_taken_id"]).select(*[docs[c] for c in docs.columns])
+    return source_mixing.take_mix(docs, source_mixing.MIX_WEIGHTS)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

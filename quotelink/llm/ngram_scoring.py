@@ -8,7 +8,8 @@ half of the training documents is held out in turn and judged by the other half'
 Counts cover all documents. Blocks of texts send their distinct words and word pairs
 with their counts to the part that owns their range of hashes, and get the totals back.
 
-NULL and empty texts consist of one end token.
+NULL and empty texts consist of one end token. Documents without an id are learnt from,
+in the first half.
 """
 
 from __future__ import annotations
@@ -33,9 +34,13 @@ BLOCKS_PER_PART = 4
 BUCKETS, STEP, UNSEEN = 48, 256, -(2**15)
 
 
-def half(doc_id: int) -> int:
+def half(doc_id: int | None) -> int:
     """The half of the training documents that a document belongs to, 1 or 2."""
-    return 1 + (crc32(b"half%d" % doc_id) & 1)
+    return 1 if doc_id is None else 1 + (crc32(b"half%d" % doc_id) & 1)
+
+
+def is_held_out(doc_id: int | None, folds: int, held_out: int) -> bool:
+    return doc_id is not None and crc32(b"%d" % doc_id) % folds == held_out
 
 
 def block_tokens(body: bytes, folds: int, held_out: int) -> tuple[np.ndarray, ...]:
@@ -53,7 +58,7 @@ def block_tokens(body: bytes, folds: int, held_out: int) -> tuple[np.ndarray, ..
     before[ends - n_words] = BEGIN
     shift = np.uint64(64 - KEY_BITS)
     pair = scrambled(before * np.uint64(0x9E3779B97F4A7C15) + token) >> shift
-    halves = np.array([0 if crc32(b"%d" % i) % folds == held_out else half(i) for i in ids.tolist()], np.uint64)
+    halves = np.array([0 if is_held_out(i, folds, held_out) else half(i) for i in ids.tolist()], np.uint64)
     return ids, n_tokens, scrambled(token) >> shift, pair, np.repeat(halves, n_tokens)
 
 
@@ -113,7 +118,7 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame
     n_tokens, n_known, train_tokens, base_score (words alone) and score, in log10.
     """
     spark = docs.sparkSession
-    blocks = text_blocks(docs, "lm-texts")
+    blocks = text_blocks(docs, "lm-texts").select("block", "body")
     parts = max(24, blocks.count() // BLOCKS_PER_PART)
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +196,7 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame
             weight = weights[bucket]
             gain = np.log10(1 - weight + weight * np.where(ratio == UNSEEN, 0, np.exp2(ratio / STEP)))
             score = base + np.add.reduceat(gain, np.cumsum(n_tokens) - n_tokens)
-            out = np.array([crc32(b"%d" % i) % folds == held_out for i in ids.tolist()])
+            out = np.array([is_held_out(i, folds, held_out) for i in ids.tolist()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in (ids, out, n_tokens, n_known, np.full(len(ids), total), base, score)],
                 ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
@@ -205,8 +210,8 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out: int = 1) -> DataFrame
 def training_halves(docs: DataFrame, folds: int, held_out: int) -> np.ndarray:
     """Number of training documents in either half."""
     name = F.col("doc_id").cast("long").cast("string")
-    which = F.crc32(F.concat(F.lit("half"), name)) % 2
-    rows = docs.where(F.crc32(name) % folds != held_out).groupBy(which.alias("half")).count().collect()
+    which = F.coalesce(F.crc32(F.concat(F.lit("half"), name)) % 2, F.lit(0))
+    rows = docs.where(name.isNull() | (F.crc32(name) % folds != held_out)).groupBy(which.alias("half")).count().collect()
     found = {r["half"]: r["count"] for r in rows}
     return np.array([found.get(0, 0), found.get(1, 0)], np.int64)
 

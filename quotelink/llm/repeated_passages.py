@@ -17,6 +17,7 @@ surroundings, different in each document, don't meet in one part.
 
 NULL and empty texts have nothing to remove; texts shorter than ``length`` stay whole.
 Rows with the same id count as one document and keep strings that only they share.
+Each row without an id is a document of its own, later than all that have one.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quotelink.llm.blocks import pack, pack_sorted, rows_of, text_blocks, unpack, unpack_sorted, with_replies
+from quotelink.llm.blocks import pack, pack_sorted, rows_of, text_blocks, unpack, unpack_rows, unpack_sorted, with_replies
 from quotelink.llm.store import ranges
 from quotelink.llm.suffix_array import suffix_array
 from quotelink.sources.tables import load_table
@@ -80,7 +82,7 @@ def stretches(ids: np.ndarray, sizes: np.ndarray, text: np.ndarray, length: int)
         return empty, empty, empty.astype(np.uint64), empty
     value = found[at]
     cut = np.flatnonzero(np.concatenate([[True], (value[1:] != value[:-1]) | (at[1:] != at[:-1] + 1)]))
-    return at[cut], np.diff(np.append(cut, len(at))), value[cut], ids[doc[at[cut]]]
+    return at[cut], np.diff(np.append(cut, len(at))), value[cut], np.asarray(ids)[doc[at[cut]]]
 
 
 def dealt(part: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -121,15 +123,17 @@ def equal_strings(contents: list[bytes], docs: np.ndarray, length: int) -> np.nd
     return keeper[whole]
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False, carried: list[str] | None = None) -> DataFrame:
     """Per document: doc_id, n_bytes, ``removed`` (start and end of each cut, in bytes) and what is ``kept``.
 
     ``kept`` is binary, or with ``as_text`` a string, in which characters that are
-    only partly covered stay. ``length`` is 24 at least.
+    only partly covered stay. ``length`` is 24 at least. Columns of ``docs`` named in
+    ``carried`` are returned as the fields of a column ``carried``.
     """
     if length < PIECE + 8:
         raise ValueError(f"length must be at least {PIECE + 8}")
-    blocks = text_blocks(docs, "passages")
+    whole = text_blocks(docs, "passages", carried)
+    blocks = whole.select("block", "body")
     parts = max(24, blocks.count() // BLOCKS_PER_PART)
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,10 +251,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
                 np.add.at(change, start, 1)
                 np.add.at(change, start + n + length - 1, -1)
             covered = np.cumsum(change[:-1]) > 0
-            yield kept_documents(ids, sizes, text, covered, as_text)
+            found = kept_documents(ids, sizes, text, covered, as_text)
+            yield found.append_column("carried", unpack_rows(row["carried"])) if carried else found
 
     kept = "string" if as_text else "binary"
-    return with_replies(blocks, cuts).mapInArrow(cut_out, f"doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept {kept}")
+    columns = StructType.fromDDL(f"doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept {kept}")
+    if carried:
+        columns = columns.add("carried", docs.select(*carried).schema)
+    return with_replies(whole if carried else blocks, cuts).mapInArrow(cut_out, columns)
 
 
 def hash_of(string: bytes) -> int:

@@ -6,13 +6,14 @@ without sorting: words are summed by source and hash bucket, the running sum sho
 the bucket in which the budget ends, and only that bucket is cut finer. A larger
 budget keeps all that a smaller one takes, and reruns take the same documents.
 
-NULL texts have size 0; NULL is a source of its own. Sources are few enough to
+NULL texts have size 0; NULL is a source of its own. Documents without an id are hashed
+by their text. Sources are few enough to
 list on the driver (their names and totals), documents never are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -67,20 +68,20 @@ def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return open_.select("source_no", closer.alias("threshold"))
 
 
-def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2) -> DataFrame:
-    """Per document: size, its source's size and target, and how often the mix takes it.
+def document_hash() -> Column:
+    by_id, by_text = (F.xxhash64(F.lit("mix"), c) for c in ("doc_id", "text"))
+    return F.shiftrightunsigned(F.when(F.col("doc_id").isNull(), by_text).otherwise(by_id), 64 - HASH_BITS)
 
-    Sources in code-point order (NULL last) get ``weights``, repeated as needed, of
-    ``share`` times all words; no source gets more than ``most`` times its own.
-    Returns doc_id, source, size, source_size, target, copies.
-    """
-    spark = docs.sparkSession
-    sized = docs.select(
-        "doc_id", "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 64 - HASH_BITS).alias("hash"),
-    )
-    sized = saved(sized, "document-sizes")
+
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """doc_id, source, size in words and hash of every document, saved."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    return saved(docs.select("doc_id", "source", size.alias("size"), document_hash().alias("hash")), "document-sizes")
+
+
+def source_shares(sized: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
+    """Per source (name): source_size, target, and what ``copies`` needs: whole and threshold."""
+    spark = sized.sparkSession
     totals = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
     sizes = [r["size"] for r in totals]
@@ -92,9 +93,32 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     )
     numbered = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     cut = hash_thresholds(numbered.select("source_no", "size", "hash"), sources.where("budget > 0").select("source_no", "budget"))
-    taken = numbered.join(cut, "source_no", "left")
-    extra = F.coalesce((F.col("hash") <= F.col("threshold")).cast("int"), F.lit(0))
-    return taken.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + extra).alias("copies"))
+    return sources.join(cut, "source_no", "left").select("name", "source_size", "target", "whole", "threshold")
+
+
+def with_shares(docs: DataFrame, shares: DataFrame, place: Column) -> DataFrame:
+    """``docs`` with the columns of their source, and ``copies`` by the hash ``place``."""
+    extra = F.coalesce((place <= F.col("threshold")).cast("int"), F.lit(0))
+    return docs.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("name"))).withColumn("copies", F.col("whole") + extra)
+
+
+def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2) -> DataFrame:
+    """Per document: size, its source's size and target, and how often the mix takes it.
+
+    Sources in code-point order (NULL last) get ``weights``, repeated as needed, of
+    ``share`` times all words; no source gets more than ``most`` times its own.
+    Returns doc_id, source, size, source_size, target, copies.
+    """
+    sized = document_sizes(docs)
+    mixed = with_shares(sized, source_shares(sized, weights, share, most), F.col("hash"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def take_mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2) -> DataFrame:
+    """The rows of ``docs`` that the mix of ``mix_sources`` takes, each as often as it does."""
+    shares = source_shares(document_sizes(docs), weights, share, most)
+    mixed = with_shares(docs, shares, document_hash()).where("copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 MIX_WEIGHTS = [5, 2, 1]

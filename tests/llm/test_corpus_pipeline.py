@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -23,3 +25,24 @@ def test_copies_are_near_from_four_fifths_on(spark, tiny):
     texts = [" ".join([f"{name}{i}" for i in range(104 - new)] + [f"{name}-{copy}-{i}" for i in range(new)]) for name, new in (("a", 10), ("b", 12)) for copy in "xy"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, tiny).collect()} == {0, 2, 3}
+
+
+def test_repeated_rows_and_rows_without_id(spark, tiny):
+    # Made-up documents: some are delivered several times, some have no id.
+    text = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcde"}
+    rows = [(1, text["a"])] * 3 + [(2, text["b"]), (None, text["b"]), (None, text["c"]), (None, text["c"]), (None, text["d"])]
+    rows += [(3, None)] * 2 + [(4, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    pairs = lambda found: Counter((r.doc_id, r.text) for r in found.collect())
+    once = corpus_pipeline.drop_near_duplicates(spark, docs.repartition(3), tiny)
+    assert pairs(once) == Counter([(1, text["a"]), (2, text["b"]), (None, text["c"]), (None, text["d"]), (3, None), (4, None), (None, "")])
+
+    # The other stages leave the number of deliveries as it is.
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, tiny)
+    assert cut.columns == docs.columns and cut.where("n_chars != length(text) OR source != 's'").isEmpty()
+    found = pairs(cut)
+    assert found[1, text["a"]] == 3 and found[2, text["b"]] == found[None, text["c"]] == found[None, text["d"]] == 1
+    assert found[None, ""] == 3 and found.total() == len(rows)
+    # One source gets one and a half times its words: every row once or twice.
+    taken, given = pairs(corpus_pipeline.mix_by_source(spark, docs, tiny)), pairs(docs)
+    assert taken.keys() == given.keys() and all(taken[k] in (n, 2 * n) for k, n in given.items())

@@ -54,3 +54,9 @@ def test_scores(spark):
     unseen = [found[i] for i in held if i < 400]
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)
     assert score_texts(docs.limit(0)).count() == 0
+
+
+def test_documents_without_id_are_learnt_from(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "a"), (0, "b c")], "doc_id long, text string")
+    found = sorted((r.doc_id is None, r.held_out, r.n_tokens, r.n_known, r.train_tokens) for r in score_texts(docs, held_out=crc32(b"0") % 5).collect())
+    assert found == [(False, True, 3, 2, 5), (True, False, 2, 2, 5), (True, False, 3, 3, 5)]

@@ -65,3 +65,9 @@ def test_kept_text_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "é" * 30), (2, "a" + text)], "doc_id long, text string")
     assert {r.doc_id: r.kept for r in remove_repeats(docs, as_text=True).collect()} == {1: "é" * 30, 2: "a"}
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_documents_without_id_come_last(spark):
+    docs = spark.createDataFrame([(None, "x" * 60), (None, "y" * 60), (None, "y" * 60), (7, "x" * 60)], "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.kept) for r in remove_repeats(docs, as_text=True).collect())
+    assert found == [(0, ""), (0, ""), (0, "y" * 60), (7, "x" * 60)]
