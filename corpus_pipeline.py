@@ -1,9 +1,9 @@
 """From crawled documents to encoded training text, in stages.
 
 Each stage takes the documents that its predecessor kept and returns documents with
-the same columns; the last one adds the token ids. A stage's result is written below
-the cluster's shared folder and read again, so a lost executor never sets the run
-back further than to the stage it was lost in.
+the same columns; the last one adds the token ids and the text that they decode to.
+A stage's result is written below the cluster's shared folder and read again, so a lost
+executor never sets the run back further than to the stage it was lost in.
 """
 
 from __future__ import annotations
@@ -54,8 +54,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids of every text."""
-    return docs.withColumn("token_ids", sentencepiece_bpe.encode_text("text", sentencepiece_bpe.model_path()))
+    """Add the token ids of every text, and the text decoded from them."""
+    return sentencepiece_bpe.encoded_documents(docs, sentencepiece_bpe.model_path())
 
 
 STAGES = [

@@ -15,9 +15,10 @@ def test_all_stages(spark, tiny):
         docs = corpus_pipeline.saved(stage(spark, docs, tiny), "stage")
         assert docs.columns[: len(columns)] == columns
         counts.append(docs.count())
-    assert docs.columns[len(columns) :] == ["token_ids"]
+    assert docs.columns[len(columns) :] == ["token_ids", "decoded"]
     assert 0.7 * counts[0] < counts[1] < counts[0] and 0.7 * counts[1] < counts[2] < counts[1] and counts[3] == counts[2]
     assert docs.where("size(token_ids) = 0 AND text != ''").count() == 0
+    assert docs.where("NOT decoded <=> text").count() == 0
 
 
 def test_copies_are_near_from_four_fifths_on(spark, tiny):
