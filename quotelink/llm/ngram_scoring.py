@@ -81,7 +81,7 @@ def totals(group: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[list
     keys = np.concatenate([g[0] for g in group])
     known = np.unique(keys)
     at = np.searchsorted(known, keys)
-    one, two = (np.bincount(at, np.concatenate([g[k] for g in group]), len(known)).astype(np.uint32) for k in (1, 2))
+    one, two = (np.bincount(at, np.concatenate([g[k] for g in group]), len(known)).astype(np.int64) for k in (1, 2))
     bounds = np.cumsum([0, *(len(g[0]) for g in group)])
     return [(one[at[a:b]], two[at[a:b]]) for a, b in zip(bounds, bounds[1:])], int((one + two > 0).sum())
 

@@ -11,7 +11,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from quotelink.llm.ngram_scoring import score_texts
+from quotelink.llm.ngram_scoring import score_texts, totals
 from quotelink.llm.words import word_hashes
 
 
@@ -60,3 +60,9 @@ def test_documents_without_id_are_learnt_from(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a"), (0, "b c")], "doc_id long, text string")
     found = sorted((r.doc_id is None, r.held_out, r.n_tokens, r.n_known, r.train_tokens) for r in score_texts(docs, held_out=crc32(b"0") % 5).collect())
     assert found == [(False, True, 3, 2, 5), (True, False, 2, 2, 5), (True, False, 3, 3, 5)]
+
+
+def test_totals_beyond_32_bits():
+    keys, many, none = np.array([7], np.uint64), np.array([2**31], np.uint32), np.array([0], np.uint32)
+    found, known = totals([(keys, many, none), (keys, many, many)])
+    assert [(int(a[0]), int(b[0])) for a, b in found] == [(2**32, 2**31)] * 2 and known == 1
