@@ -14,6 +14,7 @@ import codecs
 import os
 import re
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ from quotelink.sources.tables import load_table
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
-# Distinct units remembered by a Python worker before it starts afresh.
-REMEMBERED_UNITS = 400_000
+# Distinct units remembered by a Python worker, and how many of them, the most used, outlast the limit.
+REMEMBERED_UNITS, KEPT_UNITS = 120_000, 40_000
+# Merging pairs lie in a hash table of so many slots.
+SLOT_BITS, HASH_FACTOR = 20, np.uint64(0x9E3779B97F4A7C15)
 
 codecs.register_error("mark_each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -68,8 +71,7 @@ class PieceTable:
             if s[:k] in number and s[k:] in number
         ]
         left, right, merged = np.array(splits, np.int64).reshape(-1, 3).T
-        order = np.argsort(left << 32 | right)
-        self.pair_keys, self.pair_merged = (left << 32 | right)[order], merged[order].astype(np.int32)
+        self.place_pairs(left << 32 | right, merged)
         self.rank = np.append(rank, np.full(len(loose), NO_PAIR, np.int32))
         # After such a merge a neighbouring pair may come before the other occurrences.
         self.overtaken = np.zeros(len(symbols), bool)
@@ -89,19 +91,49 @@ class PieceTable:
         self.text_lengths = np.array([len(t) for t in text])
         self.text_starts = np.cumsum(self.text_lengths) - self.text_lengths
         self.text_bytes = np.frombuffer(b"".join(text), np.uint8)
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.known_ids = np.zeros(0, np.int32)
-        self.known_starts = np.zeros(0, np.int64)
-        self.known_lengths = np.zeros(0, np.int64)
+        self.known_starts, self.known_lengths, self.known_uses = np.zeros((3, 0), np.int64)
+
+    def forget_rare(self) -> None:
+        """Keep the ``KEPT_UNITS`` most used units; their uses are halved, so that old ones fade."""
+        units = list(self.known)
+        kept = np.sort(np.argsort(-self.known_uses, kind="stable")[:KEPT_UNITS])
+        self.known = {units[i]: n for n, i in enumerate(kept.tolist())}
+        lengths = self.known_lengths[kept]
+        self.known_ids = self.known_ids[ranges(self.known_starts[kept], lengths)]
+        self.known_starts, self.known_lengths, self.known_uses = np.cumsum(lengths) - lengths, lengths, self.known_uses[kept] // 2
+
+    def place_pairs(self, keys: np.ndarray, merged: np.ndarray) -> None:
+        """Put every pair into the first free slot from its hash on; few lie further than one away."""
+        self.slot_keys, self.slot_merged = np.full(1 << SLOT_BITS, -1), np.full(1 << SLOT_BITS, -1, np.int32)
+        self.probes = 0
+        while len(keys):
+            slot = self.slots(keys) + self.probes & (1 << SLOT_BITS) - 1
+            free = self.slot_keys[slot] == -1
+            self.slot_keys[slot[free]] = keys[free]
+            placed = self.slot_keys[slot] == keys
+            self.slot_merged[slot[placed]] = merged[placed]
+            keys, merged = keys[~placed], merged[~placed]
+            self.probes += 1
+
+    @staticmethod
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * HASH_FACTOR) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
     def pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The symbol each pair merges into, or -1."""
-        key = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-        return np.where((self.pair_keys[at] == key) & (left >= 0) & (right >= 0), self.pair_merged[at], -1)
+        key = np.where((left >= 0) & (right >= 0), left << 32 | right, -2)
+        slot = self.slots(key)
+        into = np.where(self.slot_keys[slot] == key, self.slot_merged[slot], -1)
+        # A taken slot may have sent the pair on.
+        open_ = np.flatnonzero((into < 0) & (self.slot_keys[slot] != -1))
+        for probe in range(1, self.probes):
+            slot = self.slots(key[open_]) + probe & (1 << SLOT_BITS) - 1
+            hit = self.slot_keys[slot] == key[open_]
+            into[open_[hit]] = self.slot_merged[slot[hit]]
+            open_ = open_[~hit & (self.slot_keys[slot] != -1)]
+        return into
 
     def merge_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all units one after another, and how many each unit has."""
@@ -143,7 +175,7 @@ class PieceTable:
             symbol, unit, into = symbol[keep], unit[keep], into[keep]
             if not len(symbol):
                 break
-            changed = np.unique(np.concatenate([moved, moved[moved > 0] - 1]))
+            changed = np.concatenate([moved, moved[moved > 0] - 1])
             has_next = changed[changed + 1 < len(symbol)]
             has_next = has_next[unit[has_next] == unit[has_next + 1]]
             into[changed] = -1
@@ -182,15 +214,20 @@ class PieceTable:
         if not units:
             return np.zeros(0, np.int32), per_text
         if len(self.known) > REMEMBERED_UNITS:
-            self.forget()
-        new = list(set(units) - self.known.keys())
-        if new:
+            self.forget_rare()
+        which = np.fromiter(map(self.known.get, units, repeat(-1)), np.int64, len(units))
+        missing = np.flatnonzero(which < 0)
+        if len(missing):
+            unknown = [units[i] for i in missing.tolist()]
+            new = list(dict.fromkeys(unknown))
             ids, sizes = self.merge_units(new)
             self.known_starts = np.append(self.known_starts, len(self.known_ids) + np.cumsum(sizes) - sizes)
             self.known_lengths = np.append(self.known_lengths, sizes)
+            self.known_uses = np.append(self.known_uses, np.zeros(len(new), np.int64))
             self.known_ids = np.append(self.known_ids, ids)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        which = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+            which[missing] = np.fromiter(map(self.known.__getitem__, unknown), np.int64, len(unknown))
+        self.known_uses += np.bincount(which, minlength=len(self.known))
         lengths = self.known_lengths[which]
         total = np.append(0, np.cumsum(lengths))
         ends = np.cumsum(per_text)
