@@ -37,6 +37,8 @@ SHINGLE_WORDS = 5
 MISSED, MOST_MINIMA = 2e-6, 170
 # A chunk of a large bucket holds about so many shingles; each member counts for some more.
 CHUNK_SHINGLES, MEMBER_SHINGLES = 2_000_000, 1000
+# So many documents are unpacked at once.
+SKETCHED = 500
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -95,9 +97,9 @@ def sketch(batches: Iterator[pa.RecordBatch], percent: int = 85) -> Iterator[pa.
     """Set size, digest of the set, band keys and a signature of one byte for each minimum."""
     n_bands, n_rows = band_shape(percent)
     hashes = hash_functions(n_bands * n_rows)
-    for batch in batches:
+    for batch in (b.slice(s, SKETCHED) for b in batches for s in range(0, b.num_rows, SKETCHED)):
         at = 0
-        for texts in text_slices([t or "" for t in batch.column(1).to_pylist()]):
+        for texts in text_slices([t or "" for t in batch.column(1).to_pylist()], 1_000_000):
             ids = batch.column(0).slice(at, len(texts))
             at += len(texts)
             sets = shingle_sets(texts)

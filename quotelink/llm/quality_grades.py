@@ -7,7 +7,8 @@ often a word repeats the one before it, all as shares of the text.
 
 Training reads at most ``per_grade`` rated texts of each grade (the lowest hashes)
 and weighs them by how common the grade is; grading covers every whole text. NULL
-and empty texts have no features and get the grades' base rates.
+and empty texts have no features and get the grades' base rates. Without rated texts of
+two grades there is nothing to learn, and every text is acceptable.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from quotelink.sources.tables import load_table
 
 FEATURES = 1 << 15
-REMEMBERED_WORDS = 500_000
+# A worker process keeps them after its task, beside what the next stage needs.
+REMEMBERED_WORDS = 50_000
 UPPER, LOWER, DIGITS, MARKS = (re.compile(p) for p in (r"[A-ZÀ-Þ]+", r"[a-zß-ÿ]+", r"\d+", r"(\W)\1+"))
 
 
@@ -36,6 +38,9 @@ class GradeModel(NamedTuple):
     thresholds: tuple[float, ...]
 
 
+ACCEPT_ALL = GradeModel(bytes(4 * FEATURES), (-40.0,))
+
+
 def shape(word: str) -> str:
     """The kinds of characters of a word, runs shortened to one."""
     if word.isalpha() and word[1:].islower():
@@ -107,7 +112,7 @@ def train_grades(docs: DataFrame, ratings: DataFrame, per_grade: int = 1500) ->
     rated = ratings.where("grade IS NOT NULL").groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     counts = dict(rated.groupBy("grade").agg(F.count("*")).collect())
     if len(counts) < 2:
-        raise ValueError("ratings need at least two different grades")
+        return ACCEPT_ALL
     levels = sorted(counts)
     sample = None
     for k, level in enumerate(levels):
@@ -124,6 +129,8 @@ def train_grades(docs: DataFrame, ratings: DataFrame, per_grade: int = 1500) ->
         )
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("grade", features("text").alias("f")).toArrow()
+    if len(set(rows["grade"].to_pylist())) < 2:
+        return ACCEPT_ALL
     numbers, values = (rows["f"].combine_chunks().field(k) for k in ("numbers", "values"))
     texts = [(n.values.to_numpy().astype(np.int64), v.values.to_numpy()) for n, v in zip(numbers, values)]
     rates = np.array([counts[level] for level in levels], float)
@@ -136,7 +143,10 @@ def unpacked(weights: bytes) -> np.ndarray:
 
 
 def grade_texts(docs: DataFrame, model: GradeModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``expected_grade`` and ``acceptable``, the probability of a grade above the lowest."""
+    """``docs`` with ``expected_grade`` and ``acceptable``, the probability of a grade above the lowest.
+
+    Columns of these names are replaced.
+    """
     packed, thresholds = model.weights, np.array(model.thresholds)
 
     @F.arrow_udf("struct<expected:double,acceptable:double>")

@@ -7,8 +7,8 @@ the bucket in which the budget ends, and only that bucket is cut finer. A larger
 budget keeps all that a smaller one takes, and reruns take the same documents.
 
 NULL texts have size 0; NULL is a source of its own. Documents without an id are hashed
-by their text. Sources are few enough to
-list on the driver (their names and totals), documents never are.
+by their text. Sources are few enough to list on the driver (their names and totals)
+and to send to every executor; documents never are, nor are they shuffled by source.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     open_ = budgets.select("source_no", F.lit(0).cast("bigint").alias("prefix"), F.col("budget").alias("room"))
     shift = HASH_BITS
     while shift > 0:
-        inside = sized.join(open_, "source_no").where(F.shiftright("hash", shift) == F.col("prefix"))
+        inside = sized.join(F.broadcast(open_), "source_no").where(F.shiftright("hash", shift) == F.col("prefix"))
         shift -= BUCKET_BITS
         buckets = inside.groupBy("source_no", "room", F.shiftright("hash", shift).alias("bucket")).agg(F.sum("size").alias("words"))
         order = Window.partitionBy("source_no").orderBy("bucket")
@@ -91,7 +91,7 @@ def source_shares(sized: DataFrame, weights: list[float], share: float, most: fl
         [(i, r.source, s, t, w, t - w * s) for i, (r, s, t, w) in enumerate(zip(totals, sizes, targets, whole))],
         "source_no int, name string, source_size bigint, target double, whole int, budget double",
     )
-    numbered = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    numbered = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     cut = hash_thresholds(numbered.select("source_no", "size", "hash"), sources.where("budget > 0").select("source_no", "budget"))
     return sources.join(cut, "source_no", "left").select("name", "source_size", "target", "whole", "threshold")
 
@@ -115,10 +115,14 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
 
 
 def take_mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2) -> DataFrame:
-    """The rows of ``docs`` that the mix of ``mix_sources`` takes, each as often as it does."""
+    """The rows of ``docs`` that the mix of ``mix_sources`` takes, each as often as it does.
+
+    Other columns are carried along, whatever their names.
+    """
     shares = source_shares(document_sizes(docs), weights, share, most)
-    mixed = with_shares(docs, shares, document_hash()).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    packed = docs.select(F.struct("*").alias("row"), "source", document_hash().alias("hash"))
+    mixed = with_shares(packed, shares, F.col("hash")).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 MIX_WEIGHTS = [5, 2, 1]

@@ -47,3 +47,18 @@ def test_repeated_rows_and_rows_without_id(spark, tiny):
     # One source gets one and a half times its words: every row once or twice.
     taken, given = pairs(corpus_pipeline.mix_by_source(spark, docs, tiny)), pairs(docs)
     assert taken.keys() == given.keys() and all(taken[k] in (n, 2 * n) for k, n in given.items())
+
+
+def test_empty_tables_and_columns_named_like_results(spark, tiny, scratch):
+    # Made-up documents; the extra columns bear names that stages use for their own results.
+    rows = [(i, f"Words of text {i} run on for a while.", "s", "mine", 1.0, 2.0, 3, 4) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, name string, target double, acceptable double, copies int, hash int")
+    corpus_pipeline.load_table(spark, tiny, "labels").limit(0).write.parquet(f"{scratch}/labels.parquet")
+    for data in (docs, docs.limit(0)):
+        n = data.count()
+        for _, stage in corpus_pipeline.STAGES:
+            columns = data.columns
+            data = corpus_pipeline.saved(stage(spark, data, scratch), "stage")
+            assert data.columns[: len(columns)] == columns
+            assert data.where("NOT (name = 'mine' AND target = 1 AND acceptable = 2 AND copies = 3 AND hash = 4)").isEmpty()
+        assert data.select("doc_id").distinct().count() == n

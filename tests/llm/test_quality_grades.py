@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pytest
 
 from quotelink.llm.quality_grades import fit_grades, grade_texts, text_features, train_grades
 
@@ -34,10 +33,11 @@ def test_unseen_texts_get_their_grade(spark):
     assert len(graded) == 452
 
 
-def test_thresholds_rise_and_one_grade_is_refused(spark):
+def test_thresholds_rise_and_one_grade_accepts_all(spark):
     texts = [text_features(t) for t in ("a b", "A! B!", "a c", "")] * 5
     model = fit_grades(texts, np.array([2, 0, 1, 1] * 5), np.array([0.25, 0.5, 0.25]))
     assert model.thresholds[0] < model.thresholds[1]
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
-    with pytest.raises(ValueError):
-        train_grades(docs, spark.createDataFrame([(1, 1)], "doc_id long, grade int"))
+    rated = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, grade int")
+    for known, ratings in ((docs, rated.limit(0)), (docs, rated), (docs.limit(0), rated)):
+        assert grade_texts(docs, train_grades(known, ratings)).first().acceptable > 0.999
