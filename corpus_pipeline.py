@@ -20,7 +20,8 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Keep the documents whose grade is acceptable with a probability of one half or more."""
     ratings = quality_grades.ratings_from_labels(load_table(spark, data_dir, "labels"))
     model = quality_grades.train_grades(docs, ratings)
-    return quality_grades.grade_texts(docs, model).where("acceptable >= 0.5").select(docs.columns)
+    packed = docs.select(F.struct("*").alias("row"), "text")
+    return quality_grades.grade_texts(packed, model).where("acceptable >= 0.5").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +45,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; every document stays, if need be with an empty text."""
     kept = repeated_passages.remove_repeats(docs, as_text=True, carried=[c for c in docs.columns if c != "text"])
-    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
+    new = {"text": F.col("kept")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
     return kept.select(*[new.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
 
 
