@@ -14,6 +14,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from quotelink.functions import utc_day
 from quotelink.session import ensure_checkpoint_dir
 
 
@@ -155,6 +156,43 @@ def pagerank(
     return scores if personal is None else scores.where(F.col("score") > 0)
 
 
+def pagerank_by_day(links: DataFrame, damping: float = 0.85, tol: float = 1e-5, span: int = 8) -> DataFrame:
+    """PageRank of each UTC day's own graph, all days in one run: day, host and score.
+
+    A day's ranks are in proportion to x = 1 + d (sum over u -> v of x(u) / outdeg(u)):
+    hosts without outgoing edges hand their rank to all alike, as the jump to a random
+    host does, so both only scale x and scores follow by making a day sum to 1. ``span``
+    rounds run between checkpoints. A day leaves the run once a round moves its x by less
+    than ``tol`` in total; as x is 1 or more, every score is then right to five digits.
+    """
+    dated = _cut(links.where("ts IS NOT NULL").select(utc_day("ts").alias("day"), "src", "dst").distinct())
+    edges = dated.where("src != dst")
+    degrees = edges.groupBy("day", "src").agg(F.count("*").alias("deg"))
+    edges = _cut(edges.join(degrees, ["day", "src"]).select("day", "src", "dst", (damping / F.col("deg")).alias("w")))
+    nodes = _cut(dated.select("day", F.explode(F.array("src", "dst")).alias("host")).distinct().withColumn("x", F.lit(1.0)))
+
+    def moved(state: DataFrame) -> DataFrame:
+        sent = edges.join(state.withColumnRenamed("host", "src"), ["day", "src"]).select("day", F.col("dst").alias("host"), (F.col("x") * F.col("w")).alias("x"))
+        return nodes.unionByName(sent).groupBy("day", "host").agg(F.sum("x").alias("x"))
+
+    settled, state = None, nodes
+    while True:
+        for _ in range(span - 1):
+            state = moved(state)
+        before = _cut(state)
+        after = _cut(moved(before).join(before.withColumnRenamed("x", "old"), ["day", "host"]))
+        change = after.groupBy("day").agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("change"))
+        still = _cut(change.where(F.col("change") >= tol).select("day"))
+        done = after.join(still, "day", "left_anti").select("day", "host", "x")
+        settled = done if settled is None else settled.unionByName(done)
+        if still.isEmpty():
+            break
+        state = after.join(still, "day", "left_semi").select("day", "host", "x")
+        edges, nodes = (_cut(t.join(still, "day", "left_semi")) for t in (edges, nodes))
+    totals = settled.groupBy("day").agg(F.sum("x").alias("total"))
+    return settled.join(totals, "day").select("day", "host", (F.col("x") / F.col("total")).alias("score"))
+
+
 def hits(links: DataFrame, tol: float = 1e-12, max_iter: int = 10_000) -> DataFrame:
     """Hub and authority scores, each scaled to sum 1, from hub = 1 everywhere.
 

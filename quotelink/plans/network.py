@@ -15,6 +15,11 @@ def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ga.pagerank(inputs.links(spark, data_dir)).select("host", F.col("score").alias("pagerank"))
 
 
+def host_pagerank_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prominent each host was on each day, by the links of that day alone."""
+    return ga.pagerank_by_day(inputs.links(spark, data_dir)).select("day", "host", F.col("score").alias("pagerank"))
+
+
 def allow_list_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ga.pagerank(inputs.links(spark, data_dir), personal=inputs.allow_list(spark, data_dir))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelink.operators import quotes as q
+from quotelink.operators import spread
 from quotelink.operators.export import order_results as order_results_op
 from quotelink.plans import inputs
 
@@ -49,6 +50,11 @@ def host_quote_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.host_quote_overlap(inputs.quote_keys(spark, data_dir), inputs.allow_list(spark, data_dir))
 
 
+def quote_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hosts took up each phrase after a host they link to, and how much later."""
+    return spread.quote_cascades(inputs.quote_keys(spark, data_dir), inputs.links(spark, data_dir))
+
+
 def near_duplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.near_duplicate_quotes(inputs.quote_keys(spark, data_dir))
 

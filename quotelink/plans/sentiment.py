@@ -9,6 +9,7 @@ from quotelink.functions import clean_token, raw_tokens, utc_day
 from quotelink.operators import quotes as q
 from quotelink.operators import sentiment as s
 from quotelink.operators.graph import restrict_posts
+from quotelink.operators.tone import sentiment_trend
 from quotelink.plans import inputs
 
 
@@ -53,6 +54,12 @@ def host_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("host", "day", "quotes", "pos_hits", "neg_hits", "sentiment")
 
 
+def host_sentiment_trend(spark: SparkSession, data_dir: str, first: str = "2008-08-01", last: str = "2009-04-30") -> DataFrame:
+    """Per listed host, how its daily sentiment rose or fell between two days, both included."""
+    daily = host_daily_sentiment(spark, data_dir)
+    return sentiment_trend(daily.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date"))))
+
+
 def corpus_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = inputs.posts(spark, data_dir).where(F.col("ts").isNotNull()).withColumn(
         "day", utc_day("ts")
