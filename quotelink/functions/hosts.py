@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000..U+0020 at either end of a value, as Java's String.trim removes.
-CTL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# ``\z`` is the very end; ``$`` also matches before a final line break such as U+2028.
+CTL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def trim_ctl(col: Column | str) -> Column:

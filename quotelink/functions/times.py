@@ -13,28 +13,36 @@ from pyspark.sql import functions as F
 
 from quotelink.functions.hosts import trim_ctl
 
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
-def epoch_seconds(time: Column | str, tz: str = "UTC") -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 UTC of a time read in zone ``tz``."""
+def clock_time(time: Column | str, tz: str) -> Column:
+    """The moment at which clocks in zone ``tz`` show a time; NULL if they never do.
+
+    Of a time that clocks show twice, as when summer time ends, the first one counts.
+    """
     text = trim_ctl(F.col(time) if isinstance(time, str) else time)
     fields = F.split(text, "[- :]")
     part = [F.get(fields, i).try_cast("int") for i in range(6)]
-    stamp = F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], part[5], F.lit(tz))
-    seconds = F.unix_seconds(stamp)
+    stamp = F.try_make_timestamp(*part, F.lit(tz))
     # make_timestamp rolls second 60 into the next minute; a clock never shows it.
-    valid = text.rlike(TIME_PATTERN) & (part[5] < 60) & (seconds >= 0)
-    return F.when(valid, seconds)
+    real = text.rlike(TIME_PATTERN) & (part[5] < 60)
+    if tz != "UTC":
+        # It moves a time that the clocks skip on, so that they then show another one.
+        shown = F.unix_seconds(F.from_utc_timestamp(stamp, tz))
+        real = real & (shown == F.unix_seconds(F.try_make_timestamp(*part, F.lit("UTC"))))
+    return F.when(real, stamp)
 
 
-def time_parses(time: Column | str) -> Column:
-    """True where the text is a well-formed, real calendar time (any year from 0000)."""
-    text = trim_ctl(F.col(time) if isinstance(time, str) else time)
-    fields = F.split(text, "[- :]")
-    part = [F.get(fields, i).try_cast("int") for i in range(6)]
-    stamp = F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], part[5], F.lit("UTC"))
-    return F.coalesce(text.rlike(TIME_PATTERN) & (part[5] < 60) & stamp.isNotNull(), F.lit(False))
+def epoch_seconds(time: Column | str, tz: str = "UTC") -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 UTC of a time read in zone ``tz``."""
+    seconds = F.unix_seconds(clock_time(time, tz))
+    return F.when(seconds >= 0, seconds)
+
+
+def time_parses(time: Column | str, tz: str = "UTC") -> Column:
+    """True where the text is a well-formed time that clocks in ``tz`` show (any year from 0000)."""
+    return clock_time(time, tz).isNotNull()
 
 
 def utc_day(seconds: Column | str) -> Column:

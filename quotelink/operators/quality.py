@@ -11,7 +11,7 @@ from quotelink.functions.hosts import url_is_illegal
 from quotelink.functions.times import time_parses
 
 
-def stat_columns(tags: str = "PTQL", line_col: str = "line") -> list:
+def stat_columns(tags: str = "PTQL", line_col: str = "line", tz: str = "UTC") -> list:
     """Aggregate columns of the bad-line report over a raw ``line`` column.
 
     ``bad_url``: P or L values that are not legal URI syntax. ``bad_misc``: legal
@@ -31,7 +31,7 @@ def stat_columns(tags: str = "PTQL", line_col: str = "line") -> list:
     missing = checked & value.isNull()
     bad_url = checked & is_url & value.isNotNull() & illegal
     bad_host = checked & is_url & value.isNotNull() & ~illegal & raw_host.isNull()
-    bad_time = checked & (tag == "T") & value.isNotNull() & ~time_parses(value)
+    bad_time = checked & (tag == "T") & value.isNotNull() & ~time_parses(value, tz)
     return [
         F.count_if(text != "").alias("total_lines"),
         F.count_if(bad_url).alias("bad_url"),
@@ -130,7 +130,7 @@ def lexicon_audit(word_lists: DataFrame) -> DataFrame:
     w = F.col("word")
     status = (
         F.when(w == "", "empty")
-        .when(w.rlike(r"^[\x00-\x20]|[\x00-\x20]$"), "padded")
+        .when(w.rlike(r"^[\x00-\x20]|[\x00-\x20]\z"), "padded")
         .when(F.col("nth") > 1, "repeat")
         .when(F.col("n_lists") > 1, "both")
         .otherwise("ok")

@@ -61,14 +61,14 @@ def dump_links(resolved: DataFrame) -> DataFrame:
     return g.extract_links(resolved, id_cols=POST_KEY)
 
 
-def observed_lines(lines: DataFrame, tags: str) -> tuple[DataFrame, Observation]:
+def observed_lines(lines: DataFrame, tags: str, tz: str = "UTC") -> tuple[DataFrame, Observation]:
     """The lines, with the job's bad-line counts observed while the job reads them.
 
     The counts come from the same pass that parses the posts, so the dump files
     are not read again just to count their bad lines.
     """
     observation = Observation()
-    return lines.observe(observation, *qa.stat_columns(tags)), observation
+    return lines.observe(observation, *qa.stat_columns(tags, tz=tz)), observation
 
 
 def write_stats(spark: SparkSession, observation: Observation, output: str) -> None:
@@ -107,9 +107,9 @@ def node_degree_job(spark: SparkSession, dump, output: str) -> JobResult:
 
 def edge_timestamps_job(spark: SparkSession, dump, host_list, output: str, tz: str = "UTC") -> JobResult:
     """First time each pair of listed hosts was linked, as ``a,b<TAB>seconds``."""
-    lines, observation = observed_lines(lines_of(spark, dump), "PTL")
+    lines, observation = observed_lines(lines_of(spark, dump), "PTL", tz)
     hosts = hosts_of(spark, host_list)
-    posts = g.restrict_posts(resolve_dump_posts(parse_post_lines(lines), tz), hosts)
+    posts = g.restrict_posts(resolve_dump_posts(parse_post_lines(lines, tz=tz), tz), hosts)
     edges = g.edge_first_seen(dump_links(posts), hosts)
     sinks.write_results(edges, output, "edge")
     write_stats(spark, observation, output)
@@ -118,8 +118,8 @@ def edge_timestamps_job(spark: SparkSession, dump, host_list, output: str, tz: s
 
 def url_quotes_job(spark: SparkSession, dump, host_list, output: str, tz: str = "UTC") -> JobResult:
     """Quotes each listed host published at each second, as ``ts,host<TAB>content``."""
-    lines, observation = observed_lines(lines_of(spark, dump), "PTQ")
-    posts = resolve_dump_posts(parse_post_lines(lines), tz)
+    lines, observation = observed_lines(lines_of(spark, dump), "PTQ", tz)
+    posts = resolve_dump_posts(parse_post_lines(lines, tz=tz), tz)
     grouped = q.quotes_by_host_time(q.post_quotes(posts, id_cols=POST_KEY), hosts_of(spark, host_list))
     sinks.write_results(grouped, output, "quotes")
     write_stats(spark, observation, output)

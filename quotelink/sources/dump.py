@@ -39,11 +39,11 @@ def tagged_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_post_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def parse_post_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES, tz: str = "UTC") -> DataFrame:
     """Posts from a lines table ``(file, line_no, line)``.
 
     One row per ``P`` line: ``file``, ``line_no`` of the P line, ``url`` (its value,
-    NULL if absent), ``time`` (the last T value that parses, else the last T value),
+    NULL if absent), ``time`` (the last T value that parses in zone ``tz``, else the last one),
     ``quotes`` and ``links`` (all Q and L values, in line order). Lines outside a
     post, unknown tags and tagged lines without a value are ignored.
     """
@@ -102,7 +102,7 @@ def parse_post_lines(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     time_rank = F.when(
         F.col("tag") == "T",
         F.struct(
-            time_parses(F.col("value")).alias("parses"),
+            time_parses(F.col("value"), tz).alias("parses"),
             F.col("line_no"),
         ),
     )
@@ -126,7 +126,8 @@ def read_dump_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Line numbers come from each split's position in its file: rows of one split are
     numbered consecutively within their task, and each split is offset by the line
-    counts of the splits before it (a small per-split table). No file is ever read
+    counts of the splits before it. That table has one short row for each split, so it is
+    sent to every task and the text itself stays where it was read. No file is ever read
     by one task for the sake of numbering; gzip files are one split by nature.
     """
     raw = spark.read.text(paths).select(
@@ -147,7 +148,7 @@ def read_dump_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         "first_row",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
     )
-    return raw.join(splits, ["file", "split_start"]).select(
+    return raw.join(F.broadcast(splits), ["file", "split_start"]).select(
         "file",
         (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),
         "line",

@@ -1,8 +1,11 @@
 """Start the dump-file jobs from the command line, for ``spark-submit``.
 
-    spark-submit submit.py degree --input DUMPS --output FOLDER
-    spark-submit submit.py edges  --input DUMPS --hosts FILE --output FOLDER [--time-zone ZONE]
-    spark-submit submit.py quotes --input DUMPS --hosts FILE --output FOLDER [--time-zone ZONE]
+    python -m quotelink.package quotelink.zip
+    spark-submit --py-files quotelink.zip submit.py degree --input DUMPS --output FOLDER
+    spark-submit --py-files quotelink.zip submit.py edges  --input DUMPS --hosts FILE --output FOLDER
+    spark-submit --py-files quotelink.zip submit.py quotes --input DUMPS --hosts FILE --output FOLDER
+
+Each takes ``--time-zone ZONE`` for the times in the dump files. Degrees do not depend on it.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ def arguments(args: list[str] | None = None) -> argparse.Namespace:
         job.add_argument("--output", required=True, help="a folder that does not exist yet")
         if needs_hosts:
             job.add_argument("--hosts", required=True, help="file with one listed host a line")
-            job.add_argument("--time-zone", default="UTC", help="zone of the times in the dump files")
+        job.add_argument("--time-zone", default="UTC", help="zone of the times in the dump files")
     return parser.parse_args(args)
 
 
