@@ -2,8 +2,8 @@
 
 Each job parses dump lines into posts, resolves hosts and times, runs the analysis
 and writes its result to a new folder (failing if it exists), with the bad-line
-counts of the tags it reads in ``_stats`` beside the result. List files are small
-and shared with every task through a size-checked broadcast join.
+counts of the tags it reads in ``_stats`` beside the result. Spark broadcasts the
+list files if their size allows it.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from quotelink.sources import (
     resolved_posts,
     unique_posts,
 )
+from quotelink.streaming.tables import committed
 
 POST_KEY = ("file", "line_no")
 # Files that a run writes for one day at most; a day's posts are spread over them.
@@ -174,35 +175,58 @@ def chained_corpus_run(spark: SparkSession, dump, output_root: str, k: int = 500
 
 
 def posts_ingest_job(spark: SparkSession, dump, output_root: str) -> JobResult:
-    """Add dump files to a table of clean posts and a quarantine of the others.
+    """Add dump files to a table of clean posts and to a quarantine table of the others.
 
-    A run parses its files once and writes all posts, by UTC day, with the reason for
-    quarantine. It then commits by listing its files. Readers take each file's posts
-    from the last run that lists it (see ``ingested``), so earlier files stay, a
-    repeated file replaces itself, and an unfinished run is not seen.
+    Below ``output_root``, ``posts`` holds posts with a host and a time by UTC day,
+    ``quarantine`` the rest as given with the reason, and ``stats`` the bad-line counts.
+    A run writes its part of each and commits them together by listing its files with
+    a mark of their content in ``files``. Files listed with the same mark are passed over,
+    so a repeated run writes nothing; a corrected file replaces its former posts.
     """
     lines = lines_of(spark, dump)
+    content = F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)"))
+    files = lines.groupBy("file").agg(F.count("*").alias("lines"), content.alias("content"))
+    if committed(spark, f"{output_root}/files"):
+        files = files.join(listed_files(spark, output_root), ["file", "lines", "content"], "left_anti")
+        if files.isEmpty():
+            return JobResult(output_root, ingested(spark, output_root)[0])
+    work = fresh_dir(spark, "ingest-work")
+    files.write.parquet(f"{work}/files")
+    files = spark.read.schema(files.schema).parquet(f"{work}/files")
+    lines = lines.join(files, "file", "left_semi")
     no_host, no_time = F.col("host").isNull(), F.col("ts").isNull()
     posts = parse_post_lines(lines).select(
-        *POST_KEY, "url", "time", url_host("url").alias("host"), epoch_seconds("time").alias("ts"),
-        q.non_empty_quotes().alias("quotes"), "links",
-    )
-    reason = F.when(no_host & no_time, "both").when(no_host, "host").when(no_time, "time")
-    run = time.time_ns()
-    posts.withColumns({"reason": reason, "day": utc_day("ts")}).repartition("day", F.pmod(F.hash(*POST_KEY), F.lit(DAY_FILES))).write.partitionBy("day").mode(
-        "errorifexists"
-    ).parquet(f"{output_root}/posts/run={run}")
-    qa.ingest_stats(lines).coalesce(1).write.mode("errorifexists").parquet(f"{output_root}/stats/run={run}")
-    lines.select("file").distinct().write.mode("errorifexists").parquet(f"{output_root}/files/run={run}")
+        *POST_KEY, "url", "time", url_host("url").alias("host"), epoch_seconds("time").alias("ts"), "quotes", "links",
+    ).withColumn("reason", F.when(no_host & no_time, "both").when(no_host, "host").when(no_time, "time"))
+    posts.write.parquet(f"{work}/posts")
+    posts = spark.read.schema(posts.schema).parquet(f"{work}/posts")
+
+    run = f"run={time.time_ns()}"
+    clean = posts.where("reason IS NULL").select(*POST_KEY, "host", "ts", q.non_empty_quotes().alias("quotes"), "links", utc_day("ts").alias("day"))
+    spread = F.pmod(F.hash(*POST_KEY), F.lit(DAY_FILES))
+    clean.repartition("day", spread).write.partitionBy("day").mode("errorifexists").parquet(f"{output_root}/posts/{run}")
+    rejected = posts.where("reason IS NOT NULL").select(*POST_KEY, "url", "time", "quotes", "links", "reason")
+    rejected.write.mode("errorifexists").parquet(f"{output_root}/quarantine/{run}")
+    qa.ingest_stats(lines).coalesce(1).write.mode("errorifexists").parquet(f"{output_root}/stats/{run}")
+    files.write.mode("errorifexists").parquet(f"{output_root}/files/{run}")
     return JobResult(output_root, ingested(spark, output_root)[0])
 
 
+def listed_files(spark: SparkSession, output_root: str) -> DataFrame:
+    """The ingested files, each with the last run that wrote it and the mark of its content."""
+    found = spark.read.schema("file string, lines long, content decimal(38,0), run long").parquet(f"{output_root}/files")
+    last = F.max_by(F.struct("lines", "content", "run"), "run")
+    return found.groupBy("file").agg(last.alias("last")).select("file", "last.*")
+
+
 def ingested(spark: SparkSession, output_root: str) -> tuple[DataFrame, DataFrame]:
     """The clean posts and the quarantined ones of all committed dump files."""
-    last = spark.read.parquet(f"{output_root}/files").groupBy("file").agg(F.max("run").alias("run"))
-    posts = spark.read.parquet(f"{output_root}/posts").join(last, ["file", "run"], "left_semi")
-    clean = posts.where("reason IS NULL").select(*POST_KEY, "host", "ts", "quotes", "links")
-    return clean, posts.where("reason IS NOT NULL").select(*POST_KEY, "url", "time", "quotes", "links", "reason")
+    last = listed_files(spark, output_root).select("file", "run")
+    key, lists = "file string, line_no long", "quotes array<string>, links array<string>"
+    clean = spark.read.schema(f"{key}, host string, ts long, {lists}, run long, day date").parquet(f"{output_root}/posts")
+    rejected = spark.read.schema(f"{key}, url string, time string, {lists}, reason string, run long").parquet(f"{output_root}/quarantine")
+    clean, rejected = (t.join(last, ["file", "run"], "left_semi") for t in (clean, rejected))
+    return clean.drop("run", "day"), rejected.drop("run")
 
 
 def post_sentiment_job(

@@ -34,12 +34,33 @@ def test_ingest_keeps_earlier_files_and_repeats_change_nothing(spark, scratch, s
         return [sorted(map(str, df.collect())) for df in jobs.ingested(spark, path)]
 
     jobs.posts_ingest_job(spark, lines.where(F.col("file").isin(first, second)), both)
-    for file in (first, second, first):
+    def rows_stored():
+        return [spark.read.parquet(f"{root}/{table}").count() for table in ("posts", "quarantine", "files")]
+
+    for file in (first, second):
         jobs.posts_ingest_job(spark, lines.where(F.col("file") == file), root)
+    stored = rows_stored()
+    jobs.posts_ingest_job(spark, lines.where(F.col("file").isin(first, second)), root)
+    assert rows_stored() == stored and stored[2] == 2
     assert tables_now(root) == tables_now(both)
     assert len(tables_now(root)[0]) > 0
 
 
+def test_corrected_files_replace_their_posts(spark, scratch):
+    """The dump lines are made up for the test."""
+    schema = "file string, line_no long, line string"
+    old = [("f", 1, "P\thttp://a.example/x"), ("f", 2, "T\t2008-09-01 00:00:00"), ("g", 1, "P\tnowhere"), ("g", 2, "L\thttp://b.example/")]
+    root = f"{scratch}/ingest"
+    assert jobs.posts_ingest_job(spark, spark.createDataFrame([], schema), root).result.count() == 0
+    jobs.posts_ingest_job(spark, spark.createDataFrame(old, schema), root)
+    clean, rejected = jobs.ingested(spark, root)
+    assert [(r.file, r.host) for r in clean.collect()] == [("f", "a.example")]
+    assert [(r.file, r.url, r.links, r.reason) for r in rejected.collect()] == [("g", "nowhere", ["http://b.example/"], "both")]
+    jobs.posts_ingest_job(spark, spark.createDataFrame([("f", 1, "P\thttp://c.example/"), old[1]], schema), root)
+    clean, rejected = jobs.ingested(spark, root)
+    assert [r.host for r in clean.collect()] == ["c.example"] and rejected.count() == 1
+
+
 def test_written_quotes_come_back_unchanged(spark, scratch):
     """The dump lines are made up for the test; their quotes hold unusual line breaks."""
     quote = "one\u2028two\u0085three\rfour"
