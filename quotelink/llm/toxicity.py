@@ -33,6 +33,8 @@ MATCH_BYTES = 7
 # One row of fixed pseudo-random bytes for each byte value.
 WIDE = np.random.default_rng(1).integers(0, 256, (256, WIDTH), dtype=np.uint8)
 REMEMBERED_WORDS = 1_000_000
+# Words of so many letters fill their window twice; once would not outweigh a block's fixed cost.
+SHORT = 3
 # A window that the toxic dictionary shortens by less than this share is no evidence.
 LEAST_GAIN = 0.2
 
@@ -72,7 +74,7 @@ class WindowGains:
         if found is None:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-            window = wide(f" {word} ")
+            window = wide(f" {word} ") * (1 if len(word) > SHORT else 2)
             size, shortened = len(window), len(self.toxic.compress(window))
             found = 0.0
             if size - shortened >= LEAST_GAIN * size:
@@ -152,9 +154,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, to
     logit = x @ weights
     order = np.argsort(-logit, kind="stable")
     gained = np.cumsum(np.where(y[order] == 1, cost[order], -cost[order]))
-    last = int(np.argmax(gained))
-    nearest = logit[order[min(last + 1, len(order) - 1)]]
-    weights[0] -= (logit[order[last]] + nearest) / 2
+    # It lies between two different scores; texts that score alike are judged alike.
+    ranked = logit[order]
+    ends = np.flatnonzero(np.append(ranked[1:] < ranked[:-1], True))
+    last = ends[np.argmax(gained[ends])]
+    if gained[last] <= 0:
+        weights[0] -= ranked[0] + 1
+    elif last == len(order) - 1:
+        weights[0] -= ranked[last] - 1
+    else:
+        weights[0] -= (ranked[last] + ranked[last + 1]) / 2
     return ToxicityModel(toxic, ordinary, tuple(weights.tolist()))
 
 

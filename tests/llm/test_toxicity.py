@@ -33,3 +33,15 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert score_toxicity(docs, model).first().toxicity < 0.5
+
+
+def test_short_words_count_and_ties_mark_nothing(spark):
+    # Made-up texts: a third carry one word of three letters, or nothing that tells them apart.
+    pick = random.Random(6)
+    plain = [" ".join("".join(pick.choices(SYLLABLES, k=pick.randint(2, 4))) for _ in range(30)) for _ in range(900)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, toxic int")
+    told = spark.createDataFrame([(i, f"{t} zug" if i % 3 == 0 else t) for i, t in enumerate(plain)] + [(900, "")], "doc_id long, text string")
+    scored = {r.doc_id: r.toxicity for r in score_toxicity(told, train_toxicity(told, labels)).collect()}
+    assert sum((scored[i] >= 0.5) == (i % 3 == 0) for i in range(600, 900)) > 290 and scored[900] < 0.5
+    alike = spark.createDataFrame([(i, "ta re mi") for i in range(900)], "doc_id long, text string")
+    assert score_toxicity(alike, train_toxicity(alike, labels)).where("toxicity >= 0.5").isEmpty()
