@@ -4,7 +4,8 @@ A signature is a very common word and the up to three words that follow it befor
 next common word: such chains run through prose and are rare in menus and lists. A
 fingerprint is the set of a text's signatures as 32-bit hashes. Two fingerprints are
 as alike as their sets (Jaccard); sets whose lengths alone keep them below a wanted
-likeness are not compared.
+likeness are not compared. ``alike_fingerprints`` finds all pairs above a likeness: it
+looks only at sets of neighbouring lengths that share one of their rarest signatures.
 
 A text without any chain has itself as its only signature. NULL and empty texts have
 an empty set; two empty sets are alike (1), an empty and another one are not (0).
@@ -57,6 +58,41 @@ def fingerprint_text(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda h: F.lower(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))))), " ")
 
 
+def fingerprint_classes(prints: DataFrame) -> DataFrame:
+    """One row for each different non-empty fingerprint (doc_id, found): class_id, its smallest doc_id, found and n_docs.
+
+    Documents without an id count in ``n_docs``; a class of such documents only is left out.
+    """
+    classes = prints.where(F.size("found") > 0).groupBy("found").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_docs"))
+    return classes.where("class_id IS NOT NULL").select("class_id", "found", "n_docs")
+
+
+def alike_fingerprints(classes: DataFrame, at_least: float = 0.8) -> DataFrame:
+    """All pairs of different fingerprints (class_id, found) with a likeness of ``at_least`` (above 0) or more.
+
+    Returns class_id and other_id, the shorter set first (of equal lengths, the smaller id),
+    and their likeness. Sets this alike share one of the rarest signatures of each, so that
+    only these are joined on. Lengths are parted so that a set's partners lie in its own part
+    or the next one. Copies of one text are one class, however many they are.
+    """
+    spots = classes.select("class_id", F.size("found").alias("n"), F.explode("found").alias("spot"))
+    spread = spots.groupBy("spot").agg(F.count("*").alias("n_classes"))
+    ranked = spots.join(spread, "spot").groupBy("class_id", "n").agg(F.array_sort(F.collect_list(F.struct("n_classes", "spot"))).alias("ranked"))
+    # Rounding may only ever lengthen a prefix or move both lengths of a pair the same way.
+    prefix = (F.col("n") - F.ceil(F.col("n") * at_least - 1e-9) + 1).cast("int")
+    part = F.floor(F.log("n") / -F.log(F.lit(at_least)) + 1e-9) if at_least < 1 else F.col("n")
+    rare = ranked.select("class_id", "n", part.alias("part"), F.explode(F.slice("ranked", 1, prefix)).alias("rare"))
+    rare = saved(rare.select("class_id", "n", "part", "rare.spot"), "rare-signatures")
+    longer = rare.select(F.col("class_id").alias("other_id"), F.col("n").alias("other_n"), "spot", F.explode(F.array("part", F.col("part") - 1)).alias("part"))
+    in_order = F.struct("n", "class_id") < F.struct(F.col("other_n").alias("n"), F.col("other_id").alias("class_id"))
+    near = in_order & (F.col("n") >= F.col("other_n") * at_least - 1e-9)
+    pairs = rare.join(longer, ["spot", "part"]).where(near).select("class_id", "other_id").distinct()
+    found = pairs.join(classes.select("class_id", "found"), "class_id")
+    found = found.join(classes.select(F.col("class_id").alias("other_id"), F.col("found").alias("other_found")), "other_id")
+    alike = found.select("class_id", "other_id", likeness(F.col("found"), F.col("other_found"), at_least).alias("likeness"))
+    return alike.where(F.col("likeness") >= at_least)
+
+
 def next_ids(ids: DataFrame) -> DataFrame:
     """For each distinct doc_id the next smaller one; the largest follows the smallest.
 

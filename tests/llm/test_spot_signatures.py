@@ -1,8 +1,12 @@
-"""Edited texts are put together right, and likeness follows what texts share."""
+"""Edited texts are put together right, likeness follows what texts share, and the search finds every alike pair."""
 
 from __future__ import annotations
 
-from quotelink.llm.spot_signatures import compare_with_edits
+import random
+
+import pytest
+
+from quotelink.llm.spot_signatures import alike_fingerprints, compare_with_edits, fingerprint_classes
 
 
 def test_edits_and_likeness(spark):
@@ -19,3 +23,27 @@ def test_edits_and_likeness(spark):
     assert rows[9].found == rows[7].found and rows[9].near_next == 1
     assert rows[7].near_next == 0 and rows[4].near_next == 1 and rows[3].near_next == 0
     assert compare_with_edits(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("at_least", [0.3, 0.5, 0.8, 1.0])
+def test_search_finds_what_comparing_all_pairs_finds(spark, at_least):
+    pick = random.Random(8)
+    bases = [pick.sample(range(200), n) for n in (1, 2, 4, 5, 10, 16, 40)]
+    sets = [set(b[: pick.randint(1, len(b))]) | set(pick.sample(range(200), pick.randint(0, 2))) | {7} for b in bases for _ in range(14)]
+    sets += [set(), set(), sets[0], sets[0]]
+    rows = [(i, sorted(s)) for i, s in enumerate(sets)] + [(None, [1, 2]), (None, sorted(sets[1]))]
+    classes = fingerprint_classes(spark.createDataFrame(rows, "doc_id long, found array<int>").repartition(3))
+    kept = {r.class_id: set(r.found) for r in classes.collect()}
+    assert sorted(map(sorted, kept.values())) == sorted(map(list, {tuple(sorted(s)) for s in sets if s}))
+    want = {
+        frozenset((a, b)): len(kept[a] & kept[b]) / len(kept[a] | kept[b])
+        for a in kept for b in kept if a < b and len(kept[a] & kept[b]) >= at_least * len(kept[a] | kept[b])
+    }
+    found = alike_fingerprints(classes, at_least).collect()
+    assert {frozenset((r.class_id, r.other_id)): r.likeness for r in found} == want and len(found) == len(want)
+    plan = alike_fingerprints(classes, at_least)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_search_over_nothing(spark):
+    assert alike_fingerprints(fingerprint_classes(spark.createDataFrame([], "doc_id long, found array<int>"))).isEmpty()
