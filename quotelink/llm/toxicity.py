@@ -1,21 +1,26 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on words typical of texts labelled
-toxic, one on ordinary text. Every word of a text is a window: it is compressed
-with either dictionary, and a word that the toxic one shortens more is evidence.
-Characters are written as three bytes each before compression, so that a match
-outweighs the fixed cost of a compressed block. Thresholds on a text's strongest
-windows are calibrated on labelled texts.
+Two zstandard dictionaries are made, one trained on passages of ordinary text, one
+holding every word and pair of words that is typical of texts labelled toxic. The
+windows of a text are its words, and its pairs of neighbouring words where both
+belong to a typical pair. Each is compressed with either dictionary, and a window
+that the toxic one shortens more is evidence; stems count, as compression matches
+parts of words. Characters are written as three bytes each before compression, so
+that a match outweighs the fixed cost of a compressed block. Thresholds on a text's
+strongest windows are calibrated on labelled texts.
 
 Training reads a bounded sample of labelled texts (``per_class``, the lowest hashes
-of each class); scoring covers every whole text. NULL and empty texts have no
-windows and get the score of a text without evidence.
+of each class, and ``passages`` of the ordinary ones); scoring covers every whole text.
+NULL and empty texts have no windows and get the score of a text without evidence.
+Texts with equal evidence are judged alike. Repeated rows are scored each; a column
+``toxicity`` of the input is replaced, all others stay.
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,15 +40,20 @@ WIDE = np.random.default_rng(1).integers(0, 256, (256, WIDTH), dtype=np.uint8)
 REMEMBERED_WORDS = 1_000_000
 # Words of so many letters fill their window twice; once would not outweigh a block's fixed cost.
 SHORT = 3
+# How far above chance, in standard deviations, toxic texts use their typical words and pairs.
+TYPICAL_WORD, TYPICAL_PAIR = 4.0, 8.0
+PASSAGE_WORDS = 50
+DICTIONARY_BYTES = 110_000
 # A window that the toxic dictionary shortens by less than this share is no evidence.
 LEAST_GAIN = 0.2
 
 
 class ToxicityModel(NamedTuple):
-    """Dictionary words of either class and the weights of the evidence."""
+    """The dictionary of either class, the words of typical pairs, and the weights of the evidence."""
 
-    toxic: str
-    ordinary: str
+    toxic: bytes
+    ordinary: bytes
+    paired: frozenset[str]
     weights: tuple[float, ...]
 
 
@@ -51,22 +61,30 @@ def wide(text: str) -> bytes:
     return WIDE[np.frombuffer(text.encode(), np.uint8)].tobytes()
 
 
-def compressor(words: str) -> zstandard.ZstdCompressor:
-    content = wide(f" {words} ")
+def trained_dictionary(passages: list[str]) -> bytes:
+    """A dictionary trained on passages; if they are too few for that, the passages themselves."""
+    samples = [wide(f" {p} ") for p in passages]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples) or wide("  ")
+
+
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
     params = zstandard.ZstdCompressionParameters.from_level(
         3, source_size=64, dict_size=len(content), min_match=MATCH_BYTES,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content)
     dictionary.precompute_compress(compression_params=params)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=params)
 
 
 class WindowGains:
-    """How many bytes a word's window is shorter with the toxic dictionary, per byte of its text."""
+    """How many bytes a window is shorter with the toxic dictionary, per byte of its text."""
 
-    def __init__(self, toxic: str, ordinary: str):
-        self.toxic, self.ordinary = compressor(toxic), compressor(ordinary)
+    def __init__(self, toxic: bytes, ordinary: bytes, paired: frozenset[str]):
+        self.toxic, self.ordinary, self.paired = compressor(toxic), compressor(ordinary), paired
         self.known: dict[str, float] = {}
 
     def gain(self, word: str) -> float:
@@ -83,23 +101,25 @@ class WindowGains:
         return found
 
     def evidence(self, text: str | None) -> list[float]:
-        """Constant, the three strongest gains, and the share of words with a clear gain."""
-        words = set(WORD.findall(text.lower())) if text else ()
-        gains = sorted(map(self.gain, words), reverse=True)
+        """Constant, the three strongest gains of words, the share of words with a clear gain, the strongest gain of a pair."""
+        running = WORD.findall(text.lower()) if text else []
+        gains = sorted(map(self.gain, set(running)), reverse=True)
         top = gains[:3] + [0.0] * (3 - min(3, len(gains)))
         clear = sum(g > 0.3 for g in gains) / max(1, len(gains))
-        return [1.0, *top, min(1.0, 10 * clear)]
+        known = self.paired
+        pairs = {f"{a} {b}" for a, b in pairwise(running) if a in known and b in known} if known else ()
+        return [1.0, *top, min(1.0, 10 * clear), max(map(self.gain, pairs), default=0.0)]
 
 
 @lru_cache(maxsize=2)
-def window_gains(toxic: str, ordinary: str) -> WindowGains:
-    return WindowGains(toxic, ordinary)
+def window_gains(toxic: bytes, ordinary: bytes, paired: frozenset[str]) -> WindowGains:
+    return WindowGains(toxic, ordinary, paired)
 
 
-def evidence_column(text: Column | str, toxic: str, ordinary: str) -> Column:
+def evidence_column(text: Column | str, toxic: bytes, ordinary: bytes, paired: frozenset[str]) -> Column:
     @F.arrow_udf("array<double>")
     def evidence(texts: pa.Array) -> pa.Array:
-        gains = window_gains(toxic, ordinary)
+        gains = window_gains(toxic, ordinary, paired)
         return pa.array([gains.evidence(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
     return evidence(text)
@@ -117,7 +137,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, rounds: int
     return w
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, toxic_words: int = 1200, ordinary_words: int = 6000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, passages: int = 10_000) -> ToxicityModel:
     """Train on documents that ``labels`` (doc_id, toxic) marks; NULL labels are left out.
 
     The sample is bounded by ``per_class`` documents of either class, so its labels
@@ -129,23 +149,35 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, to
     for value in (0, 1):
         part = marked.where(F.col("toxic") == value).orderBy(order, "doc_id").limit(per_class)
         sample = part if sample is None else sample.unionByName(part)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("words", words)
     texts = saved(texts, "toxicity-sample")
     sizes = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
-        return ToxicityModel("", "", (-5.0 if 1 not in sizes else 5.0, 0.0, 0.0, 0.0, 0.0))
-    words = texts.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0)))).alias("word"))
-    counts = words.groupBy("word").agg(
+        return ToxicityModel(wide("  "), wide("  "), frozenset(), (-5.0 if 1 not in sizes else 5.0, 0.0, 0.0, 0.0, 0.0, 0.0))
+    after = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", after, lambda a, b: F.concat(a, F.lit(" "), b))
+    windows = texts.select("toxic", F.explode(F.array_distinct(F.concat("words", pairs))).alias("window")).where("window IS NOT NULL")
+    counts = windows.groupBy("window").agg(
         F.sum(F.col("toxic").cast("int")).alias("t"), F.sum(1 - F.col("toxic").cast("int")).alias("o")
     )
     all_ = F.col("t") + F.col("o")
     share = sizes[1] / (sizes[0] + sizes[1])
     lift = (F.col("t") - all_ * share) / F.sqrt(all_ * share * (1 - share))
-    typical = counts.where((F.col("t") >= 3) & (lift > 2.5)).orderBy(lift.desc(), "word").limit(toxic_words)
-    common = counts.where(lift < 1.5).orderBy(F.desc("o"), "word").limit(ordinary_words)
-    # The most telling words stand last, where references to them are shortest.
-    toxic, ordinary = (" ".join(reversed([r.word for r in df.select("word").collect()])) for df in (typical, common))
-    rows = texts.select("toxic", evidence_column("text", toxic, ordinary).alias("x")).collect()
+    least = F.when(F.contains("window", F.lit(" ")), TYPICAL_PAIR).otherwise(TYPICAL_WORD)
+    # The most telling windows stand last, where references to them are shortest.
+    typical = [r.window for r in counts.where((F.col("t") >= 3) & (lift > least)).orderBy(lift, "window").select("window").collect()]
+    alone = {w for w in typical if " " not in w}
+    # A pair tells something new only if neither of its words does so by itself.
+    typical_pairs = [w for w in typical if " " in w and alone.isdisjoint(w.split())]
+    toxic = wide(" ".join(["", *typical_pairs, *(w for w in typical if w in alone), ""]) or "  ")
+    paired = frozenset(w for pair in typical_pairs for w in pair.split())
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(PASSAGE_WORDS))
+    cut = texts.where("toxic = 0").select("doc_id", "words", F.explode(starts).alias("start"))
+    cut = cut.select("doc_id", "start", F.array_join(F.slice("words", F.col("start"), PASSAGE_WORDS), " ").alias("passage")).where("passage != ''")
+    drawn = cut.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(passages)
+    ordinary = trained_dictionary([r.passage for r in drawn.select("passage").collect()])
+    rows = texts.select("toxic", evidence_column("text", toxic, ordinary, paired).alias("x")).collect()
     x, y = np.array([r.x for r in rows]), np.array([float(r.toxic) for r in rows])
     weights = fit_logistic(x, y)
     # Cut-off at the score that separates the sample best at the labels' own class shares.
@@ -164,12 +196,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, to
         weights[0] -= ranked[last] - 1
     else:
         weights[0] -= (ranked[last] + ranked[last + 1]) / 2
-    return ToxicityModel(toxic, ordinary, tuple(weights.tolist()))
+    return ToxicityModel(toxic, ordinary, paired, tuple(weights.tolist()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``toxicity``, the calibrated score from 0 to 1 of each whole text."""
-    found = evidence_column(text, model.toxic, model.ordinary)
+    found = evidence_column(text, model.toxic, model.ordinary, model.paired)
     weights = F.array(*[F.lit(w) for w in model.weights])
     logit = F.aggregate(F.zip_with(found, weights, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     return docs.withColumn("toxicity", 1 / (1 + F.exp(-logit)))

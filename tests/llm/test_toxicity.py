@@ -45,3 +45,24 @@ def test_short_words_count_and_ties_mark_nothing(spark):
     assert sum((scored[i] >= 0.5) == (i % 3 == 0) for i in range(600, 900)) > 290 and scored[900] < 0.5
     alike = spark.createDataFrame([(i, "ta re mi") for i in range(900)], "doc_id long, text string")
     assert score_toxicity(alike, train_toxicity(alike, labels)).where("toxicity >= 0.5").isEmpty()
+
+
+def test_pairs_of_ordinary_words_count(spark):
+    # Made-up texts: all hold both words, but only a third hold them side by side.
+    pick = random.Random(7)
+    rows = []
+    for i in range(900):
+        words = ["".join(pick.choices(SYLLABLES, k=pick.randint(2, 4))) for _ in range(30)]
+        words[5:5] = ["copper", "lantern"] if i % 3 == 0 else ["lantern", "ta", "copper"]
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, toxic int")
+    scored = score_toxicity(docs, train_toxicity(docs, labels)).collect()
+    assert len(scored) == 901
+    assert sum((r.toxicity >= 0.5) == (r.doc_id % 3 == 0) for r in scored if r.doc_id >= 600) > 290
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    assert score_toxicity(docs, train_toxicity(docs, labels)).isEmpty()
