@@ -1,9 +1,10 @@
-"""Forecast of first links between listed hosts, learned from earlier links.
+"""Forecasts learned from the past: first links between listed hosts, and phrases quoted again.
 
 The features of a pair describe the graph before a moment: how many neighbours either
 host has, how many they share, and how exclusive the shared ones are. A logistic
 regression learns from the pairs not yet linked at an earlier moment which of them were
-linked by the cut-off; the same features at the cut-off then give the forecast.
+linked by the cut-off; the same features at the cut-off then give the forecast. Phrases
+are forecast alike, from how often, how widely and how lately they were quoted.
 """
 
 from __future__ import annotations
@@ -17,6 +18,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ["busy", "both_busy", "shared", "exclusive"]
+PHRASE_FEATURES = ["all_posts", "month_posts", "week_posts", "quoting_hosts", "age", "silence"]
+DAY = 86400
+
+
+def fitted_model(rows: DataFrame, features: list[str], path: str) -> PipelineModel | None:
+    """A logistic regression of ``label``, saved at ``path`` and loaded from there; none if all labels are equal."""
+    rows = rows.cache()
+    try:
+        if rows.select("label").distinct().count() < 2:
+            return None
+        stages = [VectorAssembler(inputCols=features, outputCol="features"), LogisticRegression(regParam=1e-3, maxIter=100)]
+        Pipeline(stages=stages).fit(rows).write().save(path)
+    finally:
+        rows.unpersist()
+    return PipelineModel.load(path)
+
+
+def hit_chance(judged: DataFrame, name: str) -> DataFrame:
+    """One row: the number of scored rows as ``name``, hits (label 1), and the chance that a hit outscores another row."""
+    counts = judged.agg(F.count("*").alias(name), F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("hits"))
+    total, hits = counts.first()
+    chance = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(judged) if 0 < hits < total else None
+    return counts.withColumn("chance", F.lit(chance).cast("double"))
 
 
 def linked_pairs(links: DataFrame) -> DataFrame:
@@ -55,15 +79,8 @@ def train_forecast(links: DataFrame, hosts: DataFrame, since: int, cutoff: int,
     """
     before = linked_pairs(links.where(F.col("ts") < since))
     new = linked_pairs(links.where((F.col("ts") >= since) & (F.col("ts") < cutoff))).withColumn("label", F.lit(1.0))
-    rows = pair_features(open_pairs(hosts, before), before, hosts).join(new, ["host_a", "host_b"], "left").fillna(0.0, ["label"]).cache()
-    try:
-        if rows.select("label").distinct().count() < 2:
-            return None
-        stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=1e-3, maxIter=100)]
-        Pipeline(stages=stages).fit(rows).write().save(path)
-    finally:
-        rows.unpersist()
-    return PipelineModel.load(path)
+    rows = pair_features(open_pairs(hosts, before), before, hosts).join(new, ["host_a", "host_b"], "left").fillna(0.0, ["label"])
+    return fitted_model(rows, FEATURES, path)
 
 
 def forecast_links(links: DataFrame, hosts: DataFrame, cutoff: int, model: PipelineModel | None) -> DataFrame:
@@ -83,7 +100,49 @@ def forecast_quality(forecast: DataFrame, links: DataFrame, cutoff: int) -> Data
     """
     later = linked_pairs(links.where(F.col("ts") >= cutoff)).withColumn("label", F.lit(1.0))
     judged = forecast.join(later, ["host_a", "host_b"], "left").fillna(0.0, ["label"])
-    counts = judged.agg(F.count("*").alias("pairs"), F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("hits"))
-    pairs, hits = counts.first()
-    chance = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(judged) if 0 < hits < pairs else None
-    return counts.withColumn("chance", F.lit(chance).cast("double"))
+    return hit_chance(judged, "pairs")
+
+
+def phrase_features(keys: DataFrame, moment: int) -> DataFrame:
+    """Per phrase of ``keys`` (quote, host, ts) quoted before ``moment``: its features at that time.
+
+    Counts are gathered by phrase and host first, so a phrase quoted everywhere is spread over tasks.
+    """
+    since = moment - F.col("ts")
+    by_host = keys.where(F.col("ts") < moment).groupBy("quote", "host").agg(
+        F.count("*").alias("n"), F.count_if(since <= 30 * DAY).alias("month"), F.count_if(since <= 7 * DAY).alias("week"),
+        F.min("ts").alias("first"), F.max("ts").alias("last"),
+    )
+    return by_host.groupBy("quote").agg(
+        F.log1p(F.sum("n")).alias("all_posts"), F.log1p(F.sum("month")).alias("month_posts"), F.log1p(F.sum("week")).alias("week_posts"),
+        F.log1p(F.count("host")).alias("quoting_hosts"),
+        F.log1p((moment - F.min("first")) / DAY).alias("age"), F.log1p((moment - F.max("last")) / DAY).alias("silence"),
+    )
+
+
+def quoted_between(keys: DataFrame, start: int, end: int | None = None) -> DataFrame:
+    """Distinct phrases quoted from ``start`` on, and before ``end`` if given, with label 1."""
+    within = F.col("ts") >= start if end is None else (F.col("ts") >= start) & (F.col("ts") < end)
+    return keys.where(within).select("quote").distinct().withColumn("label", F.lit(1.0))
+
+
+def train_phrase_forecast(keys: DataFrame, since: int, cutoff: int, path: str) -> PipelineModel | None:
+    """Learn which phrases known at ``since`` were quoted again before ``cutoff`` (epoch seconds).
+
+    NULL times take no part. There is no model if no phrase, or every phrase, was quoted again.
+    """
+    again = quoted_between(keys, since, cutoff)
+    return fitted_model(phrase_features(keys, since).join(again, "quote", "left").fillna(0.0, ["label"]), PHRASE_FEATURES, path)
+
+
+def forecast_phrases(keys: DataFrame, cutoff: int, model: PipelineModel | None) -> DataFrame:
+    """quote and the probability of its being quoted again, for phrases quoted before ``cutoff``; 0 without a model."""
+    known = phrase_features(keys, cutoff)
+    if model is None:
+        return known.select("quote", F.lit(0.0).alias("score"))
+    return model.transform(known).select("quote", vector_to_array("probability")[1].alias("score"))
+
+
+def phrase_forecast_quality(forecast: DataFrame, keys: DataFrame, cutoff: int) -> DataFrame:
+    """One row: phrases, hits (quoted from ``cutoff`` on), and the chance that a hit outscores another phrase."""
+    return hit_chance(forecast.join(quoted_between(keys, cutoff), "quote", "left").fillna(0.0, ["label"]), "phrases")

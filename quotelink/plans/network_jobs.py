@@ -46,6 +46,15 @@ def link_forecast_job(spark: SparkSession, data_dir: str, output: str, cutoff: i
     return JobResult(output, scores)
 
 
+def quote_forecast_job(spark: SparkSession, data_dir: str, output: str, cutoff: int = FORECAST_CUTOFF) -> JobResult:
+    """Write ``model``, ``forecast`` (quote, score) and its ``quality`` on later posts."""
+    keys = stored(inputs.quote_keys(spark, data_dir).where("ts IS NOT NULL").select("quote", "host", "ts"), fresh_dir(spark, "timed-quotes"))
+    model = forecast.train_phrase_forecast(keys, cutoff - TRAINING_SPAN, cutoff, f"{output}/model")
+    scores = stored(forecast.forecast_phrases(keys, cutoff, model), f"{output}/forecast")
+    forecast.phrase_forecast_quality(scores, keys, cutoff).write.mode("errorifexists").json(f"{output}/quality")
+    return JobResult(output, scores)
+
+
 def run_quote_families_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_families_job(spark, data_dir, fresh_dir(spark, "quote_families")).result
 
@@ -56,3 +65,7 @@ def run_sentiment_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_link_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_forecast_job(spark, data_dir, fresh_dir(spark, "link_forecast")).result
+
+
+def run_quote_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quote_forecast_job(spark, data_dir, fresh_dir(spark, "quote_forecast")).result

@@ -13,7 +13,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotelink.operators.forecast import forecast_links, forecast_quality, train_forecast
+from quotelink.operators.forecast import (
+    forecast_links,
+    forecast_phrases,
+    forecast_quality,
+    phrase_features,
+    phrase_forecast_quality,
+    train_forecast,
+    train_phrase_forecast,
+)
 from quotelink.operators.graph_algorithms import pagerank_by_day
 from quotelink.operators.spread import family_spread, phrase_families, quote_cascades
 from quotelink.operators.tone import sentiment_trend, tones_around_links
@@ -156,3 +164,37 @@ def test_forecast_prefers_shared_neighbours_and_ignores_later_links(spark, scrat
     again = forecast_links(early, hosts, 200, train_forecast(early, hosts, 100, 200, f"{scratch}/two"))
     assert {(r.host_a, r.host_b): r.score for r in again.collect()} == {k: pytest.approx(s, abs=1e-9) for k, s in scores.items()}
     assert train_forecast(frame, hosts, 900, 901, f"{scratch}/none") is None and forecast_links(frame, hosts, 200, None).agg(F.max("score")).first()[0] == 0
+
+
+def test_phrase_forecast_prefers_lively_phrases_and_ignores_later_posts(spark, scratch):
+    # Made-up phrases: every third is quoted all the time, the others fade after some days.
+    rng = random.Random(9)
+    keys = []
+    for q in range(150):
+        start, life = rng.randrange(60), 100 if q % 3 == 0 else rng.randint(1, 6)
+        keys += [(f"phrase {q}", rng.choice([*HOSTS, None]), (start + rng.randrange(life)) * DAY + 5) for _ in range(rng.randint(4, 12))]
+    keys += [("untimed", "h1", None), ("only later", "h1", 95 * DAY)]
+    schema = "quote string, host string, ts long"
+    frame, since, cutoff = spark.createDataFrame(keys, schema), 45 * DAY, 70 * DAY
+    past = [k for k in keys if k[2] is not None and k[2] < cutoff]
+    features = {r.quote: r for r in phrase_features(frame, cutoff).collect()}
+    for quote, row in features.items():
+        times = [t for q, _, t in past if q == quote]
+        plain = (
+            len(times), sum(cutoff - t <= 30 * DAY for t in times), sum(cutoff - t <= 7 * DAY for t in times),
+            len({h for q, h, _ in past if q == quote} - {None}), (cutoff - min(times)) / DAY, (cutoff - max(times)) / DAY,
+        )
+        assert tuple(row)[1:] == pytest.approx(tuple(np.log1p(plain)))
+    forecast = forecast_phrases(frame, cutoff, train_phrase_forecast(frame, since, cutoff, f"{scratch}/one"))
+    scores = {r.quote: r.score for r in forecast.collect()}
+    assert set(scores) == set(features) == {q for q, _, _ in past}
+    later = {q for q, _, t in keys if t is not None and t >= cutoff}
+    hits, others = [s for q, s in scores.items() if q in later], [s for q, s in scores.items() if q not in later]
+    chance = np.mean([(a > b) + 0.5 * (a == b) for a in hits for b in others])
+    quality = phrase_forecast_quality(forecast, frame, cutoff).first()
+    assert (quality.phrases, quality.hits) == (len(scores), len(hits)) and quality.chance == pytest.approx(chance) and chance > 0.7
+    changed = spark.createDataFrame([*past, ("phrase 1", "h2", cutoff), ("phrase 2", "h3", None)], schema)
+    again = forecast_phrases(changed, cutoff, train_phrase_forecast(changed, since, cutoff, f"{scratch}/two"))
+    assert {r.quote: r.score for r in again.collect()} == {q: pytest.approx(s, abs=1e-9) for q, s in scores.items()}
+    nothing = spark.createDataFrame([], schema)
+    assert train_phrase_forecast(nothing, since, cutoff, f"{scratch}/none") is None and forecast_phrases(nothing, cutoff, None).isEmpty()
