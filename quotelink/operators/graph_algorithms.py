@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quotelink.functions import utc_day
-from quotelink.session import ensure_checkpoint_dir
+from quotelink.session import cut
 
 
 def graph_nodes(links: DataFrame) -> DataFrame:
@@ -34,11 +36,6 @@ def undirected_simple_edges(links: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class Rounds:
     """Checkpoint each round's state and observe its statistics in the same job.
 
@@ -49,7 +46,7 @@ class Rounds:
 
     def keep(self, df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
         observation = Observation()
-        kept = _cut(df.observe(observation, *metrics))
+        kept = cut(df.observe(observation, *metrics))
         return kept, observation.get
 
 
@@ -57,7 +54,7 @@ def host_pairs(links: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` pairs of the link occurrences, self-pairs included, cut
     once so that edges, nodes and degrees all read one materialised table instead
     of recomputing the link extraction per branch."""
-    return _cut(links.select("src", "dst").distinct())
+    return cut(links.select("src", "dst").distinct())
 
 
 # Hosts up to which a round's join gets the state of every host by broadcast.
@@ -99,7 +96,7 @@ def pagerank(
     edges = simple_edges(pairs)
     nodes = graph_nodes(pairs)
     outdeg = edges.groupBy("src").agg(F.count("*").alias("deg"))
-    weighted = _cut(
+    weighted = cut(
         edges.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
     )
     if personal is None:
@@ -117,7 +114,7 @@ def pagerank(
         teleport = nodes.join(members.withColumn("t", F.lit(1.0 / m)), "host", "left").select(
             "host", F.coalesce("t", F.lit(0.0)).alias("t")
         )
-    state = _cut(
+    state = cut(
         teleport.join(outdeg.select(F.col("src").alias("host"), F.lit(False).alias("dangling")), "host", "left")
         .select("host", "t", F.coalesce("dangling", F.lit(True)).alias("dangling"))
         .withColumn("r", F.col("t"))
@@ -165,11 +162,11 @@ def pagerank_by_day(links: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     rounds run between checkpoints. A day leaves the run once a round moves its x by less
     than ``tol`` in total; as x is 1 or more, every score is then right to five digits.
     """
-    dated = _cut(links.where("ts IS NOT NULL").select(utc_day("ts").alias("day"), "src", "dst").distinct())
+    dated = cut(links.where("ts IS NOT NULL").select(utc_day("ts").alias("day"), "src", "dst").distinct())
     edges = dated.where("src != dst")
     degrees = edges.groupBy("day", "src").agg(F.count("*").alias("deg"))
-    edges = _cut(edges.join(degrees, ["day", "src"]).select("day", "src", "dst", (damping / F.col("deg")).alias("w")))
-    nodes = _cut(dated.select("day", F.explode(F.array("src", "dst")).alias("host")).distinct().withColumn("x", F.lit(1.0)))
+    edges = cut(edges.join(degrees, ["day", "src"]).select("day", "src", "dst", (damping / F.col("deg")).alias("w")))
+    nodes = cut(dated.select("day", F.explode(F.array("src", "dst")).alias("host")).distinct().withColumn("x", F.lit(1.0)))
 
     def moved(state: DataFrame) -> DataFrame:
         sent = edges.join(state.withColumnRenamed("host", "src"), ["day", "src"]).select("day", F.col("dst").alias("host"), (F.col("x") * F.col("w")).alias("x"))
@@ -179,16 +176,16 @@ def pagerank_by_day(links: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     while True:
         for _ in range(span - 1):
             state = moved(state)
-        before = _cut(state)
-        after = _cut(moved(before).join(before.withColumnRenamed("x", "old"), ["day", "host"]))
+        before = cut(state)
+        after = cut(moved(before).join(before.withColumnRenamed("x", "old"), ["day", "host"]))
         change = after.groupBy("day").agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("change"))
-        still = _cut(change.where(F.col("change") >= tol).select("day"))
+        still = cut(change.where(F.col("change") >= tol).select("day"))
         done = after.join(still, "day", "left_anti").select("day", "host", "x")
         settled = done if settled is None else settled.unionByName(done)
         if still.isEmpty():
             break
         state = after.join(still, "day", "left_semi").select("day", "host", "x")
-        edges, nodes = (_cut(t.join(still, "day", "left_semi")) for t in (edges, nodes))
+        edges, nodes = (cut(t.join(still, "day", "left_semi")) for t in (edges, nodes))
     totals = settled.groupBy("day").agg(F.sum("x").alias("total"))
     return settled.join(totals, "day").select("day", "host", (F.col("x") / F.col("total")).alias("score"))
 
@@ -202,7 +199,7 @@ def hits(links: DataFrame, tol: float = 1e-12, max_iter: int = 10_000) -> DataFr
     pairs = host_pairs(links)
     edges = simple_edges(pairs)
     nodes = graph_nodes(pairs)
-    state = _cut(
+    state = cut(
         nodes.select(
             "host", F.lit(1.0).alias("hub"), F.lit(0.0).alias("auth"), F.lit(float("inf")).alias("change")
         )
@@ -256,8 +253,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the distance a label travels, so long chains need few rounds.
     """
     pairs = host_pairs(links)
-    edges = _cut(undirected_simple_edges(pairs))
-    labels = _cut(graph_nodes(pairs).select("host", F.col("host").alias("component")))
+    edges = cut(undirected_simple_edges(pairs))
+    labels = cut(graph_nodes(pairs).select("host", F.col("host").alias("component")))
     side = state_side(labels)
     rounds = Rounds()
     while True:
@@ -284,7 +281,7 @@ def bfs_hops(links: DataFrame, source: str) -> DataFrame:
     pairs = host_pairs(links)
     edges = simple_edges(pairs)
     nodes = graph_nodes(pairs)
-    reached = _cut(nodes.where(F.col("host") == source).select("host", F.lit(0).alias("hops")))
+    reached = cut(nodes.where(F.col("host") == source).select("host", F.lit(0).alias("hops")))
     frontier = reached
     rounds = Rounds()
     for step in itertools.count(1):
@@ -298,7 +295,7 @@ def bfs_hops(links: DataFrame, source: str) -> DataFrame:
         nxt, found = rounds.keep(nxt, F.count(F.lit(1)).alias("n"))
         if found["n"] == 0:
             break
-        reached = _cut(reached.unionByName(nxt))
+        reached = cut(reached.unionByName(nxt))
         frontier = nxt
     return reached
 
@@ -311,8 +308,8 @@ def core_numbers(links: DataFrame) -> DataFrame:
     the values decrease to the core numbers. Neighbour values are counted per
     (host, value), so a hub's neighbourhood is aggregated, never listed.
     """
-    edges = _cut(undirected_simple_edges(host_pairs(links)))
-    est = _cut(edges.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("core")))
+    edges = cut(undirected_simple_edges(host_pairs(links)))
+    est = cut(edges.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("core")))
     side = state_side(est)
     rounds = Rounds()
     by_value = Window.partitionBy("host").orderBy(F.desc("core")).rowsBetween(
@@ -350,8 +347,8 @@ def label_propagation(links: DataFrame) -> DataFrame:
     host's name) and ``size``.
     """
     pairs = host_pairs(links)
-    edges = _cut(undirected_simple_edges(pairs))
-    labels = _cut(graph_nodes(pairs).select("host", F.col("host").alias("community")))
+    edges = cut(undirected_simple_edges(pairs))
+    labels = cut(graph_nodes(pairs).select("host", F.col("host").alias("community")))
     side = state_side(labels)
     rounds = Rounds()
     for turn in itertools.count():
@@ -386,12 +383,12 @@ def triangles(links: DataFrame) -> DataFrame:
     paths u -> v -> w closed by an edge u -> w, each found exactly once, and the
     work is O(m^1.5) however skewed the degrees.
     """
-    und = _cut(undirected_simple_edges(host_pairs(links)))
+    und = cut(undirected_simple_edges(host_pairs(links)))
     degree = und.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("neighbors"))
     ranked = und.join(degree.select(F.col("host").alias("src"), F.col("neighbors").alias("ds")), "src").join(
         degree.select(F.col("host").alias("dst"), F.col("neighbors").alias("dd")), "dst"
     )
-    forward = _cut(
+    forward = cut(
         ranked.where(
             (F.col("ds") < F.col("dd")) | ((F.col("ds") == F.col("dd")) & (F.col("src") < F.col("dst")))
         ).select("src", "dst")
@@ -408,33 +405,54 @@ def triangles(links: DataFrame) -> DataFrame:
     )
 
 
-HUB_PART = 1000
+# Edges, about, that a part of the two-step search holds for either step; a hub's are spread over parts.
+HUB_PART = 1_000_000
 
 
 def two_hop_reach(links: DataFrame) -> DataFrame:
     """Per host with an outgoing edge: hosts reached by one edge, and by one or two.
 
-    A hub joins its in-links to its out-links in parts of about ``HUB_PART`` in-links, so
-    its product is spread over many tasks. The two-step pairs are deduplicated by a partial
-    aggregate inside each task as they are produced, so only distinct (host, reached) pairs
-    are shuffled.
+    Hosts are numbered and dealt into groups. A task finds what one group of hosts reaches
+    within one other group, so pairs of hosts are counted where they are found and never
+    shuffled; only edges are, once for each group at the other end.
     """
-    edges = simple_edges(host_pairs(links))
-    one = edges.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("one_hop"))
-    parts = edges.groupBy(F.col("dst").alias("mid")).agg(F.ceil(F.count("*") / HUB_PART).cast("int").alias("parts"))
-    into = edges.select(F.col("src").alias("host"), F.col("dst").alias("mid")).join(parts, "mid").select(
-        "mid", F.pmod(F.hash("host"), "parts").alias("part"), "host"
-    )
-    out_of = edges.select(F.col("src").alias("mid"), F.col("dst").alias("reached")).join(parts, "mid").select(
-        "mid", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "reached"
-    )
-    step2 = into.join(out_of, ["mid", "part"]).select("host", "reached")
-    step1 = edges.select(F.col("src").alias("host"), F.col("dst").alias("reached"))
-    within = (
-        step1.unionByName(step2)
-        .where(F.col("host") != F.col("reached"))
-        .distinct()
-        .groupBy("host")
-        .agg(F.count("*").alias("within_two"))
-    )
-    return one.join(within, "host").select("host", "one_hop", "within_two")
+    edges = cut(simple_edges(host_pairs(links)))
+    hosts = cut(graph_nodes(edges).withColumn("id", F.monotonically_increasing_id()))
+    starts, ends = (hosts.select(F.col("host").alias(end), F.col("id").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
+    numbered = cut(edges.join(starts, "src").join(ends, "dst").select("a", "b"))
+    groups = max(6, numbered.count() // HUB_PART + 1)
+    each = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+
+    def group(end: str) -> Column:
+        return F.pmod(F.xxhash64(end), F.lit(groups)).cast("int")
+
+    # A step from a host to itself stands for staying there, so that one edge counts as well.
+    second = numbered.unionByName(hosts.select(F.col("id").alias("a"), F.col("id").alias("b")))
+    into = numbered.select(group("a").alias("from"), each.alias("to"), "a", "b").groupBy("from", "to")
+    out_of = second.select(each.alias("from"), group("b").alias("to"), "a", "b").groupBy("from", "to")
+    found = into.cogroup(out_of).applyInArrow(reached_in_group, "id long, reached long")
+    within = found.groupBy("id").agg(F.sum("reached").alias("within_two"))
+    one = numbered.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("one_hop"))
+    return one.join(within, "id").join(hosts, "id").select("host", "one_hop", "within_two")
+
+
+def reached_in_group(first: pa.Table, second: pa.Table) -> pa.Table:
+    """Per start ``a`` of ``first``: the different ends ``b``, other than itself, that a step of ``second`` adds."""
+    start, middle = (first[c].to_numpy() for c in ("a", "b"))
+    order = np.argsort(start, kind="stable")
+    start, middle = start[order], middle[order]
+    via, end = (second[c].to_numpy() for c in ("a", "b"))
+    order = np.argsort(via, kind="stable")
+    via, (ends, end) = via[order], np.unique(end[order], return_inverse=True)
+    left, right = np.searchsorted(via, middle, "left"), np.searchsorted(via, middle, "right")
+    ids, begin = np.unique(start, return_index=True)
+    # A start's own place among the ends is cleared; one that is no end has a spare place.
+    own = np.where(np.isin(ids, ends), np.searchsorted(ends, ids), len(ends))
+    counts = np.zeros(len(ids), np.int64)
+    for i, (a, b) in enumerate(zip(begin, np.append(begin[1:], len(start)))):
+        seen = np.zeros(len(ends) + 1, bool)
+        size = right[a:b] - left[a:b]
+        seen[end[np.arange(size.sum()) + np.repeat(left[a:b] - np.cumsum(size) + size, size)]] = True
+        seen[own[i]] = False
+        counts[i] = np.count_nonzero(seen)
+    return pa.table({"id": ids, "reached": counts})

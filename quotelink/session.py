@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Epoch-second conversion and calendar days are defined in UTC.
 SESSION_DEFAULTS = {
@@ -47,3 +47,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/quotelink/rdd")
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as a checkpoint below the shared folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
