@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotelink.functions import quote_key, utc_day, word_tokens
 from quotelink.operators.graph import extract_links
 from quotelink.operators.joins import semi_join
+from quotelink.session import cut
 
 
 def non_empty_quotes(quotes: str = "quotes"):
@@ -186,40 +187,51 @@ def host_quote_overlap(keys: DataFrame, hosts: DataFrame) -> DataFrame:
 def near_duplicate_quotes(keys: DataFrame, threshold: float = 0.8, min_words: int = 4) -> DataFrame:
     """Pairs of distinct keys whose word sets have Jaccard similarity >= ``threshold``.
 
-    Exact prefix filtering: words are ordered rarest first, and two sets with
-    similarity >= t share a word among the first ``|x| - ceil(t * |x|) + 1`` words
-    of each. Candidates come from joins on those prefix words (rare words, so small
-    groups) with a length filter, and every candidate is verified exactly.
+    Exact prefix filtering: words are ordered rarest first, and two sets with similarity
+    >= t share ``k`` words among the first ``|x| - ceil(t * |x|) + k`` of each. Candidates
+    share two such words (one, if so few have to agree): pairs of rare words stay rare as
+    phrases grow in number while the vocabulary does not. Each word flips one bit of its
+    phrase's ``bits``, so phrases whose bits differ in more places than their sets may
+    are no candidates. Only numbers are joined; the rest is verified on the word sets.
     """
-    sets = (
+    sets = cut(
         keys.select("quote").distinct()
         .select("quote", word_tokens("quote").alias("words"))
         .where(F.size("words") >= min_words)
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    words = sets.select("id", F.explode("words").alias("word"))
+    frequency = words.groupBy("word").agg(F.count("*").alias("df"))
+    by_rarity = words.join(frequency, "word").groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("df", F.xxhash64("word").alias("word")))).alias("ranked"),
+        F.bit_xor(F.expr("shiftleft(1L, cast(pmod(xxhash64(word), 64) as int))")).alias("bits"),
     )
-    exploded = sets.select("quote", "words", F.explode("words").alias("word"))
-    word_freq = exploded.groupBy("word").agg(F.count("*").alias("df"))
-    ranked_w = Window.partitionBy("quote").orderBy("df", "word")
-    ranked = exploded.join(word_freq, "word").withColumn("r", F.row_number().over(ranked_w))
-    n = F.size("words")
     # A tiny slack keeps floating point from shortening a prefix (t * n exact).
-    prefix_len = n - F.ceil(n * F.lit(threshold) - 1e-9) + 1
-    prefixes = ranked.where(F.col("r") <= prefix_len).select("quote", "words", "word")
-    a = prefixes.select(F.col("quote").alias("quote_a"), F.col("words").alias("wa"), "word")
-    b = prefixes.select(F.col("quote").alias("quote_b"), F.col("words").alias("wb"), "word")
-    na, nb = F.size("wa"), F.size("wb")
+    k = 2 if min_words * threshold - 1e-9 > 1 else 1
+    n = F.size("ranked")
+    prefix = F.slice("ranked.word", 1, F.least(n, n - F.ceil(n * F.lit(threshold) - 1e-9).cast("int") + k))
+    marked = by_rarity.select("id", "bits", n.alias("n"), F.posexplode(prefix).alias("at", "word"), prefix.alias("prefix"))
+    if k == 2:
+        later = F.explode(F.expr("slice(prefix, at + 2, size(prefix))"))
+        marked = marked.select("id", "bits", "n", "word", later.alias("next")).select("id", "bits", "n", F.xxhash64("word", "next").alias("word"))
+    a, b = (marked.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "bits", "n")]) for side in "ab")
+    most = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
     candidates = (
         a.join(b, "word")
         .where(
-            (F.col("quote_a") < F.col("quote_b"))
-            & (nb >= na * threshold - 1e-9)
-            & (na >= nb * threshold - 1e-9)
+            (F.col("id_a") < F.col("id_b"))
+            & (F.abs(F.col("n_a") - F.col("n_b")) <= most)
+            & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= most)
         )
-        .groupBy("quote_a", "quote_b")
-        .agg(F.first("wa").alias("wa"), F.first("wb").alias("wb"))
+        .select("id_a", "id_b")
+        .distinct()
     )
+    sa, sb = (sets.select(F.col("id").alias(f"id_{s}"), F.col("quote").alias(f"q{s}"), F.col("words").alias(f"w{s}")) for s in "ab")
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size("wa") + F.size("wb") - inter
-    scored = candidates.select("quote_a", "quote_b", (inter / union).alias("similarity"))
+    scored = candidates.join(sa, "id_a").join(sb, "id_b").select(
+        F.least("qa", "qb").alias("quote_a"), F.greatest("qa", "qb").alias("quote_b"), (inter / union).alias("similarity")
+    )
     return scored.where(F.col("similarity") >= threshold)
 
 

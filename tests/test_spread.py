@@ -23,6 +23,7 @@ from quotelink.operators.forecast import (
     train_phrase_forecast,
 )
 from quotelink.operators.graph_algorithms import pagerank_by_day
+from quotelink.operators.quotes import near_duplicate_quotes
 from quotelink.operators.spread import family_spread, phrase_families, quote_cascades
 from quotelink.operators.tone import sentiment_trend, tones_around_links
 
@@ -198,3 +199,28 @@ def test_phrase_forecast_prefers_lively_phrases_and_ignores_later_posts(spark, s
     assert {r.quote: r.score for r in again.collect()} == {q: pytest.approx(s, abs=1e-9) for q, s in scores.items()}
     nothing = spark.createDataFrame([], schema)
     assert train_phrase_forecast(nothing, since, cutoff, f"{scratch}/none") is None and forecast_phrases(nothing, cutoff, None).isEmpty()
+
+
+@pytest.mark.parametrize(("threshold", "min_words"), [(0.8, 4), (0.5, 1), (0.6, 3)])
+def test_near_duplicates_equal_all_pairs(spark, threshold, min_words):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(30)]
+    phrases = set()
+    for _ in range(40):
+        base = rng.sample(words, rng.randint(1, 14))
+        for _ in range(4):
+            kept = [w for w in base if rng.random() > 0.08] + rng.sample(words, rng.randint(0, 1))
+            phrases.add(" ".join(kept or base))
+    sets = {p: set(p.split()) for p in phrases if len(set(p.split())) >= min_words}
+    expected = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold}
+    found = near_duplicate_quotes(spark.createDataFrame([(p,) for p in phrases], "quote string"), threshold, min_words)
+    assert sorted((r.quote_a, r.quote_b) for r in found.collect()) == sorted(expected) and len(expected) > 20
+
+
+def test_cascades_of_popular_phrases_and_of_hosts_with_many_links(spark):
+    keys = [(i, "popular", f"h{i:02}", i) for i in range(20)] + [(50, "rare", "h03", 5), (51, "rare", "h19", 9), (52, "alone", "h19", 9)]
+    links = [("h05", "h04", 1), ("h05", "h06", 1)] + [("h19", f"h{i:02}", None) for i in range(19)] + [("h19", f"x{i}", 1) for i in range(9)]
+    found = quote_cascades(spark.createDataFrame(keys, KEYS), spark.createDataFrame(links, LINKS))
+    assert {tuple(r) for r in found.collect()} == {
+        ("popular", "h05", 5, 1, "h04", 1), ("popular", "h19", 19, 19, "h00", 19), ("rare", "h19", 9, 1, "h03", 4),
+    }
