@@ -9,6 +9,7 @@ from quotelink.functions import utc_day
 from quotelink.operators.graph import host_neighbors
 from quotelink.operators.graph_algorithms import connected_components
 from quotelink.operators.quotes import near_duplicate_quotes
+from quotelink.session import cut
 
 
 def phrase_families(keys: DataFrame) -> DataFrame:
@@ -48,14 +49,20 @@ def family_spread(keys: DataFrame, families: DataFrame) -> DataFrame:
 def quote_cascades(keys: DataFrame, links: DataFrame) -> DataFrame:
     """Hosts that took up a phrase after a host they link to, with the earliest such source.
 
-    A host's time for a phrase is that of its first post with it. Times are joined along
-    the distinct links, on linked host and phrase together: the hosts of a popular phrase
-    are spread over tasks and never paired with each other.
+    A host's time for a phrase is that of its first post with it. Each host with a phrase
+    is compared with the phrase's other hosts or with those it links to, whichever are
+    fewer, so neither a popular phrase nor a host with very many links multiplies rows.
     """
     timed = keys.where("host IS NOT NULL AND ts IS NOT NULL")
-    first = timed.groupBy("quote", "host").agg(F.min("ts").alias("ts"))
-    asked = first.join(host_neighbors(links).withColumnRenamed("src", "host"), "host")
-    earlier = first.select("quote", F.col("host").alias("dst"), F.col("ts").alias("source_ts"))
-    met = asked.join(earlier, ["quote", "dst"]).where("source_ts < ts")
-    found = met.groupBy("quote", "host", "ts").agg(F.count("*").alias("sources"), F.min(F.struct("source_ts", "dst")).alias("first"))
-    return found.select("quote", "host", "ts", "sources", F.col("first.dst").alias("source"), (F.col("ts") - F.col("first.source_ts")).alias("delay"))
+    first = cut(timed.groupBy("quote", "host").agg(F.min("ts").alias("ts")))
+    shared = first.groupBy("quote").agg(F.count("*").alias("adopters")).where("adopters > 1")
+    phrases = cut(shared.withColumn("phrase", F.monotonically_increasing_id()))
+    adopted = cut(first.join(phrases, "quote").select("phrase", "adopters", "host", "ts"))
+    linked = cut(host_neighbors(links).withColumnRenamed("src", "host"))
+    asked = adopted.join(linked.groupBy("host").agg(F.count("*").alias("linked")), "host")
+    earlier = adopted.select("phrase", F.col("host").alias("dst"), F.col("ts").alias("source_ts"))
+    by_phrase = asked.where("adopters <= linked").join(earlier, "phrase").where("source_ts < ts").join(linked, ["host", "dst"], "left_semi")
+    by_link = asked.where("adopters > linked").join(linked, "host").join(earlier, ["phrase", "dst"]).where("source_ts < ts")
+    met = by_phrase.select("phrase", "host", "ts", "source_ts", "dst").unionByName(by_link.select("phrase", "host", "ts", "source_ts", "dst"))
+    found = met.groupBy("phrase", "host", "ts").agg(F.count("*").alias("sources"), F.min(F.struct("source_ts", "dst")).alias("first"))
+    return found.join(phrases, "phrase").select("quote", "host", "ts", "sources", F.col("first.dst").alias("source"), (F.col("ts") - F.col("first.source_ts")).alias("delay"))
