@@ -22,13 +22,23 @@ POST_SCHEMA = StructType(
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def post_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files landing in ``path`` (oldest first)."""
+def post_feed(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files landing in ``path`` (oldest first).
+
+    Every micro-batch commits all partitions of the state, so its cost has a fixed part:
+    ``bytes_per_batch`` fills batches by size, however small the files are.
+    Commits write the changes to the state; whole snapshots follow in the background.
+    """
     configure(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     reader = spark.readStream.schema(POST_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(path)
 
 

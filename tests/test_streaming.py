@@ -118,3 +118,11 @@ def test_trending_alert_is_withdrawn_when_late_posts_raise_the_baseline(spark, s
         seen.append(sorted((r.host, r.posts) for r in jobs.trending_hosts_table(spark, out).collect()))
     assert seen[0] == [("a.example", 10)]
     assert seen[1] == [("a.example", 100)]
+
+
+def test_batches_fill_by_size_not_by_file(spark, scratch):
+    for batch in BATCHES:
+        spark.createDataFrame(rows(batch), POST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    feed = post_feed(spark, f"{scratch}/feed", bytes_per_batch=10_000_000)
+    query = jobs.run(jobs.start_hourly_host_posts(feed, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [sum(len(b) for b in BATCHES)]
