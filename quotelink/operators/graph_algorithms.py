@@ -378,29 +378,27 @@ def label_propagation(links: DataFrame) -> DataFrame:
 def triangles(links: DataFrame) -> DataFrame:
     """Per host with a neighbour: its neighbours and the triangles it belongs to.
 
-    Edges are oriented from the lower to the higher (degree, host), so every node
+    Edges are oriented from the lower to the higher (degree, number), so every node
     has at most about sqrt(2m) out-neighbours. Triangles are the oriented two-step
     paths u -> v -> w closed by an edge u -> w, each found exactly once, and the
     work is O(m^1.5) however skewed the degrees.
     """
     und = cut(undirected_simple_edges(host_pairs(links)))
     degree = und.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("neighbors"))
-    ranked = und.join(degree.select(F.col("host").alias("src"), F.col("neighbors").alias("ds")), "src").join(
-        degree.select(F.col("host").alias("dst"), F.col("neighbors").alias("dd")), "dst"
+    # Paths are many more than hosts, so they hold numbers in place of names.
+    hosts = cut(degree.withColumn("id", F.monotonically_increasing_id()))
+    lower, upper = (
+        hosts.select(F.col("host").alias(end), F.col("id").alias(name), F.struct("neighbors", "id").alias(f"rank_{name}"))
+        for end, name in (("src", "u"), ("dst", "v"))
     )
-    forward = cut(
-        ranked.where(
-            (F.col("ds") < F.col("dd")) | ((F.col("ds") == F.col("dd")) & (F.col("src") < F.col("dst")))
-        ).select("src", "dst")
-    )
-    first = forward.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    second = forward.select(F.col("src").alias("v"), F.col("dst").alias("w"))
-    closing = forward.select(F.col("src").alias("u"), F.col("dst").alias("w"))
-    found = first.join(second, "v").join(closing, ["u", "w"], "left_semi")
-    per_host = found.select(F.explode(F.array("u", "v", "w")).alias("host")).groupBy("host").agg(
+    forward = cut(und.join(lower, "src").join(upper, "dst").where("rank_u < rank_v").select("u", "v"))
+    second = forward.select(F.col("u").alias("v"), F.col("v").alias("w"))
+    closing = forward.select("u", F.col("v").alias("w"))
+    found = forward.join(second, "v").join(closing, ["u", "w"], "left_semi")
+    per_host = found.select(F.explode(F.array("u", "v", "w")).alias("id")).groupBy("id").agg(
         F.count("*").alias("triangles")
     )
-    return degree.join(per_host, "host", "left").select(
+    return hosts.join(per_host, "id", "left").select(
         "host", "neighbors", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
     )
 
