@@ -4,8 +4,9 @@ A byte goes if a string of ``length`` bytes that covers it also starts in a docu
 with a smaller id. All strings are compared, over all documents:
 
 1. Texts are packed into blocks. The *anchor* of a string is the smallest hash of the
-   16-byte pieces inside it, so equal strings have equal anchors. Blocks exchange
-   their anchors; strings whose anchor occurs in one document only are unique.
+   24-byte pieces inside it, so equal strings have equal anchors. Shorter pieces would
+   be shared by chance, the more so the more text there is. Blocks send out their
+   anchors and learn which of them other documents have; the other strings are unique.
 2. The other strings are dealt out by anchor, as stretches of text with one anchor in
    common. Each part sorts its stretches' suffixes with the difference-cover algorithm
    and compares neighbours: runs of equal prefixes are equal strings, and the
@@ -37,12 +38,17 @@ from quotelink.llm.suffix_array import suffix_array
 from quotelink.sources.tables import load_table
 
 LENGTH = 50
-PIECE = 16
-ANCHOR_BITS = 48
+LEAST_LENGTH = 24
+PIECE = 24
+ANCHOR_BITS = 40
 # Documents that share an anchor, from which on its strings are dealt out one by one.
 COMMON = 2000
 BLOCKS_PER_PART = 6
-SUFFIXES_AT_ONCE = 1_500_000
+# Anchors are small, and fewer parts mean fewer messages.
+BLOCKS_PER_ANCHOR_PART = 12
+# As many as fit a processor's cache while they are sorted.
+SUFFIXES_AT_ONCE = 400_000
+SLICE = 16_384
 BYTE_HASH = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -55,19 +61,32 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def anchors(text: np.ndarray, length: int) -> np.ndarray:
     """The anchor of the string of ``length`` bytes at each position (the last ones are cut short)."""
-    h = BYTE_HASH[text]
-    for k in range(4):
-        step = 1 << k
+    # Slice by slice, so that the hashes stay in the processor's cache.
+    found = [anchors_of_slice(text[i : i + SLICE + length - 1], length) for i in range(0, len(text), SLICE)]
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
+def anchors_of_slice(text: np.ndarray, length: int) -> np.ndarray:
+    piece = min(PIECE, length - 8)
+    h, have, turn = BYTE_HASH[text], 1, 0
+    while have < piece:
+        step = min(have, piece - have)
         nxt = h[step:]
-        h = h[: len(nxt)] * ODD[k]
+        h = h[: len(nxt)] * ODD[turn % 4]
         h += nxt
         h ^= h >> np.uint64(31)
-    width, have = length - PIECE + 1, 1
+        have, turn = have + step, turn + 1
+    width, have = length - piece + 1, 1
     while have < width:
         step = min(have, width - have)
         h = np.minimum(h[:-step], h[step:]) if len(h) > step else h[:0]
         have += step
-    return h >> np.uint64(64 - ANCHOR_BITS)
+    return mixed(h) >> np.uint64(64 - ANCHOR_BITS)
+
+
+def part_bounds(value: np.ndarray, parts: int) -> np.ndarray:
+    """Where the anchors of each part begin and end among ascending ones."""
+    return np.searchsorted(value * np.uint64(parts) >> np.uint64(ANCHOR_BITS), np.arange(parts + 1, dtype=np.uint64))
 
 
 def stretches(ids: np.ndarray, sizes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -130,11 +149,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False,
     only partly covered stay. ``length`` is 24 at least. Columns of ``docs`` named in
     ``carried`` are returned as the fields of a column ``carried``.
     """
-    if length < PIECE + 8:
-        raise ValueError(f"length must be at least {PIECE + 8}")
+    if length < LEAST_LENGTH:
+        raise ValueError(f"length must be at least {LEAST_LENGTH}")
     whole = text_blocks(docs, "passages", carried)
     blocks = whole.select("block", "body")
-    parts = max(24, blocks.count() // BLOCKS_PER_PART)
+    n_blocks = blocks.count()
+    parts, anchor_parts = max(24, n_blocks // BLOCKS_PER_PART), max(24, n_blocks // BLOCKS_PER_ANCHOR_PART)
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
@@ -143,7 +163,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False,
             value, doc = value[order], doc[order]
             once = np.append(True, (value[1:] != value[:-1]) | (doc[1:] != doc[:-1]))[: len(value)]
             value, n_docs = np.unique(value[once], return_counts=True)
-            out = [(p, pack_sorted(value[rows]), pack(n_docs[rows].astype(np.uint32))) for p, rows in dealt((mixed(value) % np.uint64(parts)).astype(np.int64), parts)]
+            bounds = part_bounds(value, anchor_parts).tolist()
+            out = [(p, pack_sorted(value[a:b]), pack(n_docs[a:b].astype(np.uint32))) for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
             yield pa.RecordBatch.from_pylist([{"part": p, "block": row["block"], "body": v, "counts": c} for p, v, c in out], message)
 
     message = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("body", pa.binary()), ("counts", pa.binary())])
@@ -156,10 +177,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False,
         first = np.flatnonzero(np.append(True, value[order][1:] != value[order][:-1]))
         total = np.add.reduceat(n_docs[order].astype(np.int64), first)
         known = value[order][first]
+        # A reply holds two bits for each anchor, in the order in which the block sent them.
+        part = np.array([group["part"][0].as_py()], np.uint32).tobytes()
         bodies = []
         for v in values:
             n = total[np.searchsorted(known, v)]
-            bodies.append(pack(v[n > 1], n[n > 1] >= COMMON))
+            bodies.append(part + np.packbits(np.concatenate([n > 1, n >= COMMON])).tobytes())
         return pa.table({"block": group["block"], "body": pa.array(bodies, pa.binary())})
 
     anchor_rows = blocks.mapInArrow(send_anchors, "part int, block long, body binary, counts binary")
@@ -167,16 +190,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False,
 
     def send_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            replies = [unpack(r) for r in row["replies"] or []]
-            if not sum(len(r[0]) for r in replies):
-                continue
-            value, common = (np.concatenate(x) for x in zip(*replies))
-            order = np.argsort(value)
-            value, common = value[order], common[order]
             ids, sizes, text = unpack(row["body"])
             start, n, anchor, doc = stretches(ids, sizes, text, length)
-            at = np.minimum(np.searchsorted(value, anchor), len(value) - 1)
-            hit = value[at] == anchor
+            value, at = np.unique(anchor, return_inverse=True)
+            bounds = part_bounds(value, anchor_parts)
+            shared, common = np.zeros((2, len(value)), bool)
+            for reply in row["replies"] or []:
+                part = int(np.frombuffer(reply, np.uint32, 1)[0])
+                a, b = bounds[part : part + 2].tolist()
+                shared[a:b], common[a:b] = np.unpackbits(np.frombuffer(reply, np.uint8, offset=4), count=2 * (b - a)).reshape(2, -1)
+            hit = shared[at]
+            if not hit.any():
+                continue
             start, n, anchor, doc, single = start[hit], n[hit], anchor[hit], doc[hit], common[at[hit]]
             raw = text.tobytes()
             if single.any():

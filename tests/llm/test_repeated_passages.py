@@ -71,3 +71,18 @@ def test_documents_without_id_come_last(spark):
     docs = spark.createDataFrame([(None, "x" * 60), (None, "y" * 60), (None, "y" * 60), (7, "x" * 60)], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.kept) for r in remove_repeats(docs, as_text=True).collect())
     assert found == [(0, ""), (0, ""), (0, "y" * 60), (7, "x" * 60)]
+
+
+def test_common_phrases_are_no_candidates():
+    pick = random.Random(3)
+    phrases = ["".join(pick.choices("abcdefgh", k=20)) for _ in range(30)]
+    texts = [np.frombuffer("".join(pick.choice(phrases) + pick.choice("XYZ") * 3 for _ in range(200)).encode(), np.uint8) for _ in range(2)]
+    texts[1] = np.where(texts[1] < 97, texts[1] + 128, texts[1]).astype(np.uint8)
+    assert not np.intersect1d(*[repeated_passages.anchors(t, 50) for t in texts]).size
+
+
+def test_cuts_of_short_passages(spark):
+    rows = made_rows()[:60]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, sum(s.end - s.start for s in r.removed), len(r.removed), bytes(r.kept)) for r in remove_repeats(docs, 24).collect()}
+    assert found == brute_force(rows, 24)
