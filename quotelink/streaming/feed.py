@@ -30,10 +30,12 @@ def post_feed(
     Every micro-batch commits all partitions of the state, so its cost has a fixed part:
     ``bytes_per_batch`` fills batches by size, however small the files are.
     Commits write the changes to the state; whole snapshots follow in the background.
+    The state's rows are not counted, which would take a lookup for each write.
     """
     configure(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     reader = spark.readStream.schema(POST_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -120,6 +120,22 @@ def test_trending_alert_is_withdrawn_when_late_posts_raise_the_baseline(spark, s
     assert seen[1] == [("a.example", 100)]
 
 
+def test_trending_hours_follow_the_rule_without_python_state(spark, scratch):
+    # Made-up posts per hour of one host, with a day of silence before the last burst.
+    hours = {10: 12, 11: 9, 12: 10, 13: 30, 30: 11, 36: 10, 37: 20, 62: 10}
+    posts = [(h * 1000 + i, "a", h * 3600 + i, [], h * 3600 + 60) for h, n in hours.items() for i in range(n)]
+    spark.createDataFrame(rows(posts), POST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    query = jobs.run(jobs.start_trending_hosts(post_feed(spark, f"{scratch}/feed"), f"{scratch}/out", f"{scratch}/checkpoint"))
+    expected = {}
+    for hour, n in hours.items():
+        baseline = sum(hours.get(hour - k, 0) for k in range(1, 25)) / 24
+        if n >= 10 and n >= 3 * baseline:
+            expected[hour * 3600] = (n, baseline)
+    table = jobs.trending_hosts_table(spark, f"{scratch}/out").withColumn("start", F.unix_seconds("window_start"))
+    assert {r.start: (r.posts, r.baseline) for r in table.collect()} == expected
+    assert not any("Pandas" in o.operatorName for p in query.recentProgress for o in p.stateOperators)
+
+
 def test_batches_fill_by_size_not_by_file(spark, scratch):
     for batch in BATCHES:
         spark.createDataFrame(rows(batch), POST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
