@@ -152,8 +152,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False,
     if length < LEAST_LENGTH:
         raise ValueError(f"length must be at least {LEAST_LENGTH}")
     whole = text_blocks(docs, "passages", carried)
-    blocks = whole.select("block", "body")
-    n_blocks = blocks.count()
+    n_blocks = whole.count()
     parts, anchor_parts = max(24, n_blocks // BLOCKS_PER_PART), max(24, n_blocks // BLOCKS_PER_ANCHOR_PART)
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +184,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False,
             bodies.append(part + np.packbits(np.concatenate([n > 1, n >= COMMON])).tobytes())
         return pa.table({"block": group["block"], "body": pa.array(bodies, pa.binary())})
 
-    anchor_rows = blocks.mapInArrow(send_anchors, "part int, block long, body binary, counts binary")
+    anchor_rows = whole.select("block", "body").mapInArrow(send_anchors, "part int, block long, body binary, counts binary")
     shared = anchor_rows.groupBy("part").applyInArrow(shared_anchors, "block long, body binary")
 
     def send_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +263,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False,
             "body": pa.array([pack(np.concatenate(gone[k])) for k in keep], pa.binary()),
         })
 
-    stretch_rows = with_replies(blocks, shared).mapInArrow(send_stretches, "part int, block long, body binary")
+    # Both joins read the same columns of the blocks, so that these are shuffled once.
+    stretch_rows = with_replies(whole, shared).mapInArrow(send_stretches, "part int, block long, body binary")
     cuts = stretch_rows.groupBy("part").applyInArrow(later_copies, "block long, body binary")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,7 +283,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False,
     columns = StructType.fromDDL(f"doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept {kept}")
     if carried:
         columns = columns.add("carried", docs.select(*carried).schema)
-    return with_replies(whole if carried else blocks, cuts).mapInArrow(cut_out, columns)
+    return with_replies(whole, cuts).mapInArrow(cut_out, columns)
 
 
 def hash_of(string: bytes) -> int:
