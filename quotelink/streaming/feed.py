@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from quotelink.functions import epoch_seconds, url_host
@@ -49,14 +50,12 @@ def unique_post_stream(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["post_id"])
 
 
-def resolved_post_stream(feed: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Distinct posts with ``host`` and ``ts`` resolved as in batch."""
-    return unique_post_stream(feed).select(
-        "post_id",
-        "url",
-        url_host("url").alias("host"),
-        epoch_seconds("time", tz).alias("ts"),
-        "quotes",
-        "links",
-        "crawl_ts",
-    )
+def resolved_posts(feed: DataFrame, *columns: str, tz: str = "UTC") -> DataFrame:
+    """``post_id`` and the given columns of the feed, with ``host`` and ``ts`` resolved as in batch.
+
+    Copies are still in. Spark shuffles whole rows to find them, and computes a column
+    anew wherever a later step of the same task uses it: so choose the columns and the
+    posts that a job needs first, and drop the copies (``unique_post_stream``) then.
+    """
+    resolved = {"host": url_host("url"), "ts": epoch_seconds("time", tz)}
+    return feed.select("post_id", *[resolved[c].alias(c) if c in resolved else F.col(c) for c in columns])

@@ -101,6 +101,14 @@ def test_reapplying_a_merge_batch_changes_nothing(spark, scratch):
     assert sorted(merged_table(spark, path).collect()) == once == [("u1", 1), ("u2", 3), ("u3", 4)]
 
 
+def test_copies_are_sought_among_the_columns_in_use(spark, scratch):
+    spark.createDataFrame(rows(BATCHES[0]), POST_SCHEMA).write.parquet(f"{scratch}/feed")
+    query = jobs.run(jobs.start_hourly_host_posts(post_feed(spark, f"{scratch}/feed"), f"{scratch}/out", f"{scratch}/checkpoint"))
+    plan = query._jsq.explainInternal(False)
+    assert "StreamingDeduplicate" in plan
+    assert "links" not in plan and "quotes" not in plan
+
+
 def test_ingest_keeps_one_row_per_post(spark, scratch):
     got = replay(spark, scratch, jobs.start_post_ingest, jobs.ingested_posts)
     assert sorted(r.post_id for r in got.collect()) == [1, 2, 3, 4, 5]
