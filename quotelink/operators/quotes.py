@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelink.functions import quote_key, utc_day, word_tokens
 from quotelink.operators.graph import extract_links
 from quotelink.operators.joins import semi_join
-from quotelink.session import cut
+from quotelink.session import stored
 
 
 def non_empty_quotes(quotes: str = "quotes"):
@@ -194,14 +194,11 @@ def near_duplicate_quotes(keys: DataFrame, threshold: float = 0.8, min_words: in
     phrase's ``bits``, so phrases whose bits differ in more places than their sets may
     are no candidates. Only numbers are joined; the rest is verified on the word sets.
     """
-    sets = cut(
-        keys.select("quote").distinct()
-        .select("quote", word_tokens("quote").alias("words"))
-        .where(F.size("words") >= min_words)
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    words = sets.select("id", F.explode("words").alias("word"))
-    frequency = words.groupBy("word").agg(F.count("*").alias("df"))
+    # Tables that may be small are stored: Spark then knows their size, and need not shuffle the phrases to meet them.
+    distinct = keys.select("quote").distinct().where(F.size(word_tokens("quote")) >= min_words)
+    phrases = stored(distinct.withColumn("id", F.monotonically_increasing_id()), "phrases")
+    words = phrases.select("id", F.explode(word_tokens("quote")).alias("word"))
+    frequency = stored(words.groupBy("word").agg(F.count("*").alias("df")), "word-frequency")
     by_rarity = words.join(frequency, "word").groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("df", F.xxhash64("word").alias("word")))).alias("ranked"),
         F.bit_xor(F.expr("shiftleft(1L, cast(pmod(xxhash64(word), 64) as int))")).alias("bits"),
@@ -226,10 +223,12 @@ def near_duplicate_quotes(keys: DataFrame, threshold: float = 0.8, min_words: in
         .select("id_a", "id_b")
         .distinct()
     )
-    sa, sb = (sets.select(F.col("id").alias(f"id_{s}"), F.col("quote").alias(f"q{s}"), F.col("words").alias(f"w{s}")) for s in "ab")
+    qa, qb = (phrases.select(F.col("id").alias(f"id_{s}"), F.col("quote").alias(f"q{s}")) for s in "ab")
+    met = stored(candidates, "phrase-pairs").join(qa, "id_a").join(qb, "id_b")
+    met = met.withColumns({"wa": word_tokens("qa"), "wb": word_tokens("qb")})
     inter = F.size(F.array_intersect("wa", "wb"))
     union = F.size("wa") + F.size("wb") - inter
-    scored = candidates.join(sa, "id_a").join(sb, "id_b").select(
+    scored = met.select(
         F.least("qa", "qb").alias("quote_a"), F.greatest("qa", "qb").alias("quote_b"), (inter / union).alias("similarity")
     )
     return scored.where(F.col("similarity") >= threshold)

@@ -9,7 +9,7 @@ from quotelink.functions import utc_day
 from quotelink.operators.graph import host_neighbors
 from quotelink.operators.graph_algorithms import connected_components
 from quotelink.operators.quotes import near_duplicate_quotes
-from quotelink.session import cut
+from quotelink.session import cut, stored
 
 
 def phrase_families(keys: DataFrame) -> DataFrame:
@@ -33,14 +33,18 @@ def family_spread(keys: DataFrame, families: DataFrame) -> DataFrame:
     ``keys`` holds post_id, quote, host and ts; a post that quotes several variants
     counts once. Times are NULL for a family whose posts have none.
     """
-    posts = keys.join(families, "quote").groupBy("family", "post_id").agg(F.first("host").alias("host"), F.first("ts").alias("ts"))
-    totals = posts.groupBy("family").agg(
-        F.count("*").alias("posts"), F.count_distinct("host").alias("hosts"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    named = stored(families.groupBy("family").agg(F.count("*").alias("variants")).withColumn("id", F.monotonically_increasing_id()), "families")
+    # From here on a number stands for the family, whose name is far longer.
+    numbers = families.join(named.select("family", "id"), "family").select("quote", "id")
+    posts = keys.select("quote", "post_id", "host", "ts").join(numbers, "quote").groupBy("id", "post_id").agg(F.first("host").alias("host"), F.first("ts").alias("ts"))
+    posts = stored(posts, "family-posts")
+    hosts = posts.groupBy("id", "host").agg(F.count("*").alias("posts"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    totals = hosts.groupBy("id").agg(
+        F.sum("posts").alias("posts"), F.count("host").alias("hosts"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
     )
-    daily = posts.where("ts IS NOT NULL").groupBy("family", utc_day("ts").alias("day")).agg(F.count("*").alias("n"))
-    peaks = daily.groupBy("family").agg(F.min(F.struct((-F.col("n")).alias("n"), "day")).alias("peak"))
-    variants = families.groupBy("family").agg(F.count("*").alias("variants"))
-    return variants.join(totals, "family").join(peaks, "family", "left").select(
+    daily = posts.where("ts IS NOT NULL").groupBy("id", utc_day("ts").alias("day")).agg(F.count("*").alias("n"))
+    peaks = daily.groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("n"), "day")).alias("peak"))
+    return named.join(totals, "id").join(peaks, "id", "left").select(
         F.col("family").alias("quote"), "variants", "posts", "hosts", "first_ts", "last_ts",
         F.col("peak.day").alias("peak_day"), (-F.col("peak.n")).alias("peak_posts"),
     )

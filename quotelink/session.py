@@ -53,3 +53,13 @@ def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept as a checkpoint below the shared folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as files below the shared folder and read back.
+
+    Unlike that of a checkpoint, the size of files is known to Spark when it plans a join.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -224,3 +224,10 @@ def test_cascades_of_popular_phrases_and_of_hosts_with_many_links(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("popular", "h05", 5, 1, "h04", 1), ("popular", "h19", 19, 19, "h00", 19), ("rare", "h19", 9, 1, "h03", 4),
     }
+
+
+def test_few_phrase_pairs_do_not_shuffle_all_phrases(spark):
+    phrases = ["one two three four five", "one two three four five six", "seven eight nine ten"]
+    pairs = near_duplicate_quotes(spark.createDataFrame([(p,) for p in phrases], "quote string"))
+    assert [(r.quote_a, r.quote_b) for r in pairs.collect()] == [(phrases[0], phrases[1])]
+    assert "SortMergeJoin" not in pairs._jdf.queryExecution().toString()
