@@ -1,19 +1,14 @@
-"""Output tables written by micro-batches, and versioned tables written by jobs.
+"""Output tables written by micro-batches.
 
 Nothing here deletes or overwrites. A changelog table keeps each micro-batch's
 changed rows under ``batch_id=N``, in an attempt folder of its own. Spark replays
 a micro-batch with the same input and restored state, so a replay whose batch
 already committed writes nothing, and an attempt that never committed is ignored
 by readers. The current table is, per key, the row of the latest batch.
-
-A versioned table is rewritten whole as a new version ``v=N``: a merged table's
-version N is version N-1 without the changed keys plus the changed rows, so
-re-applying batch N yields the same table. Readers take the latest version.
 """
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 
@@ -62,48 +57,15 @@ def current_groups(spark: SparkSession, path: str, group: list[str]) -> DataFram
     return log.join(last, [*group, "batch_id"], "left_semi").drop("batch_id")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of a versioned table, from its file listing (no data is read)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-    found = {int(m.group(1)) for m in (re.search(r"/v=(\d+)/", f) for f in files) if m}
-    return sorted(found)
-
-
-def _read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{path}/v={version}").drop("attempt")
-
-
-def write_version(df: DataFrame, path: str, version: int, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as version ``version`` of the table at ``path``, unless it exists."""
-    folder = f"{path}/v={version}"
-    if committed(df.sparkSession, folder):
-        return
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{folder}/{_attempt()}")
-
-
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Upsert ``changes`` by ``keys`` into the merged table at ``path`` as version ``batch_id``."""
-    earlier = [v for v in _versions(spark, path) if v < batch_id]
-    if earlier:
-        previous = _read_version(spark, path, earlier[-1])
-        merged = previous.join(changes.select(*keys), keys, "left_anti").unionByName(changes)
-    else:
-        merged = changes
-    write_version(merged, path, batch_id)
-
+    """Upsert ``changes`` by ``keys`` into the merged table at ``path`` as batch ``batch_id``.
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The latest committed version of a versioned table."""
-    versions = _versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return _read_version(spark, path, versions[-1])
+    Only the changes are written, so a batch costs no more as the table grows.
+    """
+    values = [c for c in changes.columns if c not in keys]
+    write_changes(changes.select(F.struct(*keys).alias("key"), F.struct(*values).alias("row")), batch_id, path)
 
 
-merged_table = latest_version
+def merged_table(spark: SparkSession, path: str) -> DataFrame:
+    """The merged table at ``path``: per key, the row of the latest batch."""
+    return current_rows(spark, path, ["key"]).select("key.*", "row.*")

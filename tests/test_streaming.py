@@ -101,6 +101,15 @@ def test_reapplying_a_merge_batch_changes_nothing(spark, scratch):
     assert sorted(merged_table(spark, path).collect()) == once == [("u1", 1), ("u2", 3), ("u3", 4)]
 
 
+def test_a_merge_writes_only_the_changes(spark, scratch):
+    path = f"{scratch}/table"
+    merge_into(spark, path, spark.createDataFrame([(f"u{i}", i) for i in range(50)], "url string, v int"), ["url"], 0)
+    merge_into(spark, path, spark.createDataFrame([("u7", None), ("new", 1)], "url string, v int"), ["url"], 1)
+    assert spark.read.parquet(path).where("batch_id = 1").count() == 2
+    found = dict(merged_table(spark, path).collect())
+    assert found == {f"u{i}": i for i in range(50)} | {"u7": None, "new": 1}
+
+
 def test_copies_are_sought_among_the_columns_in_use(spark, scratch):
     spark.createDataFrame(rows(BATCHES[0]), POST_SCHEMA).write.parquet(f"{scratch}/feed")
     query = jobs.run(jobs.start_hourly_host_posts(post_feed(spark, f"{scratch}/feed"), f"{scratch}/out", f"{scratch}/checkpoint"))
