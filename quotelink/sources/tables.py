@@ -31,16 +31,8 @@ def resolved_posts(web_posts: DataFrame, tz: str = "UTC", hosts: DataFrame | Non
     they are kept *before* deduplication: copies share their host, so the result is
     the same, but only listed posts are shuffled and only their links parsed later.
     """
-    if hosts is None:
-        return unique_posts(web_posts).select(
-            "post_id",
-            url_host("url").alias("host"),
-            epoch_seconds("time", tz).alias("ts"),
-            "quotes",
-            "links",
-            "crawl_ts",
-        )
-    listed = semi_join(web_posts.withColumn("host", url_host("url")), hosts, "host")
-    return unique_posts(listed).select(
-        "post_id", "host", epoch_seconds("time", tz).alias("ts"), "quotes", "links", "crawl_ts"
-    )
+    resolved = web_posts.withColumn("host", url_host("url"))
+    if hosts is not None:
+        resolved = semi_join(resolved, hosts, "host")
+    # Resolved before deduplication, or every later use of host and ts would parse them anew.
+    return unique_posts(resolved.select("post_id", "host", epoch_seconds("time", tz).alias("ts"), "quotes", "links", "crawl_ts"))

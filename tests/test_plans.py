@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from quotelink.plans import graph, quotes, sentiment
+from quotelink.plans import graph, inputs, quotes, sentiment
 
 
 def plan_text(df) -> str:
@@ -28,3 +29,14 @@ def test_allow_list_joins_are_broadcast(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(graph.two_way_degree(spark, sf001))
     assert "crawl_ts" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_hosts_are_parsed_once_however_often_they_are_used(spark, tiny):
+    posts = inputs.posts(spark, tiny)
+
+    def parsings(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("www")
+
+    used = posts.where("host IS NOT NULL AND host != 'a.example'").groupBy("host", F.length("host")).count()
+    assert parsings(used) == parsings(posts.select("host")) > 0
+
