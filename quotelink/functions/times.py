@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelink.functions.hosts import trim_ctl
-
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+# With characters up to U+0020 at either end, which do not count.
+TIME_PATTERN = r"^[\x00-\x20]*([0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})[\x00-\x20]*\z"
 
 
 def clock_time(time: Column | str, tz: str) -> Column:
@@ -21,17 +20,14 @@ def clock_time(time: Column | str, tz: str) -> Column:
 
     Of a time that clocks show twice, as when summer time ends, the first one counts.
     """
-    text = trim_ctl(F.col(time) if isinstance(time, str) else time)
-    fields = F.split(text, "[- :]")
-    part = [F.get(fields, i).try_cast("int") for i in range(6)]
-    stamp = F.try_make_timestamp(*part, F.lit(tz))
-    # make_timestamp rolls second 60 into the next minute; a clock never shows it.
-    real = text.rlike(TIME_PATTERN) & (part[5] < 60)
-    if tz != "UTC":
-        # It moves a time that the clocks skip on, so that they then show another one.
-        shown = F.unix_seconds(F.from_utc_timestamp(stamp, tz))
-        real = real & (shown == F.unix_seconds(F.try_make_timestamp(*part, F.lit("UTC"))))
-    return F.when(real, stamp)
+    # One match and one cast: taking the fields apart costs many times as much.
+    text = F.regexp_extract(time, TIME_PATTERN, 1)
+    shown = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    if tz == "UTC":
+        return shown
+    # A time that the clocks skip is moved on, so that they then show another one.
+    stamp = F.to_utc_timestamp(shown, tz)
+    return F.when(F.from_utc_timestamp(stamp, tz) == shown, stamp)
 
 
 def epoch_seconds(time: Column | str, tz: str = "UTC") -> Column:

@@ -258,6 +258,12 @@ def test_epoch_seconds(spark, time, ts):
     assert df.select(epoch_seconds("t")).first()[0] == ts
 
 
+def test_a_time_is_matched_but_not_taken_apart(spark):
+    df = spark.range(1).select(F.col("id").cast("string").alias("t")).select(epoch_seconds("t").alias("ts"))
+    plan = df._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_") <= 2 and "split(" not in plan
+
+
 @pytest.mark.parametrize(
     "text, pos, neg, score",
     [
