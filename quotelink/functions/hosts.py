@@ -28,6 +28,15 @@ def url_host(url: Column | str) -> Column:
     return F.nullif(F.regexp_replace(host, r"^www\.", ""), F.lit(""))
 
 
+def one_host(url: Column | str) -> Column:
+    """``url_host`` as a generator of one row per URL.
+
+    Spark computes an ordinary column anew for every later filter or join on it, but a
+    generated one only once.
+    """
+    return F.explode(F.array(url_host(url)))
+
+
 def url_is_illegal(url: Column | str) -> Column:
     """True where the URL is not legal URI syntax (Spark then reports no part at all)."""
     value = trim_ctl(url)

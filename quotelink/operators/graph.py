@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelink.functions import url_host, utc_day
+from quotelink.functions import one_host, url_host, utc_day
 from quotelink.operators.joins import key_set, semi_join, semi_join_set
 
 
@@ -31,7 +31,7 @@ def extract_links(posts: DataFrame, id_cols: tuple[str, ...] = ("post_id",)) ->
         *id_cols,
         F.col("pos").cast("int").alias("pos"),
         "src",
-        url_host("link").alias("dst"),
+        one_host("link").alias("dst"),
         "ts",
     ).where(F.col("dst").isNotNull())
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelink.functions import epoch_seconds, url_host
+from quotelink.functions import epoch_seconds, one_host
 from quotelink.operators.joins import semi_join
 
 POST_COLUMNS = ["post_id", "url", "time", "quotes", "links", "crawl_ts"]
@@ -31,7 +31,7 @@ def resolved_posts(web_posts: DataFrame, tz: str = "UTC", hosts: DataFrame | Non
     they are kept *before* deduplication: copies share their host, so the result is
     the same, but only listed posts are shuffled and only their links parsed later.
     """
-    resolved = web_posts.withColumn("host", url_host("url"))
+    resolved = web_posts.select("*", one_host("url").alias("host"))
     if hosts is not None:
         resolved = semi_join(resolved, hosts, "host")
     # Resolved before deduplication, or every later use of host and ts would parse them anew.

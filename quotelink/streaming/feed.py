@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
-from quotelink.functions import epoch_seconds, url_host
+from quotelink.functions import epoch_seconds, one_host
 from quotelink.session import configure
 
 POST_SCHEMA = StructType(
@@ -57,5 +57,5 @@ def resolved_posts(feed: DataFrame, *columns: str, tz: str = "UTC") -> DataFrame
     anew wherever a later step of the same task uses it: so choose the columns and the
     posts that a job needs first, and drop the copies (``unique_post_stream``) then.
     """
-    resolved = {"host": url_host("url"), "ts": epoch_seconds("time", tz)}
+    resolved = {"host": one_host("url"), "ts": epoch_seconds("time", tz)}
     return feed.select("post_id", *[resolved[c].alias(c) if c in resolved else F.col(c) for c in columns])

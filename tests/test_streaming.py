@@ -118,6 +118,14 @@ def test_copies_are_sought_among_the_columns_in_use(spark, scratch):
     assert "links" not in plan and "quotes" not in plan
 
 
+def test_each_url_is_resolved_once(spark, scratch):
+    hosts = spark.createDataFrame([("a.example",), ("b.example",)], "host string")
+    spark.createDataFrame(rows(BATCHES[0]), POST_SCHEMA).write.parquet(f"{scratch}/feed")
+    query = jobs.run(jobs.start_edge_first_seen(post_feed(spark, f"{scratch}/feed"), hosts, f"{scratch}/out", f"{scratch}/checkpoint"))
+    # One place for the post's own URL and one for its links.
+    assert query._jsq.explainInternal(False).count("ParseUrl") == 2
+
+
 def test_ingest_keeps_one_row_per_post(spark, scratch):
     got = replay(spark, scratch, jobs.start_post_ingest, jobs.ingested_posts)
     assert sorted(r.post_id for r in got.collect()) == [1, 2, 3, 4, 5]
