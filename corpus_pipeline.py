@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelink.llm import near_duplicates, quality_grades, repeated_passages, sentencepiece_bpe, source_mixing
-from quotelink.llm.store import saved
+from quotelink.llm.store import saved, small_batches
 from quotelink.sources.tables import load_table
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents whose grade is acceptable with a probability of one half or more."""
+    small_batches(spark)
     ratings = quality_grades.ratings_from_labels(load_table(spark, data_dir, "labels"))
     model = quality_grades.train_grades(docs, ratings)
     packed = docs.select(F.struct("*").alias("row"), "text")

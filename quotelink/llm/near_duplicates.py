@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from quotelink.llm.components import components
-from quotelink.llm.store import ranges, saved, text_slices
+from quotelink.llm.store import ranges, saved, small_batches, text_slices
 from quotelink.llm.words import scrambled, word_hashes
 from quotelink.sources.tables import load_table
 
@@ -223,6 +223,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id of the group.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = saved(docs.mapInArrow(lambda batches: sketch(batches, percent), "doc_id long, n_shingles long, digest binary, bands array<long>, signature binary"), "sketches")
     same = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc"))
@@ -234,8 +235,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     # Only documents that share a bucket need their full sets.
     named = members.select("doc").distinct()
-    sets = docs.join(named, F.col("doc_id") == F.col("doc"), "left_semi").select(F.col("doc_id").alias("doc"), shingles_of("text").alias("shingles"))
-    sets = saved(sets.dropDuplicates(["doc"]), "shingle-sets")
+    # Repeated rows go first: the join has sorted the texts, but the far larger sets would be shuffled and sorted anew.
+    sets = docs.join(named, F.col("doc_id") == F.col("doc"), "left_semi").select(F.col("doc_id").alias("doc"), "text").dropDuplicates(["doc"])
+    sets = saved(sets.select("doc", shingles_of("text").alias("shingles")), "shingle-sets")
     signatures = heads.select(F.col("doc_id").alias("doc"), "signature").dropDuplicates(["doc"])
 
     def linked(pairs: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quotelink.session import fresh_dir
 
@@ -19,6 +19,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of 8 MB.
+
+    Workers and executors keep the memory of the largest batch that they have seen, and
+    texts fill Spark's usual batches to many times this size.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges ``[start, start + length)``, one after another."""
     total = int(lengths.sum())

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quotelink.llm import near_duplicates
 from quotelink.llm.components import components
@@ -112,3 +114,15 @@ def test_open_buckets_are_searched_whole(spark, monkeypatch, chunk):
 def test_bands_miss_hardly_any_pair(percent):
     bands, rows = near_duplicates.band_shape(percent)
     assert (1 - (percent / 100) ** rows) ** bands <= 2e-6
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    # Made-up texts of 10 kB, 40 MB in one partition.
+    texts = spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    near_duplicates.group_near_duplicates(texts.limit(2))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.nbytes], pa.int64())})
+
+    assert max(r.n for r in texts.mapInArrow(sizes, "n long").collect()) < 10_000_000
