host_triangles: pair edges at their less linked host

Symptom: CPU time and shuffle grew faster than the link graph.
Evidence: Triangles were searched along paths through a middle host, so a host with many links on both sides joined each with each: 0.79 million joined rows on 32,447 posts, 9.72 million on 324,663.
Fix: Pair only the edges that belong to the same less linked end, and look up the third edge. Hosts are numbered once per edge, not once per direction.
Effect: at 1 GB of input CPU 1364 -> 834 s, shuffle 3.61 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 574 -> 577 MB; at 6 GB of input CPU 8094 -> 4030 s, shuffle 31.41 -> 19.83 GB, spill 17.36 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 159 -> 80 s, peak JVM execution memory of a task 775 -> 642 MB; with hot keys, at 1 GB of input CPU 1139 -> 635 s, shuffle 3.61 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 574 -> 577 MB.

@@ -378,23 +378,21 @@ def label_propagation(links: DataFrame) -> DataFrame:
 def triangles(links: DataFrame) -> DataFrame:
     """Per host with a neighbour: its neighbours and the triangles it belongs to.
 
-    Edges are oriented from the lower to the higher (degree, number), so every node
-    has at most about sqrt(2m) out-neighbours. Triangles are the oriented two-step
-    paths u -> v -> w closed by an edge u -> w, each found exactly once, and the
-    work is O(m^1.5) however skewed the degrees.
+    Each edge belongs to its end of lower (degree, number), so every node owns at most
+    about sqrt(2m) edges. A triangle is a pair of edges u - v and u - w of one owner
+    closed by an edge v - w, found exactly once. The work is O(m^1.5) however skewed the
+    degrees, and a hub, which owns few of its edges, adds few pairs.
     """
     und = cut(undirected_simple_edges(host_pairs(links)))
     degree = und.groupBy(F.col("src").alias("host")).agg(F.count("*").alias("neighbors"))
-    # Paths are many more than hosts, so they hold numbers in place of names.
+    # Pairs are many more than hosts, so they hold numbers in place of names.
     hosts = cut(degree.withColumn("id", F.monotonically_increasing_id()))
-    lower, upper = (
-        hosts.select(F.col("host").alias(end), F.col("id").alias(name), F.struct("neighbors", "id").alias(f"rank_{name}"))
-        for end, name in (("src", "u"), ("dst", "v"))
-    )
-    forward = cut(und.join(lower, "src").join(upper, "dst").where("rank_u < rank_v").select("u", "v"))
-    second = forward.select(F.col("u").alias("v"), F.col("v").alias("w"))
-    closing = forward.select("u", F.col("v").alias("w"))
-    found = forward.join(second, "v").join(closing, ["u", "w"], "left_semi")
+    a, b = (hosts.select(F.col("host").alias(end), F.struct("neighbors", "id").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
+    ranked = und.where("src < dst").join(a, "src").join(b, "dst")
+    owned = cut(ranked.select(F.least("a", "b")["id"].alias("u"), F.greatest("a", "b")["id"].alias("v")))
+    second = owned.select("u", F.col("v").alias("w"))
+    closing = owned.select(F.least("u", "v").alias("v"), F.greatest("u", "v").alias("w"))
+    found = owned.join(second, "u").where("v < w").join(closing, ["v", "w"], "left_semi")
     per_host = found.select(F.explode(F.array("u", "v", "w")).alias("id")).groupBy("id").agg(
         F.count("*").alias("triangles")
     )

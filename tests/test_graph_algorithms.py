@@ -176,6 +176,35 @@ def test_triangles(spark, corpus_links):
     assert sum(t for _, t in got.values()) % 3 == 0
 
 
+def inner_join_rows(df) -> int:
+    """Rows that the inner joins of an already collected ``df`` gave."""
+
+    def count(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if "Join" in kind and node.joinType().toString() == "Inner" else 0
+        return own + sum(count(node.children().apply(i)) for i in range(node.children().size()))
+
+    return count(df._jdf.queryExecution().executedPlan())
+
+
+def test_triangles_pair_no_edges_across_a_busy_host(spark):
+    hubs = [f"hub{i}" for i in range(5)]
+    edges = [("middle", f"leaf{i}") for i in range(100)] + [("middle", hub) for hub in hubs]
+    edges += [(f"{hub}-leaf{i}", hub) for hub in hubs for i in range(110)] + [("hub0", "hub1")]
+    # Links back, repeated links and links of a host to itself change nothing.
+    links = edges + [("hub1", "hub0"), ("hub0", "hub1"), ("middle", "middle"), ("alone", "alone")]
+    found = ga.triangles(spark.createDataFrame(links, "src string, dst string"))
+    rows = {r.host: (r.neighbors, r.triangles) for r in found.collect()}
+    assert {h: r for h, r in rows.items() if r[1]} == {"middle": (105, 1), "hub0": (112, 1), "hub1": (112, 1)}
+    assert len(rows) == 1 + 100 + 5 + 550 and rows["leaf0"] == (1, 0)
+    # Only the pairs of hubs may be joined, not each leaf of the middle with each hub.
+    assert inner_join_rows(found) <= 20
+
+
 def test_label_propagation_groups_within_components(spark, corpus_links):
     links, _ = corpus_links
     comps = {r.host: r.component for r in ga.connected_components(links).collect()}
