quote_cascades: look phrases up from the linked host with fewer

Symptom: Far more data was shuffled than the posts hold.
Evidence: Each phrase of a host met either all hosts that quote it or all that the host links to; the latter join alone gave 1.66 million rows on 324,663 posts, for 58,204 results. Phrases were also shuffled three times as text.
Fix: Per link, take the phrases of whichever host has fewer and look them up at the other one. Phrases get their numbers before they are grouped by host, so their text moves twice; those quoted at a single moment are left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 823 -> 692 s, shuffle 4.70 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 375 -> 380 MB; at 6 GB of input CPU 5338 -> 4360 s, shuffle 49.68 -> 32.16 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 104 -> 101 s, peak JVM execution memory of a task 647 -> 722 MB; with hot keys, at 1 GB of input CPU 852 -> 655 s, shuffle 4.70 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 373 -> 380 MB.

@@ -53,20 +53,23 @@ def family_spread(keys: DataFrame, families: DataFrame) -> DataFrame:
 def quote_cascades(keys: DataFrame, links: DataFrame) -> DataFrame:
     """Hosts that took up a phrase after a host they link to, with the earliest such source.
 
-    A host's time for a phrase is that of its first post with it. Each host with a phrase
-    is compared with the phrase's other hosts or with those it links to, whichever are
-    fewer, so neither a popular phrase nor a host with very many links multiplies rows.
+    A host's time for a phrase is that of its first post with it. For each link, the phrases
+    of whichever host has fewer are looked up at the other one, so neither a popular phrase
+    nor a host with very many links or phrases multiplies rows.
     """
-    timed = keys.where("host IS NOT NULL AND ts IS NOT NULL")
-    first = cut(timed.groupBy("quote", "host").agg(F.min("ts").alias("ts")))
-    shared = first.groupBy("quote").agg(F.count("*").alias("adopters")).where("adopters > 1")
-    phrases = cut(shared.withColumn("phrase", F.monotonically_increasing_id()))
-    adopted = cut(first.join(phrases, "quote").select("phrase", "adopters", "host", "ts"))
-    linked = cut(host_neighbors(links).withColumnRenamed("src", "host"))
-    asked = adopted.join(linked.groupBy("host").agg(F.count("*").alias("linked")), "host")
-    earlier = adopted.select("phrase", F.col("host").alias("dst"), F.col("ts").alias("source_ts"))
-    by_phrase = asked.where("adopters <= linked").join(earlier, "phrase").where("source_ts < ts").join(linked, ["host", "dst"], "left_semi")
-    by_link = asked.where("adopters > linked").join(linked, "host").join(earlier, ["phrase", "dst"]).where("source_ts < ts")
-    met = by_phrase.select("phrase", "host", "ts", "source_ts", "dst").unionByName(by_link.select("phrase", "host", "ts", "source_ts", "dst"))
-    found = met.groupBy("phrase", "host", "ts").agg(F.count("*").alias("sources"), F.min(F.struct("source_ts", "dst")).alias("first"))
-    return found.join(phrases, "phrase").select("quote", "host", "ts", "sources", F.col("first.dst").alias("source"), (F.col("ts") - F.col("first.source_ts")).alias("delay"))
+    timed = cut(keys.where("host IS NOT NULL AND ts IS NOT NULL").select("quote", "host", "ts"))
+    # A phrase quoted at a single moment was taken up from nobody.
+    lasting = timed.groupBy("quote").agg(F.min("ts").alias("first"), F.max("ts").alias("last")).where("first < last")
+    phrases = cut(lasting.select("quote", F.monotonically_increasing_id().alias("phrase")))
+    adopted = cut(timed.join(phrases, "quote").groupBy("phrase", "host").agg(F.min("ts").alias("ts")))
+    counts = adopted.groupBy("host").agg(F.count("*").alias("phrases"))
+    src, dst = (counts.select(F.col("host").alias(end), F.col("phrases").alias(f"{end}_phrases")) for end in ("src", "dst"))
+    linked = host_neighbors(links).join(src, "src").join(dst, "dst").withColumn("forward", F.expr("src_phrases <= dst_phrases"))
+    asked = linked.select("forward", F.expr("if(forward, src, dst)").alias("host"), F.expr("if(forward, dst, src)").alias("other"))
+    others = adopted.select("phrase", F.col("host").alias("other"), F.col("ts").alias("other_ts"))
+    met = asked.join(adopted, "host").join(others, ["phrase", "other"]).where("if(forward, other_ts < ts, ts < other_ts)")
+    # The linking host is now the later of the two.
+    one, two = F.struct("ts", "host"), F.struct(F.col("other_ts").alias("ts"), F.col("other").alias("host"))
+    taken = met.select("phrase", F.greatest(one, two).alias("taker"), F.least(one, two).alias("source"))
+    found = taken.groupBy("phrase", "taker.host", "taker.ts").agg(F.count("*").alias("sources"), F.min("source").alias("first"))
+    return found.join(phrases, "phrase").select("quote", "host", "ts", "sources", F.col("first.host").alias("source"), (F.col("ts") - F.col("first.ts")).alias("delay"))

@@ -9,6 +9,7 @@ import pytest
 
 from quotelink.operators import graph_algorithms as ga
 from quotelink.plans import inputs
+from tests.joined import inner_join_rows
 
 
 @pytest.fixture(scope="module")
@@ -176,21 +177,6 @@ def test_triangles(spark, corpus_links):
     assert sum(t for _, t in got.values()) % 3 == 0
 
 
-def inner_join_rows(df) -> int:
-    """Rows that the inner joins of an already collected ``df`` gave."""
-
-    def count(node) -> int:
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            return count(node.executedPlan())
-        if kind.endswith("QueryStageExec"):
-            return count(node.plan())
-        own = node.metrics().apply("numOutputRows").value() if "Join" in kind and node.joinType().toString() == "Inner" else 0
-        return own + sum(count(node.children().apply(i)) for i in range(node.children().size()))
-
-    return count(df._jdf.queryExecution().executedPlan())
-
-
 def test_triangles_pair_no_edges_across_a_busy_host(spark):
     hubs = [f"hub{i}" for i in range(5)]
     edges = [("middle", f"leaf{i}") for i in range(100)] + [("middle", hub) for hub in hubs]

@@ -26,6 +26,7 @@ from quotelink.operators.graph_algorithms import pagerank_by_day
 from quotelink.operators.quotes import near_duplicate_quotes
 from quotelink.operators.spread import family_spread, phrase_families, quote_cascades
 from quotelink.operators.tone import sentiment_trend, tones_around_links
+from tests.joined import inner_join_rows
 
 DAY = 86400
 LINKS = "src string, dst string, ts long"
@@ -226,6 +227,17 @@ def test_cascades_of_popular_phrases_and_of_hosts_with_many_links(spark):
     }
 
 
+def test_cascades_of_a_host_with_many_links_and_many_phrases(spark):
+    # Made up: 40 popular phrases, all of them quoted by the hub, each by one of the hosts it links to.
+    readers = [(i, f"phrase {i}", f"reader{j}", 100 + j) for i in range(40) for j in range(40)]
+    keys = readers + [(i, f"phrase {i}", "hub", 50) for i in range(40)] + [(i, f"phrase {i}", f"linked{i}", 10 + i) for i in range(40)]
+    links = [("hub", f"linked{i}", 1) for i in range(40)] + [("linked39", "hub", 1), ("linked0", "reader0", 1)]
+    found = quote_cascades(spark.createDataFrame(keys, KEYS), spark.createDataFrame(links, LINKS))
+    assert {tuple(r) for r in found.collect()} == {(f"phrase {i}", "hub", 50, 1, f"linked{i}", 40 - i) for i in range(40)}
+    # Not each phrase of the hub with each of its links.
+    assert inner_join_rows(found) < 40 * 40 / 4
+
+
 def test_few_phrase_pairs_do_not_shuffle_all_phrases(spark):
     phrases = ["one two three four five", "one two three four five six", "seven eight nine ten"]
     pairs = near_duplicate_quotes(spark.createDataFrame([(p,) for p in phrases], "quote string"))
