host_quote_overlap: compute the listed hosts' phrases once

Symptom: Far more data was shuffled than the posts hold.
Evidence: Both sides of the host pairs and both lookups of a host's phrase count each worked out the phrases from the posts again, in four equal stages that took most of the time.
Fix: Keep the distinct phrases of the listed hosts as a checkpoint that all four read.
Effect: at 1 GB of input CPU 589 -> 343 s, shuffle 0.97 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 2555 -> 943 s, shuffle 5.44 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 361 -> 361 MB; with hot keys, at 1 GB of input CPU 657 -> 331 s, shuffle 0.97 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 220 -> 220 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotelink.functions import quote_key, utc_day, word_tokens
 from quotelink.operators.graph import extract_links
 from quotelink.operators.joins import semi_join
-from quotelink.session import stored
+from quotelink.session import cut, stored
 
 
 def non_empty_quotes(quotes: str = "quotes"):
@@ -162,9 +162,10 @@ def host_quote_overlap(keys: DataFrame, hosts: DataFrame) -> DataFrame:
     Pairs are formed per key among listed hosts only, so a key yields at most
     (list size choose 2) pairs; the allow-list bounds the fan-out.
     """
-    host_keys = semi_join(keys.where(F.col("host").isNotNull()), hosts, "host").select(
-        "host", "quote"
-    ).distinct()
+    # Cut, as the sizes and both sides of a pair would each compute the keys anew.
+    host_keys = cut(
+        semi_join(keys.where(F.col("host").isNotNull()), hosts, "host").select("host", "quote").distinct()
+    )
     sizes = host_keys.groupBy("host").agg(F.count("*").alias("n"))
     a = host_keys.select(F.col("host").alias("host_a"), "quote")
     b = host_keys.select(F.col("host").alias("host_b"), "quote")

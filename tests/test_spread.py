@@ -23,7 +23,7 @@ from quotelink.operators.forecast import (
     train_phrase_forecast,
 )
 from quotelink.operators.graph_algorithms import pagerank_by_day
-from quotelink.operators.quotes import near_duplicate_quotes
+from quotelink.operators.quotes import host_quote_overlap, near_duplicate_quotes
 from quotelink.operators.spread import family_spread, phrase_families, quote_cascades
 from quotelink.operators.tone import sentiment_trend, tones_around_links
 from tests.joined import inner_join_rows
@@ -238,6 +238,17 @@ def test_cascades_of_a_host_with_many_links_and_many_phrases(spark):
     assert inner_join_rows(found) < 40 * 40 / 4
 
 
+def test_overlap_of_listed_hosts_computes_their_phrases_once(spark):
+    # Made up: some posts have no host, some hosts repeat a phrase, one host is not listed.
+    keys = spark.range(40).selectExpr("if(id % 6 = 5, NULL, concat('h', id % 6)) AS host", "concat('phrase ', id * id % 11) AS quote")
+    listed = ["h0", "h1", "h2", "h4", "never seen"]
+    sets = {h: {f"phrase {i * i % 11}" for i in range(40) if i % 6 == int(h[1])} for h in listed[:4]}
+    found = host_quote_overlap(keys, spark.createDataFrame([(h,) for h in listed], "host string"))
+    expected = {(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a in sets for b in sets if a < b and sets[a] & sets[b]}
+    assert {tuple(r) for r in found.collect()} == expected and len(expected) > 3
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range") <= 1
+
+
 def test_few_phrase_pairs_do_not_shuffle_all_phrases(spark):
     phrases = ["one two three four five", "one two three four five six", "seven eight nine ten"]
     pairs = near_duplicate_quotes(spark.createDataFrame([(p,) for p in phrases], "quote string"))
